@@ -5,10 +5,18 @@ files put them below the session's shared checkpoint folder (see
 ``tradelens.storage``) and return what they read back.
 """
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelens.operators import aggregates, filters, ranking
-from tradelens.sources import tables
+from tradelens.plans import loads, reports
+from tradelens.schema import TRADE_COLUMNS
+from tradelens.sources import lines as line_source
+from tradelens.sources import tables, writers
+from tradelens.storage import job_folder
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,3 +122,121 @@ def top_commodity_by_quantity_per_unit(
 ) -> DataFrame:
     """Q7 by quantity within each unit, so units are never mixed."""
     return ranking.top_commodity_by_quantity_per_unit(_records(spark, tables_dir), year)
+
+
+# --- delivered lines ----------------------------------------------------------------
+
+
+def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return line_source.parse_lines(tables.trade_lines(spark, tables_dir))
+
+
+def run_id() -> str:
+    """A run label that sorts in start order."""
+    return f"r{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
+def scan_trades_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered lines parsed into typed trade rows, leniently."""
+    return _parsed(spark, tables_dir)
+
+
+def drop_header_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered line except header lines."""
+    return line_source.drop_header_lines(tables.trade_lines(spark, tables_dir)).select(
+        "file_name", "line_no", "line"
+    )
+
+
+def bad_line_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines per file and reason."""
+    return line_source.bad_line_summary(tables.trade_lines(spark, tables_dir))
+
+
+def load_trade_lines(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load good delivered lines into a typed table, quarantining the rest; return the table."""
+    target_dir = target_dir or job_folder(spark, "load_trade_lines")
+    loads.load_lines(tables.trade_lines(spark, tables_dir), target_dir)
+    return loads.read_loaded(spark, target_dir)
+
+
+def incremental_file_load(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load the delivered files no earlier run into ``target_dir`` has loaded; return the table."""
+    target_dir = target_dir or job_folder(spark, "incremental_file_load")
+    loads.load_new_files(spark, tables.trade_lines(spark, tables_dir), target_dir, run_id())
+    return loads.read_committed(spark, target_dir).select(*loads.PARSED_COLUMNS)
+
+
+def refresh_year_flow_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the counts of not yet counted delivered files into the stored (year, flow) report."""
+    state_dir = state_dir or job_folder(spark, "refresh_year_flow_counts")
+    loads.refresh_year_flow_counts(spark, tables.trade_lines(spark, tables_dir), state_dir, run_id())
+    return loads.read_year_flow_report(spark, state_dir)
+
+
+def export_semicolon_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write loaded records as delivered-format files and read them back as the reports do."""
+    out_dir = out_dir or job_folder(spark, "export_semicolon_files")
+    writers.write_semicolon_files(_records(spark, tables_dir), out_dir)
+    written = line_source.read_text_files(spark, [out_dir])
+    return line_source.parse_lines(written).select(*TRADE_COLUMNS)
+
+
+def write_report_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the year-and-flow counts as report lines and read the lines back."""
+    out_dir = out_dir or job_folder(spark, "write_report_text")
+    report = aggregates.count_by_year_flow(_records(spark, tables_dir))
+    writers.write_report(report, out_dir, writers.REPORT_LAYOUTS["Q2"], ["year", "flow"])
+    return writers.read_report(spark, out_dir)
+
+
+# --- the standard reports over delivered lines -----------------------------------------
+
+
+def _report(spark: SparkSession, label: str, result: DataFrame, out_dir: str | None) -> DataFrame:
+    out_dir = out_dir or job_folder(spark, f"report_{label}")
+    result = result.checkpoint(eager=True)
+    reports.write_one_report(result, label, out_dir)
+    return result
+
+
+def brazil_transactions_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Q1 report: delivered transactions involving Brazil."""
+    return _report(spark, "Q1", aggregates.count_for_country(_parsed(spark, tables_dir)), out_dir)
+
+
+def year_flow_transactions_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Q2 report: delivered transactions per year and flow."""
+    return _report(spark, "Q2", aggregates.count_by_year_flow(_parsed(spark, tables_dir)), out_dir)
+
+
+def yearly_mean_value_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Q3 report: mean value per year."""
+    return _report(spark, "Q3", aggregates.avg_value_by_year(_parsed(spark, tables_dir)), out_dir)
+
+
+def brazil_export_mean_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Q4 report: Brazil's mean export value per unit, year and category."""
+    result = aggregates.avg_value_by_unit_year_category(_parsed(spark, tables_dir))
+    return _report(spark, "Q4", result, out_dir)
+
+
+def unit_year_value_extremes_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Q5 report: largest, smallest and mean single value per unit and year."""
+    return _report(spark, "Q5", aggregates.value_stats_by_unit_year(_parsed(spark, tables_dir)), out_dir)
+
+
+def top_export_country_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Q6 report: the country with the highest mean export value."""
+    return _report(spark, "Q6", ranking.top_country_by_avg_value(_parsed(spark, tables_dir)), out_dir)
+
+
+def top_commodity_2016_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Q7 report: per flow, the commodity with most 2016 transactions."""
+    return _report(spark, "Q7", ranking.top_commodity_by_count(_parsed(spark, tables_dir)), out_dir)
+
+
+def run_all_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh all seven reports from one read of the delivered lines."""
+    out_dir = out_dir or job_folder(spark, "run_all_reports")
+    return reports.run_all_reports(spark, _parsed(spark, tables_dir), out_dir)
