@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.operators import aggregates, filters, ranking
+from tradelens.operators import aggregates, analytics, filters, ranking
 from tradelens.plans import loads, reports
 from tradelens.schema import TRADE_COLUMNS
 from tradelens.sources import lines as line_source
@@ -240,3 +240,91 @@ def run_all_reports(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Refresh all seven reports from one read of the delivered lines."""
     out_dir = out_dir or job_folder(spark, "run_all_reports")
     return reports.run_all_reports(spark, _parsed(spark, tables_dir), out_dir)
+
+
+# --- analytics over loaded records ---------------------------------------------------
+
+
+def flow_value_pivot_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value per country and year by flow, with the export-minus-import balance."""
+    return analytics.flow_value_pivot_by_country_year(_records(spark, tables_dir))
+
+
+def yoy_export_growth_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year growth of each country's export value."""
+    return analytics.yoy_export_growth_by_country(_records(spark, tables_dir))
+
+
+def top10_exporters_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest exporters of each year."""
+    return analytics.top10_exporters_per_year(_records(spark, tables_dir))
+
+
+def top5_commodities_by_value_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's five largest export commodity codes."""
+    return analytics.top5_commodities_by_value_per_country(_records(spark, tables_dir))
+
+
+def category_share_of_country_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's share of a country's yearly exports."""
+    return analytics.category_share_of_country_exports(_records(spark, tables_dir))
+
+
+def running_export_value_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative export value of each country by year."""
+    return analytics.running_export_value_by_country(_records(spark, tables_dir))
+
+
+def value_stats_rollup_unit_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts and value sums per unit and year with subtotals."""
+    return analytics.value_stats_rollup_unit_year(_records(spark, tables_dir))
+
+
+def count_cube_year_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts over every combination of year and flow."""
+    return analytics.count_cube_year_flow(_records(spark, tables_dir))
+
+
+def distinct_commodities_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of different commodity codes per country and flow."""
+    return analytics.distinct_commodities_by_country(_records(spark, tables_dir))
+
+
+def export_concentration_by_commodity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Herfindahl concentration of exporters per code and year."""
+    return analytics.export_concentration_by_commodity(_records(spark, tables_dir))
+
+
+def revealed_comparative_advantage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balassa specialisation index per country, category and year."""
+    return analytics.revealed_comparative_advantage(_records(spark, tables_dir))
+
+
+def country_commodity_year_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last year of each country and code."""
+    return analytics.country_commodity_year_span(_records(spark, tables_dir))
+
+
+def longest_export_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest run of consecutive export years per country and code."""
+    return analytics.longest_export_streak(_records(spark, tables_dir))
+
+
+def value_weight_correlation_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of value and net weight per category."""
+    return analytics.value_weight_correlation_by_category(_records(spark, tables_dir))
+
+
+def value_magnitude_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per order of magnitude of the value, per year and flow."""
+    return analytics.value_magnitude_histogram(_records(spark, tables_dir))
+
+
+def unit_value_by_commodity_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value per unit of quantity per code, unit, year and flow."""
+    return analytics.unit_value_by_commodity_year(_records(spark, tables_dir))
+
+
+def region_export_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export value per region and year through the country list."""
+    return analytics.region_export_totals(_records(spark, tables_dir), tables.country_areas(spark, tables_dir))
