@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.operators import aggregates, analytics, filters, ranking
+from tradelens.operators import aggregates, analytics, filters, quality, ranking, revisions
 from tradelens.plans import loads, reports
 from tradelens.schema import TRADE_COLUMNS
 from tradelens.sources import lines as line_source
@@ -328,3 +328,112 @@ def unit_value_by_commodity_year(spark: SparkSession, tables_dir: str) -> DataFr
 def region_export_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export value per region and year through the country list."""
     return analytics.region_export_totals(_records(spark, tables_dir), tables.country_areas(spark, tables_dir))
+
+
+# --- corrections -------------------------------------------------------------------------
+
+
+def _revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.trade_revisions(spark, tables_dir)
+
+
+def dedupe_redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per loaded record id."""
+    return revisions.dedupe_records(_records(spark, tables_dir))
+
+
+def latest_revision_per_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The correction in force for each corrected record."""
+    return revisions.latest_revision_per_record(_revisions(spark, tables_dir))
+
+
+def _write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def apply_trade_revisions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the records with their corrections merged in; return the stored table."""
+    out_dir = out_dir or job_folder(spark, "apply_trade_revisions")
+    corrected = revisions.apply_revisions(_records(spark, tables_dir), _revisions(spark, tables_dir))
+    return _write_table(spark, corrected, out_dir)
+
+
+def records_as_of_time(
+    spark: SparkSession, tables_dir: str, as_of: str = "2015-01-01 00:00:00"
+) -> DataFrame:
+    """The corrected records as they stood at ``as_of``."""
+    return revisions.records_as_of(_records(spark, tables_dir), _revisions(spark, tables_dir), as_of)
+
+
+def record_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's value versions with validity intervals."""
+    return revisions.record_value_history(_records(spark, tables_dir), _revisions(spark, tables_dir))
+
+
+def orphan_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrections naming records that were never loaded."""
+    return revisions.orphan_revisions(_records(spark, tables_dir), _revisions(spark, tables_dir))
+
+
+# --- data quality ------------------------------------------------------------------------
+
+
+def unknown_commodity_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade codes the classification does not know, with a repair hint."""
+    return quality.unknown_commodity_codes(_records(spark, tables_dir), tables.commodity_codes(spark, tables_dir))
+
+
+def commodity_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes delivered under more than one description."""
+    return quality.commodity_name_conflicts(_records(spark, tables_dir))
+
+
+def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Misspelled country values mapped to the country list."""
+    return quality.country_name_variants(_records(spark, tables_dir), tables.country_areas(spark, tables_dir))
+
+
+def unmatched_country_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country values that match no listed country."""
+    return quality.unmatched_country_names(_records(spark, tables_dir), tables.country_areas(spark, tables_dir))
+
+
+def total_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported totals against the sum of their detail records."""
+    return quality.total_row_reconciliation(_records(spark, tables_dir))
+
+
+def duplicate_content_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade content delivered under several record ids."""
+    return quality.duplicate_content_groups(_records(spark, tables_dir))
+
+
+def column_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls, empty strings, NaN and distinct values per column."""
+    return quality.column_quality_profile(_records(spark, tables_dir))
+
+
+def late_loaded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per trade year loaded two or more years late."""
+    return quality.late_loaded_rows(_records(spark, tables_dir))
+
+
+def unit_mismatch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose unit differs from their code's usual unit."""
+    return quality.unit_mismatch_summary(_records(spark, tables_dir), tables.commodity_codes(spark, tables_dir))
+
+
+def clean_trade_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the cleaned detail table; return it."""
+    out_dir = out_dir or job_folder(spark, "clean_trade_table")
+    cleaned = quality.clean_trade_table(_records(spark, tables_dir), tables.country_areas(spark, tables_dir))
+    return _write_table(spark, cleaned, out_dir)
+
+
+def write_year_partitioned_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the records split by trade year; return the rows written per year partition."""
+    out_dir = out_dir or job_folder(spark, "write_year_partitioned_table")
+    _records(spark, tables_dir).write.mode("overwrite").partitionBy("year").parquet(out_dir)
+    stored = spark.read.parquet(out_dir)
+    return stored.groupBy(F.col("year").cast("int").alias("year")).agg(F.count(F.lit(1)).alias("n_rows"))
