@@ -11,7 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.operators import aggregates, analytics, filters, quality, ranking, revisions
+from tradelens.operators import aggregates, analytics, approx, filters, hierarchy, models, quality, ranking, revisions, robust
+from tradelens.operators.distribution import percent_rank_within
 from tradelens.plans import loads, reports
 from tradelens.schema import TRADE_COLUMNS
 from tradelens.sources import lines as line_source
@@ -437,3 +438,78 @@ def write_year_partitioned_table(spark: SparkSession, tables_dir: str, out_dir:
     _records(spark, tables_dir).write.mode("overwrite").partitionBy("year").parquet(out_dir)
     stored = spark.read.parquet(out_dir)
     return stored.groupBy(F.col("year").cast("int").alias("year")).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+# --- distributions, estimates and models ------------------------------------------------
+
+
+def value_percentile_within_commodity_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each record's value stands among records of its code, flow and year."""
+    from tradelens.functions.values import is_value
+
+    recs = revisions.dedupe_records(_records(spark, tables_dir)).where(is_value(F.col("trade_usd")))
+    ranked = percent_rank_within(recs.select("record_id", "comm_code", "flow", "year", "trade_usd"),
+                                 ["comm_code", "flow", "year"], "trade_usd")
+    return ranked.select("record_id", "comm_code", "flow", "year", "trade_usd", "n_group", "pct_rank")
+
+
+def iterative_trimmed_mean_by_unit_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean value per unit and year after repeated three-sigma trimming."""
+    return robust.iterative_trimmed_mean(_records(spark, tables_dir), ["unit", "year"], "trade_usd")
+
+
+def robust_value_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records far from the median value of their code and unit."""
+    return robust.robust_value_anomalies(_records(spark, tables_dir))
+
+
+def approx_distinct_commodities_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct commodity codes per country."""
+    return approx.approx_distinct_commodities_by_country(_records(spark, tables_dir))
+
+
+def approx_value_quantiles_by_unit_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of values per unit and year."""
+    return approx.approx_value_quantiles_by_unit_year(_records(spark, tables_dir))
+
+
+def approx_frequent_commodities_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commodity codes with at least one percent of a year's rows."""
+    return approx.frequent_commodities_by_year(_records(spark, tables_dir))
+
+
+def stratified_sample_by_country(
+    spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42
+) -> DataFrame:
+    """A random sample of about ``fraction`` of every country's rows, at least one each."""
+    return approx.stratified_sample(_records(spark, tables_dir), "country", fraction, seed)
+
+
+def commodity_hierarchy_export_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export value of every classified code, summed up its subtree."""
+    return hierarchy.commodity_hierarchy_export_rollup(_records(spark, tables_dir), tables.commodity_codes(spark, tables_dir))
+
+
+def quantity_per_kg_model_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity units per kilogram, learned per code and unit."""
+    return models.quantity_per_kg_model(_records(spark, tables_dir))
+
+
+def impute_missing_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing quantities filled from net weight."""
+    return models.impute_missing_quantity(_records(spark, tables_dir))
+
+
+def country_export_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries clustered by the category mix of their exports."""
+    return models.country_export_profile_clusters(_records(spark, tables_dir))
+
+
+def predict_category_from_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted category for records whose category is missing."""
+    return models.predict_category_from_description(_records(spark, tables_dir))
+
+
+def forecast_country_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-year export value per country from its yearly trend."""
+    return models.forecast_country_exports(_records(spark, tables_dir))
