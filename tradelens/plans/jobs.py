@@ -179,8 +179,8 @@ def export_semicolon_files(spark: SparkSession, tables_dir: str, out_dir: str |
     """Write loaded records as delivered-format files and read them back as the reports do."""
     out_dir = out_dir or job_folder(spark, "export_semicolon_files")
     writers.write_semicolon_files(_records(spark, tables_dir), out_dir)
-    written = line_source.read_text_files(spark, [out_dir])
-    return line_source.parse_lines(written).select(*TRADE_COLUMNS)
+    written = line_source.read_text_lines(spark, [out_dir])
+    return line_source.parse_lines(written, keep=()).select(*TRADE_COLUMNS)
 
 
 def write_report_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

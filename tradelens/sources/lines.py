@@ -101,6 +101,15 @@ def read_line_sets(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
+def read_text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Delivered ``;`` text files as lines with their file name, split in parallel.
+
+    Large files are split across tasks, so line numbers are not known; use
+    ``read_text_files`` where they are needed.
+    """
+    return spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+
+
 def read_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Delivered ``;`` text files as lines with file name and line number.
 
@@ -109,8 +118,7 @@ def read_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     arrival time is the file's modification time.
     """
     raw = (
-        spark.read.option("wholetext", "true")
-        .text(paths)
+        spark.read.text(paths, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),

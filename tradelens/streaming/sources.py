@@ -28,9 +28,8 @@ def text_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     its modification time.
     """
     raw = (
-        spark.readStream.option("wholetext", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .text(landing_dir)
+        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        .text(landing_dir, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
