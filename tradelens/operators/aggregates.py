@@ -51,9 +51,9 @@ def value_stats_by_unit_year(trades: DataFrame) -> DataFrame:
 
 
 def value_stats_as_coded(trades: DataFrame) -> DataFrame:
-    """Q5 as the original batch program computes it.
+    """Q5 in its legacy form.
 
-    Its combiner folds each input split's values of a (unit, year) into one
+    The legacy report job's combiner folds each input split's values of a (unit, year) into one
     partial sum, and the reducer then takes the largest and smallest of those
     partial sums, starting the maximum at the smallest positive double.  Here
     every input partition plays the part of a split; the mean is exact.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.values import decimal_magnitude, is_positive, is_value, usd
-from tradelens.operators.joins import null_safe_join, with_reference
+from tradelens.operators.joins import null_safe_join, with_dimension
 from tradelens.operators.ranking import top_n_per_group
 from tradelens.schema import FLOWS, TOTAL_CODE
 
@@ -176,7 +176,7 @@ def revealed_comparative_advantage(records: DataFrame) -> DataFrame:
 def region_export_totals(records: DataFrame, areas: DataFrame) -> DataFrame:
     """Export value per region and year, through the country list."""
     countries = areas.where(~F.col("is_aggregate")).select("country", "region")
-    matched = with_reference(export_rows(records), countries, "country")
+    matched = with_dimension(export_rows(records), countries, "country")
     return matched.groupBy("region", "year").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("country").alias("n_countries"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.values import usd
-from tradelens.operators.joins import with_reference
+from tradelens.operators.joins import with_dimension
 
 # Longest parent chain accepted; a longer one means the parent links form a cycle.
 MAX_DEPTH = 16
@@ -40,7 +40,7 @@ def commodity_hierarchy_export_rollup(records: DataFrame, codes: DataFrame, flow
         .agg(F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum(usd()), F.lit(0.0)).alias("export_usd"))
     )
     classified = codes.where(F.col("level").isin(2, 4, 6))
-    up = with_reference(direct, code_ancestors(classified), "comm_code")
+    up = with_dimension(direct, code_ancestors(classified), "comm_code")
     rolled = up.groupBy(F.col("ancestor").alias("comm_code")).agg(
         F.sum("n_rows").alias("n_rows"), F.sum("export_usd").alias("export_usd")
     )

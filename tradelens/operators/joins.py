@@ -1,11 +1,11 @@
-"""Join helpers: null-safe keys and size-checked broadcasts of reference tables."""
+"""Join helpers: null-safe keys and size-checked broadcasts of dimension tables."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference table, in rows, that is shipped whole to every task.
+# Largest dimension table, in rows, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
@@ -16,10 +16,10 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def with_reference(fact: DataFrame, ref: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join a large ``fact`` table with a reference table.
+def with_dimension(fact: DataFrame, ref: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a large ``fact`` table with a dimension table (a code or country list).
 
-    The reference side is broadcast only after counting its rows against
+    The dimension side is broadcast only after counting its rows against
     ``BROADCAST_MAX_ROWS``; a larger one goes through a regular shuffled join.
     """
     if ref.count() <= BROADCAST_MAX_ROWS:

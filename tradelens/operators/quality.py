@@ -1,4 +1,4 @@
-"""Data-quality checks over loaded records and their reference tables.
+"""Data-quality checks over loaded records and their code and country lists.
 
 Name matching works on distinct values: the country column is first reduced to
 its distinct values with counts (a small table whatever the row count), and only
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.names import normal_form
 from tradelens.functions.values import no_nan
-from tradelens.operators.joins import with_reference
+from tradelens.operators.joins import with_dimension
 from tradelens.operators.revisions import dedupe_records
 from tradelens.schema import FLOWS, RECORD_SCHEMA, TOTAL_CODE
 
@@ -155,7 +155,7 @@ def late_loaded_rows(records: DataFrame) -> DataFrame:
 def unit_mismatch_summary(records: DataFrame, codes: DataFrame) -> DataFrame:
     """Rows whose unit differs from the usual unit of their code, counted per code and unit."""
     usual = codes.where(F.col("unit").isNotNull()).select("comm_code", F.col("unit").alias("expected_unit"))
-    matched = with_reference(records.select("comm_code", "unit"), usual, "comm_code")
+    matched = with_dimension(records.select("comm_code", "unit"), usual, "comm_code")
     return (
         matched.where(F.col("unit").isNull() | (F.col("unit") != F.col("expected_unit")))
         .groupBy("comm_code", "expected_unit", "unit")
@@ -182,7 +182,7 @@ def clean_trade_table(records: DataFrame, areas: DataFrame) -> DataFrame:
     for f in reversed(FLOWS):
         flow = F.when(flow_key == F.lit(f.lower()), F.lit(f)).otherwise(flow)
     detail = dedupe_records(records).where(~F.col("comm_code").eqNullSafe(F.lit(TOTAL_CODE)))
-    out = with_reference(detail, names, "country").withColumn("flow", flow).where(F.col("flow").isNotNull())
+    out = with_dimension(detail, names, "country").withColumn("flow", flow).where(F.col("flow").isNotNull())
     cols = []
     for f in RECORD_SCHEMA.fields:
         if f.name == "country":

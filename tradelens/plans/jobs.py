@@ -84,7 +84,7 @@ def value_stats_by_unit_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def value_stats_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Q5 with extremes over per-split partial sums, as the original program has it."""
+    """Q5 in its legacy form, with extremes over per-split partial sums."""
     return aggregates.value_stats_as_coded(_records(spark, tables_dir))
 
 
