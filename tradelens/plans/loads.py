@@ -18,10 +18,10 @@ TABLE, QUARANTINE, MANIFEST = "trades", "quarantine", "loaded_files"
 def load_lines(lines: DataFrame, target_dir: str, mode: str = "overwrite") -> None:
     """Validate ``lines`` and write the typed table and the quarantine below ``target_dir``.
 
-    The validated lines are checkpointed first, so both outputs come from one
-    judgement of each line even if an executor is lost in between.
+    The judgement of a line depends on its text alone, so the two writes may
+    each read the input and still split it exactly.
     """
-    validated = validate_lines(lines).checkpoint(eager=True)
+    validated = validate_lines(lines)
     good_rows(validated).write.mode(mode).parquet(f"{target_dir}/{TABLE}")
     quarantined(validated).write.mode(mode).parquet(f"{target_dir}/{QUARANTINE}")
 
@@ -47,19 +47,18 @@ def load_new_files(spark: SparkSession, lines: DataFrame, target_dir: str, run_i
     files = lines.select("file_name").distinct()
     if committed is not None:
         files = files.join(committed.select("file_name"), "file_name", "left_anti")
-    new_lines = lines.join(files, "file_name", "left_semi")
-    validated = validate_lines(new_lines).withColumn("run_id", F.lit(run_id)).checkpoint(eager=True)
-    n_files = validated.select("file_name").distinct().count()
+    files = files.checkpoint(eager=True)
+    n_files = files.count()
     if n_files == 0:
         return 0
+    new_lines = lines.join(files, "file_name", "left_semi")
+    validated = validate_lines(new_lines).withColumn("run_id", F.lit(run_id))
     good_rows_run = validated.where(F.col("reason").isNull()).select(*PARSED_COLUMNS, "run_id")
     good_rows_run.write.mode("append").partitionBy("run_id").parquet(f"{target_dir}/{TABLE}")
     validated.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "reason", "run_id"
     ).write.mode("append").partitionBy("run_id").parquet(f"{target_dir}/{QUARANTINE}")
-    validated.select("file_name").distinct().withColumn("run_id", F.lit(run_id)).write.mode(
-        "append"
-    ).parquet(f"{target_dir}/{MANIFEST}")
+    files.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{target_dir}/{MANIFEST}")
     return n_files
 
 

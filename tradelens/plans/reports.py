@@ -7,6 +7,9 @@ from it and written.  So a full refresh costs one scan and one shuffle of the
 input however many reports there are.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,18 +101,18 @@ def write_one_report(report: DataFrame, label: str, out_dir: str) -> str:
 def run_all_reports(spark: SparkSession, parsed: DataFrame, out_dir: str) -> DataFrame:
     """Refresh all seven reports below ``out_dir`` from one read of ``parsed``.
 
-    Returns one row per report with the number of lines written.  A failing
-    report write raises, so the run fails rather than leaving a stale report.
+    The figures of all reports are computed once and checkpointed; the seven
+    small report writes then run as concurrent Spark jobs.  Returns one row per
+    report with the number of lines written.  A failing write raises, so the
+    run fails rather than leaving a stale report.
     """
     figures = report_figures(parsed).checkpoint(eager=True)
-    counts = []
-    for label, report in reports_from_figures(figures).items():
-        path = write_one_report(report, label, out_dir)
-        counts.append(read_report(spark, path).select(F.lit(label).alias("report"), F.lit(1).alias("one")))
-    written = counts[0]
-    for c in counts[1:]:
-        written = written.unionByName(c)
+    results = reports_from_figures(figures)
+    with ThreadPoolExecutor(max_workers=len(results)) as pool:
+        paths = dict(zip(results, pool.map(lambda item: write_one_report(item[1], item[0], out_dir), results.items())))
+    counts = [read_report(spark, path).select(F.lit(label).alias("report")) for label, path in paths.items()]
+    written = reduce(DataFrame.unionByName, counts).groupBy("report").agg(F.count(F.lit(1)).alias("n_lines"))
     labels = spark.createDataFrame([(k,) for k in REPORT_COLUMNS], "report string")
-    return labels.join(
-        written.groupBy("report").agg(F.count(F.lit(1)).alias("n_lines")), "report", "left"
-    ).select("report", F.coalesce(F.col("n_lines"), F.lit(0)).cast("long").alias("n_lines"))
+    return labels.join(written, "report", "left").select(
+        "report", F.coalesce(F.col("n_lines"), F.lit(0)).cast("long").alias("n_lines")
+    )
