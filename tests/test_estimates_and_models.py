@@ -149,3 +149,13 @@ def test_category_model_held_out_accuracy(records):
     accuracy = scored.select(F.avg((F.col("predicted_category") == F.col("category")).cast("double"))).first()[0]
     baseline = test.groupBy("category").count().agg(F.max("count")).first()[0] / test.count()
     assert accuracy > max(0.5, 2 * baseline)
+
+
+def test_distributed_trimming_matches_local(records):
+    local = robust.iterative_trimmed_mean(records, ["unit", "year"], "trade_usd").collect()
+    rounds = {(r["unit"], r["year"]): r for r in robust.trim_in_rounds(records, ["unit", "year"], "trade_usd").collect()}
+    assert len(local) == len(rounds)
+    for r in local:
+        d = rounds[(r["unit"], r["year"])]
+        assert (r["n_kept"], r["n_removed"], r["n_rounds"]) == (d["n_kept"], d["n_removed"], d["n_rounds"])
+        assert math.isclose(r["trimmed_mean"], d["trimmed_mean"], rel_tol=1e-9)
