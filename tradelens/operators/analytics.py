@@ -66,7 +66,7 @@ def yoy_export_growth_by_country(records: DataFrame) -> DataFrame:
 def top10_exporters_per_year(records: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` countries with the largest export value in each year, ranked from 1."""
     ranked = top_n_per_group(
-        export_value_by_country_year(records), ["year"], [F.col("export_usd").desc(), F.col("country").asc()], n
+        export_value_by_country_year(records), ["year"], [F.col("export_usd").desc(), F.col("country").asc_nulls_last()], n
     )
     return ranked.select("year", F.col("rank").cast("int"), "country", "export_usd")
 
@@ -257,3 +257,40 @@ def unit_value_by_commodity_year(records: DataFrame) -> DataFrame:
     )
     return agg.withColumn("unit_value", F.col("total_usd") / F.col("total_quantity"))
 
+
+
+def export_market_share_by_commodity(records: DataFrame) -> DataFrame:
+    """Each exporting country's share of a commodity code's yearly exports, ranked."""
+    per_country = (
+        export_rows(records)
+        .where(F.col("comm_code").isNotNull() & F.col("year").isNotNull() & is_positive(F.col("trade_usd")))
+        .groupBy("comm_code", "year", "country")
+        .agg(F.sum("trade_usd").alias("export_usd"))
+    )
+    market = Window.partitionBy("comm_code", "year")
+    ranked = per_country.select(
+        "comm_code",
+        "year",
+        "country",
+        "export_usd",
+        (F.col("export_usd") / F.sum("export_usd").over(market)).alias("share"),
+        F.row_number().over(market.orderBy(F.col("export_usd").desc(), F.col("country").asc_nulls_last())).cast("int").alias("rank"),
+    )
+    return ranked
+
+
+def unit_value_yoy_by_commodity(records: DataFrame) -> DataFrame:
+    """Year-over-year change of the value per unit of quantity, per code, unit and flow."""
+    uv = unit_value_by_commodity_year(records).where(F.col("year").isNotNull())
+    w = Window.partitionBy("comm_code", "unit", "flow").orderBy("year")
+    prev_year, prev_value = F.lag("year").over(w), F.lag("unit_value").over(w)
+    return uv.select(
+        "comm_code",
+        "unit",
+        "flow",
+        "year",
+        "unit_value",
+        F.when(prev_year == F.col("year") - 1, prev_value).alias("prev_unit_value"),
+    ).withColumn(
+        "change", F.try_divide(F.col("unit_value") - F.col("prev_unit_value"), F.col("prev_unit_value"))
+    )

@@ -52,7 +52,7 @@ def top_country_by_avg_value(trades: DataFrame, flow: str = "Export") -> DataFra
     return (
         avg_value_by_country(trades, flow)
         .where(F.col("avg_usd").isNotNull())
-        .orderBy(F.col("avg_usd").desc(), F.col("country").asc())
+        .orderBy(F.col("avg_usd").desc(), F.col("country").asc_nulls_last())
         .limit(1)
     )
 

@@ -111,3 +111,26 @@ def orphan_revisions(records: DataFrame, revisions: DataFrame) -> DataFrame:
     return revisions.join(records.select("record_id"), "record_id", "left_anti").select(
         "revision_id", "record_id", "action", "revised_at"
     )
+
+
+def revision_impact_by_country_year(records: DataFrame, revisions: DataFrame) -> DataFrame:
+    """How much the corrections in force change each country's yearly value per flow."""
+    latest = latest_revision_per_record(revisions).select(
+        "record_id", F.col("action").alias("_action"), F.col("trade_usd").alias("_new_usd")
+    )
+    old = F.nanvl(F.col("trade_usd"), F.lit(None).cast("double"))
+    new = F.nanvl(F.col("_new_usd"), F.lit(None).cast("double"))
+    corrected = (
+        F.when(F.col("_action") == F.lit(DELETE), F.lit(None).cast("double"))
+        .when(F.col("_action") == F.lit(UPDATE), new)
+        .otherwise(old)
+    )
+    joined = dedupe_records(records).join(latest, "record_id", "left")
+    agg = joined.groupBy("country", "year", "flow").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count(F.when(F.col("_action") == F.lit(UPDATE), 1)).alias("n_updated"),
+        F.count(F.when(F.col("_action") == F.lit(DELETE), 1)).alias("n_deleted"),
+        F.coalesce(F.sum(old), F.lit(0.0)).alias("loaded_usd"),
+        F.coalesce(F.sum(corrected), F.lit(0.0)).alias("corrected_usd"),
+    )
+    return agg.withColumn("delta_usd", F.col("corrected_usd") - F.col("loaded_usd"))

@@ -513,3 +513,18 @@ def predict_category_from_description(spark: SparkSession, tables_dir: str) -> D
 def forecast_country_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-year export value per country from its yearly trend."""
     return models.forecast_country_exports(_records(spark, tables_dir))
+
+
+def export_market_share_by_commodity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's ranked share of a code's yearly exports."""
+    return analytics.export_market_share_by_commodity(_records(spark, tables_dir))
+
+
+def unit_value_yoy_by_commodity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year change of value per unit of quantity."""
+    return analytics.unit_value_yoy_by_commodity(_records(spark, tables_dir))
+
+
+def revision_impact_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value changes the corrections in force make per country, year and flow."""
+    return revisions.revision_impact_by_country_year(_records(spark, tables_dir), _revisions(spark, tables_dir))

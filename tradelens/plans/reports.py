@@ -84,7 +84,7 @@ def reports_from_figures(figures: DataFrame) -> dict[str, DataFrame]:
         "Q3": part("Q3").select("year", avg),
         "Q4": part("Q4").select(F.col("s1").alias("unit"), "year", F.col("s2").alias("category"), avg),
         "Q5": part("Q5").select(F.col("s1").alias("unit"), "year", "max_usd", "min_usd", avg),
-        "Q6": q6.orderBy(F.col("avg_usd").desc(), F.col("country").asc()).limit(1),
+        "Q6": q6.orderBy(F.col("avg_usd").desc(), F.col("country").asc_nulls_last()).limit(1),
         "Q7": best_per_group(q7, ["flow"], "n_transactions", "commodity").select(
             "flow", "commodity", "n_transactions"
         ),
