@@ -33,14 +33,17 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no
     Header lines are dropped; every other line (blank and repeated ones too)
     gives one row.  Missing fields are null, fields past the tenth ignored.
     """
-    parts = fields(F.col("line"))
-    return drop_header_lines(lines).select(*[F.col(c) for c in keep], *typed_fields(parts))
+    split = drop_header_lines(lines).select(*[F.col(c) for c in keep], fields(F.col("line")).alias("_fields"))
+    return split.select(*[F.col(c) for c in keep], *typed_fields(F.col("_fields")))
 
 
-def rejection_reason(line: Column) -> Column:
-    """Why a non-header line cannot be loaded, or null when it is good."""
+def rejection_reason(line: Column, parts: Column | None = None) -> Column:
+    """Why a non-header line cannot be loaded, or null when it is good.
+
+    ``parts`` is the line already split into fields, when the caller has it.
+    """
     text = strip_cr(line)
-    parts = fields(line)
+    parts = fields(line) if parts is None else parts
     return (
         F.when(F.trim(text) == F.lit(""), F.lit(BLANK))
         .when(F.size(parts) < 10, F.lit(SHORT))
@@ -54,12 +57,13 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a line that loads.  Each line is judged once, so a
     line is either loaded or quarantined, never both.
     """
-    parts = fields(F.col("line"))
-    return drop_header_lines(lines).select(
+    split = drop_header_lines(lines).select("file_name", "line_no", "line", fields(F.col("line")).alias("_fields"))
+    parts = F.col("_fields")
+    return split.select(
         "file_name",
         "line_no",
         "line",
-        rejection_reason(F.col("line")).alias("reason"),
+        rejection_reason(F.col("line"), parts).alias("reason"),
         *typed_fields(parts),
     )
 
