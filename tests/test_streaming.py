@@ -84,3 +84,18 @@ def test_watermarked_windows_are_final_when_emitted(spark, scratch_dir):
     # Files arrive at 8:00, 9:00 and 10:00.  The last arrival puts the watermark at
     # 9:30, so only the 8:00 window is final; the later ones stay open.
     assert got == {base: 200.0}
+
+
+def test_raw_text_files_stream_like_landed_lines(spark, scratch_dir):
+    from tradelens.streaming.sources import text_file_stream
+
+    landing, state = f"{scratch_dir}/text", f"{scratch_dir}/state"
+    os.makedirs(landing)
+    for i, name in enumerate(["b.csv", "a.csv"]):
+        target = f"{landing}/{name}"
+        with open(target, "w", newline="") as fh:
+            fh.write("\r\n".join(FILES[name]) + "\r\n")
+        os.utime(target, (1_000_000 + i,) * 2)
+    out = jobs.stream_count_by_year_flow(spark, landing, state, source=text_file_stream)
+    lines = line_table(spark, {k: FILES[k] for k in ("b.csv", "a.csv")})
+    assert bag(out) == bag(aggregates.count_by_year_flow(parse_lines(lines)))

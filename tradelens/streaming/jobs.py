@@ -1,6 +1,6 @@
 """Streaming jobs over delivered files.
 
-Every job reads the landed files as a stream, keeps its progress (and any
+Every job reads the landed files as a stream (through ``source``), keeps its progress (and any
 aggregation state) in ``state_dir/checkpoint`` and writes what it produces below
 ``state_dir``; running it again resumes after the last processed file.  Each job
 runs until the files available now are processed and returns its current result.
@@ -21,6 +21,10 @@ from tradelens.schema import PARSED_COLUMNS
 from tradelens.sources.lines import parse_lines, validate_lines
 from tradelens.streaming.sources import line_stream
 
+# Builds the streaming lines of a landing folder: ``line_stream`` for landed
+# Parquet line files, ``text_file_stream`` for raw ``;`` text files.
+LineSource = Callable[[SparkSession, str], DataFrame]
+
 
 def _run(stream_writer, state_dir: str, name: str) -> None:
     query = (
@@ -50,7 +54,9 @@ def _all_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch")
 
 
-def stream_trade_lines_load(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
+def stream_trade_lines_load(
+    spark: SparkSession, landing_dir: str, state_dir: str, source: LineSource = line_stream
+) -> DataFrame:
     """Validate and load landed files as they arrive; return the typed trade table.
 
     Good lines are appended to ``state_dir/trades`` and bad ones to
@@ -67,20 +73,24 @@ def stream_trade_lines_load(spark: SparkSession, landing_dir: str, state_dir: st
         ).parquet(f"{state_dir}/quarantine/batch={batch_id}")
         validated.unpersist()
 
-    _run(line_stream(spark, landing_dir).writeStream.foreachBatch(load), state_dir, "load")
+    _run(source(spark, landing_dir).writeStream.foreachBatch(load), state_dir, "load")
     return _all_batches(spark, f"{state_dir}/trades").select(*PARSED_COLUMNS)
 
 
-def _snapshot_job(spark, landing_dir, state_dir, name, aggregate, finish=None) -> DataFrame:
+def _snapshot_job(
+    spark, landing_dir, state_dir, name, aggregate, finish=None, source: LineSource = line_stream
+) -> DataFrame:
     """Stateful streaming aggregate whose complete result is stored after each batch."""
     finish = finish or (lambda df: df)
-    result = aggregate(line_stream(spark, landing_dir))
+    result = aggregate(source(spark, landing_dir))
     path = f"{state_dir}/{name}"
     _run(result.writeStream.outputMode("complete").foreachBatch(_batch_writer(path, finish)), state_dir, name)
     return _latest_snapshot(spark, path)
 
 
-def stream_count_by_year_flow(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
+def stream_count_by_year_flow(
+    spark: SparkSession, landing_dir: str, state_dir: str, source: LineSource = line_stream
+) -> DataFrame:
     """Year-and-flow transaction counts kept current as files arrive."""
     return _snapshot_job(
         spark,
@@ -88,10 +98,13 @@ def stream_count_by_year_flow(spark: SparkSession, landing_dir: str, state_dir:
         state_dir,
         "year_flow_counts",
         lambda lines: parse_lines(lines).groupBy("year", "flow").agg(F.count(F.lit(1)).alias("n_transactions")),
+        source=source,
     )
 
 
-def stream_export_mean_by_country(spark: SparkSession, landing_dir: str, state_dir: str, flow: str = "Export") -> DataFrame:
+def stream_export_mean_by_country(
+    spark: SparkSession, landing_dir: str, state_dir: str, source: LineSource = line_stream, flow: str = "Export"
+) -> DataFrame:
     """Each country's number of export values and mean export value, kept current."""
 
     def aggregate(lines: DataFrame) -> DataFrame:
@@ -108,10 +121,12 @@ def stream_export_mean_by_country(spark: SparkSession, landing_dir: str, state_d
             "country", "n_values", F.try_divide(F.col("sum_usd"), F.col("n_values").cast("double")).alias("avg_usd")
         )
 
-    return _snapshot_job(spark, landing_dir, state_dir, "export_means", aggregate, finish)
+    return _snapshot_job(spark, landing_dir, state_dir, "export_means", aggregate, finish, source)
 
 
-def stream_top_commodity_2016(spark: SparkSession, landing_dir: str, state_dir: str, year: int = 2016) -> DataFrame:
+def stream_top_commodity_2016(
+    spark: SparkSession, landing_dir: str, state_dir: str, source: LineSource = line_stream, year: int = 2016
+) -> DataFrame:
     """Per flow, the commodity with most rows of ``year`` so far."""
 
     def aggregate(lines: DataFrame) -> DataFrame:
@@ -127,10 +142,12 @@ def stream_top_commodity_2016(spark: SparkSession, landing_dir: str, state_dir:
             "flow", "commodity", "n_transactions"
         )
 
-    return _snapshot_job(spark, landing_dir, state_dir, "top_commodity", aggregate, finish)
+    return _snapshot_job(spark, landing_dir, state_dir, "top_commodity", aggregate, finish, source)
 
 
-def stream_arrivals_per_hour(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
+def stream_arrivals_per_hour(
+    spark: SparkSession, landing_dir: str, state_dir: str, source: LineSource = line_stream
+) -> DataFrame:
     """Files and non-header lines per hour of arrival.
 
     The stream keeps a line count per (hour, file); each stored snapshot rolls
@@ -149,10 +166,12 @@ def stream_arrivals_per_hour(spark: SparkSession, landing_dir: str, state_dir: s
             F.countDistinct("file_name").alias("n_files"), F.sum("n_lines").alias("n_lines")
         )
 
-    return _snapshot_job(spark, landing_dir, state_dir, "arrivals", aggregate, finish)
+    return _snapshot_job(spark, landing_dir, state_dir, "arrivals", aggregate, finish, source)
 
 
-def stream_country_first_seen(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
+def stream_country_first_seen(
+    spark: SparkSession, landing_dir: str, state_dir: str, source: LineSource = line_stream
+) -> DataFrame:
     """When and in which file each country value first arrived, and in how many files."""
 
     def aggregate(lines: DataFrame) -> DataFrame:
@@ -174,10 +193,12 @@ def stream_country_first_seen(spark: SparkSession, landing_dir: str, state_dir:
             "n_files",
         )
 
-    return _snapshot_job(spark, landing_dir, state_dir, "country_first_seen", aggregate, finish)
+    return _snapshot_job(spark, landing_dir, state_dir, "country_first_seen", aggregate, finish, source)
 
 
-def stream_drop_repeated_lines(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
+def stream_drop_repeated_lines(
+    spark: SparkSession, landing_dir: str, state_dir: str, source: LineSource = line_stream
+) -> DataFrame:
     """Distinct non-header lines per file with their first line number and copy count.
 
     Each batch stores its own partial counts; the result merges them, so a file
@@ -194,7 +215,8 @@ def stream_drop_repeated_lines(spark: SparkSession, landing_dir: str, state_dir:
             .agg(F.min("line_no").alias("line_no"), F.count(F.lit(1)).alias("n"))
         )
 
-    _run(line_stream(spark, landing_dir).writeStream.foreachBatch(_batch_writer(path, partial)), state_dir, "line_copies")
+    writer = source(spark, landing_dir).writeStream.foreachBatch(_batch_writer(path, partial))
+    _run(writer, state_dir, "line_copies")
     return (
         _all_batches(spark, path)
         .groupBy("file_name", "text")
@@ -204,7 +226,12 @@ def stream_drop_repeated_lines(spark: SparkSession, landing_dir: str, state_dir:
 
 
 def stream_windowed_exports_with_watermark(
-    spark: SparkSession, landing_dir: str, state_dir: str, delay: str = "2 hours", flow: str = "Export"
+    spark: SparkSession,
+    landing_dir: str,
+    state_dir: str,
+    source: LineSource = line_stream,
+    delay: str = "2 hours",
+    flow: str = "Export",
 ) -> DataFrame:
     """Hourly export value by arrival window, each window written once.
 
@@ -215,7 +242,7 @@ def stream_windowed_exports_with_watermark(
     """
     v = F.col("trade_usd")
     windows = (
-        parse_lines(line_stream(spark, landing_dir), keep=("file_name", "arrived_at"))
+        parse_lines(source(spark, landing_dir), keep=("file_name", "arrived_at"))
         .where(F.col("flow") == F.lit(flow))
         .withColumn("event_time", F.col("arrived_at").cast("timestamp"))
         .withWatermark("event_time", delay)
