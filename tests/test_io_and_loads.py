@@ -134,3 +134,16 @@ def test_year_partitioned_table_reads_back_the_input(spark, scratch_dir):
     assert os.path.isdir(os.path.join(scratch_dir, "year=__HIVE_DEFAULT_PARTITION__")) == (
         records.where("year IS NULL").count() > 0
     )
+
+
+def test_command_line_reports_from_text_files(spark, scratch_dir, capsys):
+    from tradelens.__main__ import main
+
+    path = os.path.join(scratch_dir, "in.csv")
+    with open(path, "w") as fh:
+        fh.write("\n".join(LINES) + "\n")
+    main(["reports", "--out", f"{scratch_dir}/out", path])
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert printed["Q1"] == "1" and set(printed) == {f"Q{i}" for i in range(1, 8)}
+    q1 = [r["line"] for r in read_report(spark, f"{scratch_dir}/out/Q1").collect()]
+    assert q1 == ["Brazil\t2"]
