@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.values import decimal_magnitude, is_positive, is_value, usd
+from tradelens.operators.distribution import percent_rank_within
 from tradelens.operators.joins import null_safe_join, with_dimension
 from tradelens.operators.ranking import top_n_per_group
+from tradelens.operators.revisions import dedupe_records
 from tradelens.schema import FLOWS, TOTAL_CODE
 
 
@@ -294,3 +296,11 @@ def unit_value_yoy_by_commodity(records: DataFrame) -> DataFrame:
     ).withColumn(
         "change", F.try_divide(F.col("unit_value") - F.col("prev_unit_value"), F.col("prev_unit_value"))
     )
+
+
+def value_percentile_within_commodity_year(records: DataFrame) -> DataFrame:
+    """Each record's percent rank among the records of its code, flow and year."""
+    recs = dedupe_records(records).where(is_value(F.col("trade_usd")))
+    keys = ["comm_code", "flow", "year"]
+    ranked = percent_rank_within(recs.select("record_id", *keys, "trade_usd"), keys, "trade_usd")
+    return ranked.select("record_id", *keys, "trade_usd", "n_group", "pct_rank")

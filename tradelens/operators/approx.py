@@ -67,10 +67,11 @@ def stratified_sample(df: DataFrame, key: str, fraction: float = 0.01, seed: int
     uniformly without replacement.
 
     Every row gets a random draw; a group's sample is its rows with the smallest
-    draws.  The draws depend on the seed and the scan's file splits only, so each
-    read of the input (and any recomputation) sees the same ones.  To avoid ranking whole groups, only rows whose draw falls below a
-    per-group threshold with a generous margin are ranked; a group whose margin
-    fell short is ranked in full in a second pass, so the count is always exact.
+    draws.  The draws depend on the seed and the scan's file splits only, so
+    each read of the input (and any recomputation) sees the same ones.  To
+    avoid ranking whole groups, only rows whose draw falls below a per-group
+    threshold with a generous margin are ranked; a group whose margin fell
+    short is ranked in full, so the count is always exact.
     """
     drawn = df.withColumn("_draw", F.rand(seed))
     sizes = drawn.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).withColumn(

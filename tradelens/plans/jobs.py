@@ -11,8 +11,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.operators import aggregates, analytics, approx, filters, hierarchy, models, quality, ranking, revisions, robust
-from tradelens.operators.distribution import percent_rank_within
+from tradelens.operators import (
+    aggregates,
+    analytics,
+    approx,
+    filters,
+    hierarchy,
+    models,
+    quality,
+    ranking,
+    revisions,
+    robust,
+)
 from tradelens.plans import loads, reports
 from tradelens.schema import TRADE_COLUMNS
 from tradelens.sources import lines as line_source
@@ -445,12 +455,7 @@ def write_year_partitioned_table(spark: SparkSession, tables_dir: str, out_dir:
 
 def value_percentile_within_commodity_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each record's value stands among records of its code, flow and year."""
-    from tradelens.functions.values import is_value
-
-    recs = revisions.dedupe_records(_records(spark, tables_dir)).where(is_value(F.col("trade_usd")))
-    ranked = percent_rank_within(recs.select("record_id", "comm_code", "flow", "year", "trade_usd"),
-                                 ["comm_code", "flow", "year"], "trade_usd")
-    return ranked.select("record_id", "comm_code", "flow", "year", "trade_usd", "n_group", "pct_rank")
+    return analytics.value_percentile_within_commodity_year(_records(spark, tables_dir))
 
 
 def iterative_trimmed_mean_by_unit_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -487,7 +492,8 @@ def stratified_sample_by_country(
 
 def commodity_hierarchy_export_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export value of every classified code, summed up its subtree."""
-    return hierarchy.commodity_hierarchy_export_rollup(_records(spark, tables_dir), tables.commodity_codes(spark, tables_dir))
+    codes = tables.commodity_codes(spark, tables_dir)
+    return hierarchy.commodity_hierarchy_export_rollup(_records(spark, tables_dir), codes)
 
 
 def quantity_per_kg_model_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
