@@ -164,7 +164,12 @@ def unit_mismatch_summary(records: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def clean_trade_table(records: DataFrame, areas: DataFrame) -> DataFrame:
-    """Detail records with canonical countries and flows, without totals or aggregate areas."""
+    """Detail records with canonical countries and flows, without totals or aggregate areas.
+
+    The distinct country values are mapped to listed names once (one small
+    checkpointed table, normalized by the only Python function in the job) and
+    joined back to the records.
+    """
     listed = _listed_forms(areas)
     forms = listed.where(~F.col("is_aggregate")).groupBy("form").agg(F.min("canonical").alias("canonical"))
     aggregates = listed.where(F.col("is_aggregate")).select("form").distinct()
@@ -176,6 +181,7 @@ def clean_trade_table(records: DataFrame, areas: DataFrame) -> DataFrame:
         .join(aggregates, "form", "left_anti")
         .join(forms, "form")
         .select("country", "canonical")
+        .checkpoint(eager=True)
     )
     flow_key = F.lower(F.trim(F.col("flow")))
     flow = F.lit(None).cast("string")
