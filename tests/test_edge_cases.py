@@ -117,3 +117,19 @@ def test_empty_category_and_flow_are_keys(spark):
 def test_country_with_colon_kept_whole(spark):
     t = parsed(spark, ["A:B;2016;1;X;Export;9;1;u;1;c", "C;2016;1;X;Export;1;1;u;1;c"])
     assert rows(ranking.top_country_by_avg_value(t)) == [("A:B", 9.0)]
+
+
+def test_strict_reading_fails_only_queries_that_touch_bad_values(spark, scratch_dir):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from tradelens.sources.lines import read_trades
+
+    path = f"{scratch_dir}/strict.csv"
+    with open(path, "w") as fh:
+        fh.write("A;2016;1;X;Export;abc;1;u;1;c\nA;2016;1;X;Export;5;1;u;1;c\n")
+    strict = read_trades(spark, [path], strict=True)
+    assert rows(aggregates.count_by_year_flow(strict)) == [(2016, "Export", 2)]
+    with pytest.raises(PySparkException):
+        aggregates.avg_value_by_year(strict).collect()
+    assert rows(aggregates.avg_value_by_year(read_trades(spark, [path]))) == [(2016, 5.0)]

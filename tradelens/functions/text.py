@@ -55,15 +55,21 @@ def parse_double(c: Column) -> Column:
     return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
-def typed_fields(parts: Column) -> list[Column]:
-    """The ten trade fields of a split line as typed, named columns."""
+def typed_fields(parts: Column, strict: bool = False) -> list[Column]:
+    """The ten trade fields of a split line as typed, named columns.
+
+    Lenient (the default) turns anything unreadable into null.  Strict reads
+    with plain ANSI casts, so a query that touches a missing field or a bad
+    number fails instead, while queries that never read it still run.
+    """
     out = []
     for i, (name, dtype) in enumerate(TRADE_FIELDS):
-        raw = field(parts, i)
-        if name == "year":
-            out.append(parse_int(raw).alias(name))
-        elif dtype.typeName() == "double":
-            out.append(parse_double(raw).alias(name))
+        raw = parts[i] if strict else field(parts, i)
+        if dtype.typeName() in ("integer", "double"):
+            if strict:
+                out.append(F.trim(raw).cast(dtype).alias(name))
+            else:
+                out.append((parse_int(raw) if name == "year" else parse_double(raw)).alias(name))
         else:
             out.append(raw.alias(name))
     return out

@@ -27,14 +27,21 @@ def drop_header_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_header(F.col("line")))
 
 
-def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Typed trade rows from delivered lines, leniently.
+def parse_lines(
+    lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no"), strict: bool = False
+) -> DataFrame:
+    """Typed trade rows from delivered lines, leniently unless ``strict``.
 
     Header lines are dropped; every other line (blank and repeated ones too)
     gives one row.  Missing fields are null, fields past the tenth ignored.
     """
     split = drop_header_lines(lines).select(*[F.col(c) for c in keep], fields(F.col("line")).alias("_fields"))
-    return split.select(*[F.col(c) for c in keep], *typed_fields(F.col("_fields")))
+    return split.select(*[F.col(c) for c in keep], *typed_fields(F.col("_fields"), strict))
+
+
+def read_trades(spark: SparkSession, paths: list[str], strict: bool = False) -> DataFrame:
+    """Typed trade rows of delivered ``;`` text files; several paths read as one bag."""
+    return parse_lines(read_text_lines(spark, paths), keep=(), strict=strict)
 
 
 def rejection_reason(line: Column, parts: Column | None = None) -> Column:
