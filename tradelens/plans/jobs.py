@@ -164,6 +164,11 @@ def bad_line_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_source.bad_line_summary(tables.trade_lines(spark, tables_dir))
 
 
+def file_delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: arrival, header, good and rejected lines, countries reported."""
+    return line_source.file_delivery_summary(tables.trade_lines(spark, tables_dir))
+
+
 def load_trade_lines(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load good delivered lines into a typed table, quarantining the rest; return the table."""
     target_dir = target_dir or job_folder(spark, "load_trade_lines")

@@ -145,3 +145,25 @@ def read_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
         "arrived_at",
     ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "arrived_at")
 
+
+
+def file_delivery_summary(lines: DataFrame) -> DataFrame:
+    """Per delivered file: arrival, header, data and rejected lines, and the
+    number of distinct country values it reports."""
+    validated = lines.select(
+        "file_name",
+        "arrived_at",
+        is_header(F.col("line")).alias("header"),
+        F.when(~is_header(F.col("line")), rejection_reason(F.col("line"))).alias("reason"),
+        F.when(~is_header(F.col("line")), F.substring_index(strip_cr(F.col("line")), ";", 1)).alias("country"),
+    )
+    return validated.groupBy("file_name").agg(
+        F.min("arrived_at").alias("arrived_at"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.col("header"), 1)).alias("n_headers"),
+        F.count(F.when(~F.col("header") & F.col("reason").isNull(), 1)).alias("n_good"),
+        F.count(F.when(F.col("reason") == F.lit(BLANK), 1)).alias("n_blank"),
+        F.count(F.when(F.col("reason") == F.lit(SHORT), 1)).alias("n_short"),
+        F.count(F.when(F.col("reason") == F.lit(BAD_NUMBER), 1)).alias("n_bad_number"),
+        F.countDistinct("country").alias("n_countries"),
+    )
