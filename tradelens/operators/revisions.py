@@ -17,8 +17,14 @@ VALUE_COLUMNS = ("trade_usd", "weight_kg", "quantity")
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
-    """One row per ``record_id`` (rows sharing an id are copies of one load)."""
-    return records.dropDuplicates(["record_id"])
+    """One row per ``record_id`` (rows sharing an id are copies of one load).
+
+    The kept row is the largest of the copies, a deterministic choice made by a
+    map-side combinable aggregate keyed on the id alone.
+    """
+    others = [c for c in records.columns if c != "record_id"]
+    kept = records.groupBy("record_id").agg(F.max(F.struct(*others)).alias("_row"))
+    return kept.select("record_id", *[F.col(f"_row.{c}").alias(c) for c in others]).select(*records.columns)
 
 
 def normalized_action() -> Column:
