@@ -7,9 +7,10 @@ A revision counts when its action, trimmed and lower-cased, is ``update`` or
 map-side combinable aggregate, so records with many corrections are cheap.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.operators.distribution import cumulative_counts
 from tradelens.schema import RECORD_COLUMNS
 
 UPDATE, DELETE = "update", "delete"
@@ -86,6 +87,9 @@ def record_value_history(records: DataFrame, revisions: DataFrame) -> DataFrame:
 
     Version 0 is the load; each valid correction, in (revised_at, revision_id)
     order, starts the next version.  A version ends where the next begins.
+    Version numbers are ranks computed by ``cumulative_counts``, and each
+    version meets its successor through an equi-join on (record_id, version),
+    so a record with very many corrections is still spread over many tasks.
     """
     loaded = dedupe_records(records).select(
         "record_id",
@@ -94,22 +98,24 @@ def record_value_history(records: DataFrame, revisions: DataFrame) -> DataFrame:
         F.lit(False).alias("deleted"),
         F.col("loaded_at").alias("valid_from"),
     )
-    known = dedupe_records(records).select("record_id")
-    order = Window.partitionBy("record_id").orderBy("revised_at", "revision_id")
-    revised = (
+    known = loaded.select("record_id")
+    valid = (
         valid_revisions(revisions)
         .join(known, "record_id", "left_semi")
-        .select(
-            "record_id",
-            F.row_number().over(order).cast("int").alias("version"),
-            *[F.when(F.col("action") == F.lit(UPDATE), F.col(c)).alias(c) for c in VALUE_COLUMNS],
-            (F.col("action") == F.lit(DELETE)).alias("deleted"),
-            F.col("revised_at").alias("valid_from"),
-        )
+        .withColumn("_order", F.struct("revised_at", "revision_id"))
+        .withColumn("_one", F.lit(1))
+    )
+    ranked = cumulative_counts(valid, ["record_id"], "_order", "_one")
+    revised = ranked.select(
+        "record_id",
+        (F.col("n_below") + 1).cast("int").alias("version"),
+        *[F.when(F.col("action") == F.lit(UPDATE), F.col(c)).alias(c) for c in VALUE_COLUMNS],
+        (F.col("action") == F.lit(DELETE)).alias("deleted"),
+        F.col("revised_at").alias("valid_from"),
     )
     versions = loaded.unionByName(revised)
-    nxt = F.lead("valid_from").over(Window.partitionBy("record_id").orderBy("version"))
-    return versions.withColumn("valid_to", nxt)
+    starts = versions.select("record_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return versions.join(starts, ["record_id", "version"], "left")
 
 
 def orphan_revisions(records: DataFrame, revisions: DataFrame) -> DataFrame:
