@@ -1,9 +1,10 @@
 """Streaming jobs over delivered files.
 
-Every job reads the landed files as a stream (through ``source``), keeps its progress (and any
-aggregation state) in ``state_dir/checkpoint`` and writes what it produces below
-``state_dir``; running it again resumes after the last processed file.  Each job
-runs until the files available now are processed and returns its current result.
+Every job reads the landed files as a stream (through ``source``), keeps its
+progress (and any aggregation state) in ``state_dir/checkpoint`` and writes what
+it produces below ``state_dir``; running it again resumes after the last
+processed file.  Each job runs until the files available now are processed and
+returns its current result.
 
 Writes inside ``foreachBatch`` go to a folder named after the batch id and
 replace that folder, so a batch replayed after a failure overwrites its own

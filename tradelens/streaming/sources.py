@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 
 from tradelens.schema import LINE_SCHEMA
 
+# The file source skips files whose modification time is older than this, counted
+# back from the newest file it has seen; deliveries can land with old timestamps
+# (copies that keep them), so the window is set far wider than the 7-day default.
+MAX_FILE_AGE = "3650d"
+
 
 def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Streaming lines of the files landed in ``landing_dir``."""
     return (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing_dir)
     )
 
@@ -29,6 +35,7 @@ def text_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     """
     raw = (
         spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", MAX_FILE_AGE)
         .text(landing_dir, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
