@@ -159,3 +159,20 @@ def test_distributed_trimming_matches_local(records):
         d = rounds[(r["unit"], r["year"])]
         assert (r["n_kept"], r["n_removed"], r["n_rounds"]) == (d["n_kept"], d["n_removed"], d["n_rounds"])
         assert math.isclose(r["trimmed_mean"], d["trimmed_mean"], rel_tol=1e-9)
+
+
+def test_distances_are_to_the_mean_profile_of_each_cluster(records):
+    from tradelens.functions.values import is_positive
+    from tradelens.operators.analytics import export_rows
+
+    out = models.country_export_profile_clusters(records, k=3).toPandas().set_index("country")
+    rows = export_rows(records).where(F.col("category").isNotNull() & is_positive(F.col("trade_usd")))
+    shares = rows.groupBy("country", "category").agg(F.sum("trade_usd").alias("v")).toPandas()
+    table = shares.pivot_table(index="country", columns="category", values="v", aggfunc="sum", fill_value=0.0)
+    table = table.div(table.sum(axis=1), axis=0)
+    assert set(out.index) == set(table.index)
+    centres = table.groupby(out.loc[table.index, "cluster"]).mean()
+    expected = ((table - centres.loc[out.loc[table.index, "cluster"]].to_numpy()) ** 2).sum(axis=1) ** 0.5
+    for country, d in expected.items():
+        assert math.isclose(out.loc[country, "distance"], d, rel_tol=1e-4, abs_tol=1e-6)
+        assert out.loc[country, "top_category"] == table.loc[country].idxmax()

@@ -54,6 +54,8 @@ def impute_missing_quantity(records: DataFrame) -> DataFrame:
 def country_export_profile_clusters(records: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Countries grouped by the category mix of their exports (k-means on shares).
 
+    ``k`` is capped by the number of countries (at least two clusters are fitted
+    when there are two countries or more).
     Each country's feature vector holds the share of each category in its total
     export value; the result names the cluster, the country's top category and
     its share, and the distance to the cluster centre.
@@ -71,9 +73,17 @@ def country_export_profile_clusters(records: DataFrame, k: int = 6, seed: int =
     feats = shares.select("country", *[(F.col(f"`{c}`") / total).alias(f"c{i}") for i, c in enumerate(categories)])
     vec = VectorAssembler(inputCols=[f"c{i}" for i in range(len(categories))], outputCol="features").transform(feats)
     n_countries = vec.count()
-    model = KMeans(k=max(1, min(k, n_countries)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
-    centres = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.clusterCenters()])
-    out = model.transform(vec).withColumn("_f", vector_to_array(F.col("features")))
+    if n_countries < 2:
+        k = 1
+        vec = vec.withColumn("cluster", F.lit(0))
+        centres_list = [row["features"].toArray() for row in vec.select("features").collect()]
+    else:
+        k = max(2, min(k, n_countries))
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
+        vec = model.transform(vec)
+        centres_list = model.clusterCenters()
+    centres = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres_list])
+    out = vec.withColumn("_f", vector_to_array(F.col("features")))
     centre = F.element_at(centres, F.col("cluster") + 1)
     squares = F.zip_with(F.col("_f"), centre, lambda a, b: (a - b) * (a - b))
     dist = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, x: acc + x))
