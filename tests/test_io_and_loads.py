@@ -147,3 +147,19 @@ def test_command_line_reports_from_text_files(spark, scratch_dir, capsys):
     assert printed["Q1"] == "1" and set(printed) == {f"Q{i}" for i in range(1, 8)}
     q1 = [r["line"] for r in read_report(spark, f"{scratch_dir}/out/Q1").collect()]
     assert q1 == ["Brazil\t2"]
+
+
+def test_out_of_order_files_found_across_slices(spark):
+    from tradelens.operators.quality import out_of_order_files
+
+    # Made-up deliveries: f3 arrives first, so f0, f1 and f2 (smaller names) are late.
+    files = {f"f{i}.csv": ["x"] for i in range(6)}
+    lines = line_table(spark, files).withColumn(
+        "arrived_at",
+        F.when(F.col("file_name") == "f3.csv", F.lit("2019-12-31 00:00:00").cast("timestamp_ntz")).otherwise(
+            F.col("arrived_at")
+        ),
+    )
+    for parts in (1, 3, 6):
+        got = sorted(r["file_name"] for r in out_of_order_files(lines, parts).collect())
+        assert got == ["f0.csv", "f1.csv", "f2.csv"]

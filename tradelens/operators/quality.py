@@ -5,7 +5,7 @@ its distinct values with counts (a small table whatever the row count), and only
 those are normalized and compared with the country list.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.names import normal_form
@@ -198,3 +198,47 @@ def clean_trade_table(records: DataFrame, areas: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(f.name))
     return out.select(*cols)
+
+
+def out_of_order_files(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Delivered files that arrived after some file with a later name.
+
+    For each file the earliest arrival among files with larger names is a
+    suffix minimum over files sorted by name.  Files are range-partitioned by
+    name; the minimum inside a slice comes from a window over that slice only,
+    and the minimum over the slices after it from a table of one row per
+    slice, so no task ever sees more than its own slice of the file list.
+    """
+    spark = lines.sparkSession
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = lines.groupBy("file_name").agg(
+        F.min("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("n_lines")
+    )
+    sliced = (
+        files.repartitionByRange(partitions, "file_name")
+        .withColumn("_slice", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    later_in_slice = F.min("arrived_at").over(
+        Window.partitionBy("_slice").orderBy(F.col("file_name").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    slice_min = sliced.groupBy("_slice").agg(F.min("arrived_at").alias("_slice_min"))
+    later_slices = slice_min.select(
+        "_slice",
+        F.min("_slice_min")
+        .over(Window.orderBy(F.col("_slice").desc()).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_after"),
+    )
+    later = (
+        sliced.withColumn("_in_slice", later_in_slice)
+        .join(later_slices, "_slice")
+        .withColumn(
+            "earliest_later_arrival",
+            F.least(F.col("_in_slice"), F.col("_after")),
+        )
+    )
+    late = later.where(F.col("arrived_at") > F.col("earliest_later_arrival"))
+    hours = (F.unix_micros(F.col("arrived_at").cast("timestamp")) - F.unix_micros(
+        F.col("earliest_later_arrival").cast("timestamp")
+    )) / F.lit(3_600_000_000.0)
+    return late.select("file_name", "arrived_at", "earliest_later_arrival", hours.alias("hours_late"), "n_lines")

@@ -169,6 +169,11 @@ def file_delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_source.file_delivery_summary(tables.trade_lines(spark, tables_dir))
 
 
+def out_of_order_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files that arrived after a file with a later name, and by how much."""
+    return quality.out_of_order_files(tables.trade_lines(spark, tables_dir))
+
+
 def load_trade_lines(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load good delivered lines into a typed table, quarantining the rest; return the table."""
     target_dir = target_dir or job_folder(spark, "load_trade_lines")
