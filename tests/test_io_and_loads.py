@@ -87,7 +87,7 @@ def test_load_is_split_exactly_between_table_and_quarantine(spark, scratch_dir):
     lines = line_table(spark, {"f": LINES})
     loads.load_lines(lines, scratch_dir)
     good = loads.read_loaded(spark, scratch_dir).count()
-    bad = spark.read.parquet(f"{scratch_dir}/quarantine")
+    bad = loads.read_quarantine(spark, scratch_dir)
     assert good == 4 and bad.count() == 2
     assert {r["reason"] for r in bad.collect()} == {"short", "blank"}
 
@@ -98,10 +98,10 @@ def test_incremental_load_resumes_without_loss_or_repeats(spark, scratch_dir):
     first = lines.where(F.col("file_name").isin("f0.csv", "f1.csv"))
     assert loads.load_new_files(spark, first, scratch_dir, jobs.run_id()) == 2
     # A run that stopped after writing rows but before recording its files.
-    crashed = validate_lines(lines.where(F.col("file_name") == "f2.csv")).where("reason IS NULL")
-    crashed.select(*loads.PARSED_COLUMNS).withColumn("run_id", F.lit("r0-crashed")).write.mode("append").partitionBy(
-        "run_id"
-    ).parquet(f"{scratch_dir}/{loads.TABLE}")
+    crashed = loads._judged(validate_lines(lines.where(F.col("file_name") == "f2.csv")))
+    crashed.withColumn("run_id", F.lit("r0-crashed")).write.mode("append").partitionBy("run_id", "status").parquet(
+        f"{scratch_dir}/{loads.LINES}"
+    )
     assert loads.load_new_files(spark, first, scratch_dir, jobs.run_id()) == 0
     assert loads.load_new_files(spark, lines, scratch_dir, jobs.run_id()) == 2
     final = loads.read_committed(spark, scratch_dir)

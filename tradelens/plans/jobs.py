@@ -185,7 +185,7 @@ def incremental_file_load(spark: SparkSession, tables_dir: str, target_dir: str
     """Load the delivered files no earlier run into ``target_dir`` has loaded; return the table."""
     target_dir = target_dir or job_folder(spark, "incremental_file_load")
     loads.load_new_files(spark, tables.trade_lines(spark, tables_dir), target_dir, run_id())
-    return loads.read_committed(spark, target_dir).select(*loads.PARSED_COLUMNS)
+    return loads.read_committed(spark, target_dir)
 
 
 def refresh_year_flow_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -10,25 +10,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.schema import PARSED_COLUMNS
-from tradelens.sources.lines import good_rows, quarantined, validate_lines
-
-TABLE, QUARANTINE, MANIFEST = "trades", "quarantine", "loaded_files"
+from tradelens.sources.lines import validate_lines
+
+LINES, MANIFEST = "lines", "loaded_files"
+LOADED, QUARANTINED = "loaded", "quarantined"
+QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
+
+
+def _judged(validated: DataFrame) -> DataFrame:
+    """One row per line for a single write: typed fields for a loaded line, text
+    and reason for a quarantined one, and ``status`` to partition by."""
+    good = F.col("reason").isNull()
+    typed = [c for c in PARSED_COLUMNS if c not in ("file_name", "line_no")]
+    return validated.select(
+        "file_name",
+        "line_no",
+        *[F.when(good, F.col(c)).alias(c) for c in typed],
+        F.when(~good, F.col("line")).alias("line"),
+        "reason",
+        F.when(good, F.lit(LOADED)).otherwise(F.lit(QUARANTINED)).alias("status"),
+    )
 
 
 def load_lines(lines: DataFrame, target_dir: str, mode: str = "overwrite") -> None:
     """Validate ``lines`` and write the typed table and the quarantine below ``target_dir``.
 
-    The judgement of a line depends on its text alone, so the two writes may
-    each read the input and still split it exactly.
+    Both come out of one pass and one write, partitioned by ``status``: the
+    typed table is ``lines/status=loaded`` and the quarantine (file, line
+    number, text and reason) ``lines/status=quarantined``.
     """
-    validated = validate_lines(lines)
-    good_rows(validated).write.mode(mode).parquet(f"{target_dir}/{TABLE}")
-    quarantined(validated).write.mode(mode).parquet(f"{target_dir}/{QUARANTINE}")
+    _judged(validate_lines(lines)).write.mode(mode).partitionBy("status").parquet(f"{target_dir}/{LINES}")
 
 
 def read_loaded(spark: SparkSession, target_dir: str) -> DataFrame:
     """The typed trade table written by a load."""
-    return spark.read.parquet(f"{target_dir}/{TABLE}").select(*PARSED_COLUMNS)
+    rows = spark.read.parquet(f"{target_dir}/{LINES}")
+    return rows.where(F.col("status") == F.lit(LOADED)).select(*PARSED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The quarantined lines of a load, with their reasons."""
+    rows = spark.read.parquet(f"{target_dir}/{LINES}")
+    return rows.where(F.col("status") == F.lit(QUARANTINED)).select(*QUARANTINE_COLUMNS)
 
 
 def _committed_files(spark: SparkSession, target_dir: str) -> DataFrame | None:
@@ -52,24 +75,21 @@ def load_new_files(spark: SparkSession, lines: DataFrame, target_dir: str, run_i
     if n_files == 0:
         return 0
     new_lines = lines.join(files, "file_name", "left_semi")
-    validated = validate_lines(new_lines).withColumn("run_id", F.lit(run_id))
-    good_rows_run = validated.where(F.col("reason").isNull()).select(*PARSED_COLUMNS, "run_id")
-    good_rows_run.write.mode("append").partitionBy("run_id").parquet(f"{target_dir}/{TABLE}")
-    validated.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason", "run_id"
-    ).write.mode("append").partitionBy("run_id").parquet(f"{target_dir}/{QUARANTINE}")
+    judged = _judged(validate_lines(new_lines)).withColumn("run_id", F.lit(run_id))
+    judged.write.mode("append").partitionBy("run_id", "status").parquet(f"{target_dir}/{LINES}")
     files.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{target_dir}/{MANIFEST}")
     return n_files
 
 
-def read_committed(spark: SparkSession, target_dir: str, table: str = TABLE) -> DataFrame:
+def read_committed(spark: SparkSession, target_dir: str, status: str = LOADED) -> DataFrame:
     """Rows of committed runs only: each file's rows from the run that committed it."""
     committed = _committed_files(spark, target_dir)
     if committed is None:
         raise FileNotFoundError(f"no committed load in {target_dir}")
-    rows = spark.read.parquet(f"{target_dir}/{table}")
-    return rows.join(committed.select("file_name", "run_id"), ["file_name", "run_id"], "left_semi").drop(
-        "run_id"
+    rows = spark.read.parquet(f"{target_dir}/{LINES}").where(F.col("status") == F.lit(status))
+    columns = PARSED_COLUMNS if status == LOADED else QUARANTINE_COLUMNS
+    return rows.join(committed.select("file_name", "run_id"), ["file_name", "run_id"], "left_semi").select(
+        *columns
     )
 
 
