@@ -62,6 +62,8 @@ def country_export_profile_clusters(records: DataFrame, k: int = 6, seed: int =
     """
     rows = export_rows(records).where(F.col("category").isNotNull() & is_positive(F.col("trade_usd")))
     by_cat = rows.groupBy("country", "category").agg(F.sum(usd()).alias("v"))
+    # Categories are commodity chapters, a list of about a hundred labels that does
+    # not grow with the data; they name the feature columns.
     categories = [r["category"] for r in by_cat.select("category").distinct().orderBy("category").collect()]
     shares = (
         by_cat.groupBy("country")
