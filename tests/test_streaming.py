@@ -78,7 +78,15 @@ def test_arrivals_per_hour(spark, scratch_dir):
 
 def test_watermarked_windows_are_final_when_emitted(spark, scratch_dir):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    out, _ = run_twice(spark, scratch_dir, lambda s, l, st: jobs.stream_windowed_exports_with_watermark(s, l, st, delay="30 minutes"))
+    from tradelens.streaming.sources import line_stream
+
+    def one_file_at_a_time(s, landing):
+        return line_stream(s, landing, files_per_batch=1)
+
+    def job(s, landing, state):
+        return jobs.stream_windowed_exports_with_watermark(s, landing, state, one_file_at_a_time, delay="30 minutes")
+
+    out, _ = run_twice(spark, scratch_dir, job)
     got = {r["window_start"]: r["export_usd"] for r in out.collect()}
     base = dt.datetime(2020, 1, 1, 8)
     # Files arrive at 8:00, 9:00 and 10:00.  The last arrival puts the watermark at

@@ -16,8 +16,12 @@ from tradelens.schema import LINE_SCHEMA
 # (copies that keep them), so the window is set far wider than the 7-day default.
 MAX_FILE_AGE = "3650d"
 
+# Delivered files taken into one micro-batch; any value gives the same final
+# result, larger ones fewer batches when many files land at once.
+FILES_PER_BATCH = 64
 
-def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+
+def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming lines of the files landed in ``landing_dir``."""
     return (
         spark.readStream.schema(LINE_SCHEMA)
@@ -27,7 +31,7 @@ def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1)
     )
 
 
-def text_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def text_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming lines of raw ``;`` text files landed in ``landing_dir``.
 
     Each file is read whole so that line numbers are exact; its arrival time is
