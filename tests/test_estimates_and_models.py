@@ -176,3 +176,22 @@ def test_distances_are_to_the_mean_profile_of_each_cluster(records):
     for country, d in expected.items():
         assert math.isclose(out.loc[country, "distance"], d, rel_tol=1e-4, abs_tol=1e-6)
         assert out.loc[country, "top_category"] == table.loc[country].idxmax()
+
+
+def test_sliced_and_in_task_ranks_agree(records, monkeypatch):
+    from tradelens.operators import distribution
+    from tradelens.operators.revisions import dedupe_records
+
+    recs = dedupe_records(records).where("trade_usd IS NOT NULL AND NOT isnan(trade_usd)").select(
+        "record_id", "comm_code", "unit", "trade_usd"
+    )
+    keys = ["comm_code", "unit"]
+    in_task_medians = {(r[0], r[1]): r[2] for r in distribution.group_medians(recs, keys, "trade_usd").collect()}
+    in_task_ranks = {r["record_id"]: r["pct_rank"] for r in distribution.percent_rank_within(recs, keys, "trade_usd").collect()}
+    monkeypatch.setattr(distribution, "SMALL_GROUP_MAX_ROWS", 3)
+    sliced_medians = {(r[0], r[1]): r[2] for r in distribution.group_medians(recs, keys, "trade_usd").collect()}
+    sliced_ranks = {r["record_id"]: r["pct_rank"] for r in distribution.percent_rank_within(recs, keys, "trade_usd").collect()}
+    assert in_task_medians.keys() == sliced_medians.keys()
+    assert all(math.isclose(in_task_medians[k], sliced_medians[k], rel_tol=1e-12) for k in in_task_medians)
+    assert in_task_ranks.keys() == sliced_ranks.keys()
+    assert all(math.isclose(in_task_ranks[k], sliced_ranks[k], rel_tol=1e-12) for k in in_task_ranks)

@@ -65,26 +65,76 @@ def _covers(rank: Column) -> Column:
     return (F.col("n_below") < rank) & (rank <= F.col("n_below") + F.col("n"))
 
 
+# Groups with at most this many rows are ranked inside one task (a window or an
+# exact percentile over the group); only larger ones take the range-sliced path.
+SMALL_GROUP_MAX_ROWS = 1_000_000
+
+
+def split_by_group_size(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Rows of groups with at most ``SMALL_GROUP_MAX_ROWS`` rows, and rows of the
+    bigger groups (None when there are none).
+
+    The group sizes are one small checkpointed aggregate; both parts select
+    their groups from it with a semi-join.
+    """
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size")).checkpoint(eager=True)
+    small_keys = sizes.where(F.col("_size") <= SMALL_GROUP_MAX_ROWS).select(*keys)
+    big_keys = sizes.where(F.col("_size") > SMALL_GROUP_MAX_ROWS).select(*keys)
+    small = null_safe_join(df, small_keys, keys, "left_semi")
+    if big_keys.isEmpty():
+        return small, None
+    return small, null_safe_join(df, big_keys, keys, "left_semi")
+
+
 def group_medians(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an
-    even count); rows with a null value are ignored."""
-    counted = cumulative_counts(value_counts(df.where(F.col(value).isNotNull()), keys, value), keys, value, "n")
+    even count); rows with a null value are ignored.
+
+    Size-checked groups use Spark's exact ``median`` inside one task; bigger
+    groups are ranked through ``cumulative_counts``.
+    """
+    values = df.where(F.col(value).isNotNull()).select(*keys, value)
+    small, big = split_by_group_size(values, keys)
+    medians = small.groupBy(*keys).agg(F.median(value).alias(out))
+    if big is None:
+        return medians
+    return medians.unionByName(_sliced_medians(big, keys, value, out))
+
+
+def _sliced_medians(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    counted = cumulative_counts(value_counts(df, keys, value), keys, value, "n")
     lo_rank = F.floor((F.col("n_group") + 1) / 2)
     hi_rank = F.floor(F.col("n_group") / 2) + 1
+    lo_value = F.min(F.when(_covers(lo_rank), F.col(value)))
+    hi_value = F.max(F.when(_covers(hi_rank), F.col(value)))
     return (
         counted.where(_covers(lo_rank) | _covers(hi_rank))
         .groupBy(*keys)
-        .agg(
-            ((F.min(F.when(_covers(lo_rank), F.col(value))) + F.max(F.when(_covers(hi_rank), F.col(value)))) / 2).alias(out)
-        )
+        .agg(((lo_value + hi_value) / 2).alias(out))
     )
 
 
 def percent_rank_within(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """``df`` with ``n_group`` and ``pct_rank``: the share of the group's other
-    rows that have a smaller value; equal values share a rank."""
+    rows that have a smaller value; equal values share a rank.
+
+    Size-checked groups are ranked with a window over the group; bigger groups
+    through ``cumulative_counts``.
+    """
+    small, big = split_by_group_size(df, keys)
+    group = Window.partitionBy(*keys)
+    ranked = small.select(
+        "*",
+        F.count(F.lit(1)).over(group).alias("n_group"),
+        F.percent_rank().over(group.orderBy(value)).alias("pct_rank"),
+    )
+    if big is None:
+        return ranked
+    return ranked.unionByName(_sliced_percent_rank(big, keys, value))
+
+
+def _sliced_percent_rank(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     counted = cumulative_counts(value_counts(df, keys, value), keys, value, "n").drop("n")
     ranked = null_safe_join(df, counted, [*keys, value])
     pct = F.when(F.col("n_group") > 1, F.col("n_below") / (F.col("n_group") - 1)).otherwise(F.lit(0.0))
     return ranked.withColumn("pct_rank", pct).drop("n_below")
-
