@@ -455,7 +455,11 @@ def clean_trade_table(spark: SparkSession, tables_dir: str, out_dir: str | None
 def write_year_partitioned_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the records split by trade year; return the rows written per year partition."""
     out_dir = out_dir or job_folder(spark, "write_year_partitioned_table")
-    _records(spark, tables_dir).write.mode("overwrite").partitionBy("year").parquet(out_dir)
+    # Rebalancing by year lets adaptive execution split a large year over several
+    # tasks and merge small ones, so each year gets a few well-sized files rather
+    # than one file per input task.
+    records = _records(spark, tables_dir).hint("rebalance", "year")
+    records.write.mode("overwrite").partitionBy("year").parquet(out_dir)
     stored = spark.read.parquet(out_dir)
     return stored.groupBy(F.col("year").cast("int").alias("year")).agg(F.count(F.lit(1)).alias("n_rows"))
 
