@@ -41,15 +41,16 @@ def layout_line(layout: str) -> Column:
     return F.concat(*parts)
 
 
-def write_report(report: DataFrame, path: str, layout: str, sort_by: list[str]) -> None:
+def write_report(report: DataFrame, path: str, layout: str, sort_by: list[str], mode: str = "overwrite") -> None:
     """Write ``report`` as text lines in ``layout``, sorted by ``sort_by``.
 
-    Replaces whatever an earlier run wrote to ``path``.
+    By default replaces whatever an earlier run wrote to ``path``; ``mode``
+    takes Spark's other save modes (``append``, ``error``, ``ignore``).
     """
     (
         report.orderBy(*sort_by)
         .select(layout_line(layout).alias("value"))
-        .write.mode("overwrite")
+        .write.mode(mode)
         .text(path)
     )
 
