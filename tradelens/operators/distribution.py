@@ -6,7 +6,8 @@ reduced to distinct (group, value) counts, then range-partitioned by
 (group, value): a big group is spread over many partitions, each holding a
 contiguous slice of its sorted values.  Cumulative counts are computed inside
 each slice and shifted by the totals of the slices before it, which form a small
-table (at most one row per partition and group).
+table (at most one row per partition and group).  Groups whose size is checked
+to be small are ranked directly inside one task, which is cheaper.
 """
 
 from pyspark.sql import Column, DataFrame, Window
