@@ -125,8 +125,9 @@ def read_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Delivered ``;`` text files as lines with file name and line number.
 
     Each file is read whole and split at ``\\n`` so that line numbers are exact
-    and a trailing ``\\r`` stays on its line for the parser to remove.  The
-    arrival time is the file's modification time.
+    and a trailing ``\\r`` stays on its line for the parser to remove; one file
+    must therefore fit in a task's memory (``read_text_lines`` splits big files
+    but gives no line numbers).  The arrival time is the file's modification time.
     """
     raw = (
         spark.read.text(paths, wholetext=True)

@@ -34,8 +34,9 @@ def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FI
 def text_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming lines of raw ``;`` text files landed in ``landing_dir``.
 
-    Each file is read whole so that line numbers are exact; its arrival time is
-    its modification time.
+    Each file is read whole so that line numbers are exact, so one delivered
+    file must fit in a task's memory (landed Parquet line files have no such
+    limit); its arrival time is its modification time.
     """
     raw = (
         spark.readStream.option("maxFilesPerTrigger", files_per_batch)
