@@ -1,6 +1,6 @@
 """Command line: refresh the seven standard reports from delivered text files.
 
-    python -m tradelens reports --out OUTPUT_DIR INPUT [INPUT ...]
+    python -m tradelens reports [--strict] --out OUTPUT_DIR INPUT [INPUT ...]
 
 INPUT is a delivered ``;`` file or a folder of them; every file is read once and
 the reports Q1 to Q7 are written below OUTPUT_DIR, each replacing its earlier
@@ -21,11 +21,16 @@ def main(argv: list[str] | None = None) -> None:
     rep = sub.add_parser("reports", help="refresh the seven standard reports")
     rep.add_argument("--out", required=True, help="folder that receives one folder per report")
     rep.add_argument("inputs", nargs="+", help="delivered files or folders of them")
+    rep.add_argument(
+        "--strict",
+        action="store_true",
+        help="fail when a report needs a missing field or an unreadable number instead of reading it as null",
+    )
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("tradelens-reports").getOrCreate()
     lines = read_text_lines(spark, args.inputs)
-    counts = run_all_reports(spark, parse_lines(lines, keep=()), args.out)
+    counts = run_all_reports(spark, parse_lines(lines, keep=(), strict=args.strict), args.out)
     for row in counts.orderBy("report").collect():
         print(f"{row['report']}\t{row['n_lines']}")
 
