@@ -163,6 +163,19 @@ def unit_mismatch_summary(records: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def category_mismatch_summary(records: DataFrame, codes: DataFrame) -> DataFrame:
+    """Rows whose category is missing or differs from the chapter label the
+    classification gives their code, counted per code and category; the
+    classification's label is the repair."""
+    labels = codes.select("comm_code", F.col("category").alias("expected_category"))
+    matched = with_dimension(records.select("comm_code", "category"), labels, "comm_code")
+    return (
+        matched.where(~F.col("category").eqNullSafe(F.col("expected_category")))
+        .groupBy("comm_code", "expected_category", "category")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+
+
 def clean_trade_table(records: DataFrame, areas: DataFrame) -> DataFrame:
     """Detail records with canonical countries and flows, without totals or aggregate areas.
 

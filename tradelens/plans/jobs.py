@@ -445,6 +445,11 @@ def unit_mismatch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unit_mismatch_summary(_records(spark, tables_dir), tables.commodity_codes(spark, tables_dir))
 
 
+def category_mismatch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose category is missing or differs from their code's chapter label."""
+    return quality.category_mismatch_summary(_records(spark, tables_dir), tables.commodity_codes(spark, tables_dir))
+
+
 def clean_trade_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the cleaned detail table; return it."""
     out_dir = out_dir or job_folder(spark, "clean_trade_table")
