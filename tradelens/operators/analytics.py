@@ -299,8 +299,17 @@ def unit_value_yoy_by_commodity(records: DataFrame) -> DataFrame:
 
 
 def value_percentile_within_commodity_year(records: DataFrame) -> DataFrame:
-    """Each record's percent rank among the records of its code, flow and year."""
-    recs = dedupe_records(records).where(is_value(F.col("trade_usd")))
+    """Each record's percent rank among the records of its code, flow and year.
+
+    The deduplicated records are checkpointed once, since the group sizes and
+    the ranking both read them.
+    """
     keys = ["comm_code", "flow", "year"]
-    ranked = percent_rank_within(recs.select("record_id", *keys, "trade_usd"), keys, "trade_usd")
+    recs = (
+        dedupe_records(records)
+        .where(is_value(F.col("trade_usd")))
+        .select("record_id", *keys, "trade_usd")
+        .checkpoint(eager=True)
+    )
+    ranked = percent_rank_within(recs, keys, "trade_usd")
     return ranked.select("record_id", *keys, "trade_usd", "n_group", "pct_rank")

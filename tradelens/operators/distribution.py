@@ -71,14 +71,21 @@ def _covers(rank: Column) -> Column:
 SMALL_GROUP_MAX_ROWS = 1_000_000
 
 
-def split_by_group_size(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
+def group_sizes(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per group as ``_size``: one small checkpointed aggregate."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size")).checkpoint(eager=True)
+
+
+def split_by_group_size(
+    df: DataFrame, keys: list[str], sizes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """Rows of groups with at most ``SMALL_GROUP_MAX_ROWS`` rows, and rows of the
     bigger groups (None when there are none).
 
-    The group sizes are one small checkpointed aggregate; both parts select
-    their groups from it with a semi-join.
+    Both parts select their groups from the group sizes (``group_sizes``, or
+    ``sizes`` when the caller already has them) with a semi-join.
     """
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size")).checkpoint(eager=True)
+    sizes = sizes if sizes is not None else group_sizes(df, keys)
     small_keys = sizes.where(F.col("_size") <= SMALL_GROUP_MAX_ROWS).select(*keys)
     big_keys = sizes.where(F.col("_size") > SMALL_GROUP_MAX_ROWS).select(*keys)
     small = null_safe_join(df, small_keys, keys, "left_semi")
@@ -87,15 +94,18 @@ def split_by_group_size(df: DataFrame, keys: list[str]) -> tuple[DataFrame, Data
     return small, null_safe_join(df, big_keys, keys, "left_semi")
 
 
-def group_medians(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
+def group_medians(
+    df: DataFrame, keys: list[str], value: str, out: str = "median", sizes: DataFrame | None = None
+) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an
     even count); rows with a null value are ignored.
 
     Size-checked groups use Spark's exact ``median`` inside one task; bigger
-    groups are ranked through ``cumulative_counts``.
+    groups are ranked through ``cumulative_counts``.  ``sizes`` may pass group
+    sizes already computed for the same non-null values.
     """
     values = df.where(F.col(value).isNotNull()).select(*keys, value)
-    small, big = split_by_group_size(values, keys)
+    small, big = split_by_group_size(values, keys, sizes)
     medians = small.groupBy(*keys).agg(F.median(value).alias(out))
     if big is None:
         return medians

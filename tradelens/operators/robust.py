@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.functions.values import is_value
-from tradelens.operators.distribution import group_medians
+from tradelens.operators.distribution import group_medians, group_sizes
 from tradelens.operators.joins import null_safe_join
 from tradelens.operators.revisions import dedupe_records
 from tradelens.schema import TOTAL_CODE
@@ -143,18 +143,24 @@ def trim_in_rounds(df: DataFrame, keys: list[str], value: str, k: float = 3.0) -
 
 def robust_value_anomalies(records: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Records whose value is more than ``threshold`` scaled MADs from the median
-    of their commodity code and unit."""
+    of their commodity code and unit.
+
+    The deduplicated (id, code, unit, value) records are checkpointed once, as
+    the sizes, both medians and the scoring all read them.
+    """
     keys = ["comm_code", "unit"]
     recs = (
         dedupe_records(records)
         .where(~F.col("comm_code").eqNullSafe(F.lit(TOTAL_CODE)) & is_value(F.col("trade_usd")))
         .select("record_id", *keys, "trade_usd")
+        .checkpoint(eager=True)
     )
-    medians = group_medians(recs, keys, "trade_usd", "median_usd")
+    sizes = group_sizes(recs, keys)
+    medians = group_medians(recs, keys, "trade_usd", "median_usd", sizes)
     deviations = null_safe_join(recs, medians, keys).withColumn(
         "dev", F.abs(F.col("trade_usd") - F.col("median_usd"))
     )
-    mads = group_medians(deviations, keys, "dev", "mad_usd")
+    mads = group_medians(deviations, keys, "dev", "mad_usd", sizes)
     scored = null_safe_join(deviations, mads, keys).where(F.col("mad_usd") > 0).withColumn(
         "score", F.col("dev") / (F.lit(MAD_SCALE) * F.col("mad_usd"))
     )
