@@ -73,7 +73,11 @@ def country_export_profile_clusters(records: DataFrame, k: int = 6, seed: int =
     )
     total = sum((F.col(f"`{c}`") for c in categories), F.lit(0.0))
     feats = shares.select("country", *[(F.col(f"`{c}`") / total).alias(f"c{i}") for i, c in enumerate(categories)])
-    vec = VectorAssembler(inputCols=[f"c{i}" for i in range(len(categories))], outputCol="features").transform(feats)
+    assembler = VectorAssembler(inputCols=[f"c{i}" for i in range(len(categories))], outputCol="features")
+    # k-means passes over its input once per iteration; the per-country feature
+    # table is small, so it is materialized once instead of re-aggregating the
+    # records on every pass.
+    vec = assembler.transform(feats).checkpoint(eager=True)
     n_countries = vec.count()
     if n_countries < 2:
         k = 1
@@ -123,9 +127,14 @@ def has_category() -> Column:
 
 
 def train_category_model(labelled: DataFrame):
-    """Fit the classifier on rows with a known category; returns (labels, model)."""
-    indexer = StringIndexer(inputCol="category", outputCol="label").fit(labelled)
-    model = category_classifier().fit(indexer.transform(with_description(labelled)))
+    """Fit the classifier on rows with a known category; returns (labels, model).
+
+    The indexer, IDF and naive Bayes each pass over the training rows, so the
+    three columns they need are materialized once.
+    """
+    train = labelled.select("comm_code", "commodity", "category").checkpoint(eager=True)
+    indexer = StringIndexer(inputCol="category", outputCol="label").fit(train)
+    model = category_classifier().fit(indexer.transform(with_description(train)))
     return indexer.labels, model
 
 
@@ -141,7 +150,7 @@ def predict_categories(labels: list[str], model, rows: DataFrame) -> DataFrame:
 def predict_category_from_description(records: DataFrame) -> DataFrame:
     """Predicted category for records whose category is missing or empty, from a
     model trained on the records that have one."""
-    recs = dedupe_records(records)
+    recs = dedupe_records(records).select("record_id", "comm_code", "commodity", "category").checkpoint(eager=True)
     labels, model = train_category_model(recs.where(has_category()))
     todo = recs.where(~has_category()).select("record_id", "comm_code", "commodity")
     return predict_categories(labels, model, todo).select(
