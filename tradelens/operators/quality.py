@@ -5,6 +5,8 @@ its distinct values with counts (a small table whatever the row count), and only
 those are normalized and compared with the country list.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,31 +112,33 @@ def duplicate_content_groups(records: DataFrame) -> DataFrame:
     )
 
 
+def _column_profile(records: DataFrame, name: str, kind: str) -> DataFrame:
+    """One column's profile from its value counts: a single grouped aggregate
+    over that column alone (the scan reads only it)."""
+    c = F.col(name)
+    counts = records.groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    v = F.col("v")
+    empty = F.sum(F.when(v == F.lit(""), F.col("n"))) if kind == "string" else F.lit(0)
+    nan = F.sum(F.when(F.isnan(v), F.col("n"))) if kind == "double" else F.lit(0)
+    return counts.agg(
+        F.lit(name).alias("column_name"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).cast("long").alias("n_null"),
+        F.coalesce(empty, F.lit(0)).cast("long").alias("n_empty"),
+        F.coalesce(nan, F.lit(0)).cast("long").alias("n_nan"),
+        F.count(v).alias("n_distinct"),
+    )
+
+
 def column_quality_profile(records: DataFrame) -> DataFrame:
-    """Nulls, empty strings, NaN and distinct values of every column, in one pass."""
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for f in RECORD_SCHEMA.fields:
-        c = F.col(f.name)
-        kind = f.dataType.typeName()
-        aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"{f.name}__null"))
-        aggs.append(
-            (F.count(F.when(c == F.lit(""), 1)) if kind == "string" else F.lit(0).cast("long")).alias(f"{f.name}__empty")
-        )
-        aggs.append((F.count(F.when(F.isnan(c), 1)) if kind == "double" else F.lit(0).cast("long")).alias(f"{f.name}__nan"))
-        aggs.append(F.countDistinct(c).alias(f"{f.name}__distinct"))
-    wide = records.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col("n_rows").alias("n_rows"),
-            F.col(f"{f.name}__null").alias("n_null"),
-            F.col(f"{f.name}__empty").alias("n_empty"),
-            F.col(f"{f.name}__nan").alias("n_nan"),
-            F.col(f"{f.name}__distinct").alias("n_distinct"),
-        )
-        for f in RECORD_SCHEMA.fields
-    ]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    """Nulls, empty strings, NaN and distinct values of every column.
+
+    Each column is profiled from its own value counts (grouping by the value
+    normalizes NaN into one group), so the thirteen branches each scan one
+    column and shuffle only its distinct values; they run as one job.
+    """
+    parts = [_column_profile(records, f.name, f.dataType.typeName()) for f in RECORD_SCHEMA.fields]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def late_loaded_rows(records: DataFrame) -> DataFrame:
