@@ -94,3 +94,13 @@ def test_per_flow_argmax_is_a_combinable_aggregate(spark):
     plan = jobs.top_commodity_by_count(spark, tables_dir("sf0.01"))._jdf.queryExecution().sparkPlan().toString()
     assert "Window" not in plan
     assert plan.count("Exchange") <= 2
+
+
+def test_report_refresh_scans_once_and_shuffles_once(spark):
+    from tradelens.plans.reports import report_figures
+    from tradelens.sources.lines import parse_lines
+
+    figures = report_figures(parse_lines(tables.trade_lines(spark, tables_dir("sf0.01"))))
+    plan = figures._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("Exchange") == 1
