@@ -104,3 +104,21 @@ def test_report_refresh_scans_once_and_shuffles_once(spark):
     plan = figures._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
     assert plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "count_for_country",
+        "count_by_year_flow",
+        "avg_value_by_year",
+        "avg_value_by_unit_year_category",
+        "value_stats_by_unit_year",
+        "avg_value_by_country",
+        "count_by_flow_commodity",
+        "top_country_by_avg_value",
+    ],
+)
+def test_each_question_shuffles_once(spark, name):
+    plan = getattr(jobs, name)(spark, tables_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1, plan
