@@ -16,6 +16,7 @@ from tradelens.sources.lines import parse_lines, read_text_lines
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run the command given in ``argv`` (the process arguments by default)."""
     parser = argparse.ArgumentParser(prog="tradelens")
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("reports", help="refresh the seven standard reports")

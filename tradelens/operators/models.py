@@ -123,6 +123,7 @@ def with_description(df: DataFrame) -> DataFrame:
 
 
 def has_category() -> Column:
+    """True for rows whose category is known (neither null nor empty)."""
     return F.col("category").isNotNull() & (F.col("category") != F.lit(""))
 
 

@@ -29,6 +29,7 @@ def dedupe_records(records: DataFrame) -> DataFrame:
 
 
 def normalized_action() -> Column:
+    """The revision action trimmed and lower-cased."""
     return F.lower(F.trim(F.col("action")))
 
 
