@@ -195,3 +195,19 @@ def test_sliced_and_in_task_ranks_agree(records, monkeypatch):
     assert all(math.isclose(in_task_medians[k], sliced_medians[k], rel_tol=1e-12) for k in in_task_medians)
     assert in_task_ranks.keys() == sliced_ranks.keys()
     assert all(math.isclose(in_task_ranks[k], sliced_ranks[k], rel_tol=1e-12) for k in in_task_ranks)
+
+
+def test_sample_and_distinct_estimates_on_odd_rows(spark):
+    odd = tables.trade_records(spark, tables_dir("odd"))
+    sizes = {r["country"]: r["count"] for r in odd.groupBy("country").count().collect()}
+    sample = approx.stratified_sample(odd, "country", 0.01, seed=5)
+    got = {r["country"]: r["count"] for r in sample.groupBy("country").count().collect()}
+    assert got == {c: max(1, int(math.floor(0.01 * n + 0.5))) for c, n in sizes.items()}
+    assert sample.exceptAll(odd).count() == 0
+    est = {r["country"]: r["n_codes_est"] for r in approx.approx_distinct_commodities_by_country(odd).collect()}
+    exact = {
+        r["country"]: r["n"]
+        for r in odd.where("comm_code IS NOT NULL").groupBy("country").agg(F.countDistinct("comm_code").alias("n")).collect()
+    }
+    assert est.keys() == exact.keys()
+    assert all(abs(est[c] - exact[c]) <= 0.05 * exact[c] for c in exact)
