@@ -86,9 +86,13 @@ def test_stratified_sample_counts_membership_and_determinism(records):
     assert sample.exceptAll(again).count() == 0 and again.exceptAll(sample).count() == 0
 
 
-def test_trimmed_mean_matches_brute_force(records, folder):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_trimmed_mean_matches_brute_force(spark, scale):
+    folder = tables_dir(scale)
+    records = tables.trade_records(spark, folder)
     got = {(r["unit"], r["year"]): r for r in robust.iterative_trimmed_mean(records, ["unit", "year"], "trade_usd").collect()}
     df = _values(folder)
+    assert len(got) == df.groupby(["unit", "year"], dropna=False).ngroups
     for (unit, year), g in df.groupby(["unit", "year"], dropna=False):
         v = g.trade_usd.values
         rounds = 0
