@@ -119,9 +119,11 @@ def test_value_stats_as_coded_mean_is_exact(records):
             assert coded[k]["max_usd"] >= coded[k]["min_usd"] or coded[k]["max_usd"] == 4.9e-324
 
 
-def test_forecast_matches_least_squares(records):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_forecast_matches_least_squares(spark, scale):
     from tradelens.operators.analytics import export_value_by_country_year
 
+    records = tables.trade_records(spark, tables_dir(scale))
     yearly = export_value_by_country_year(records).toPandas()
     got = {r["country"]: r for r in models.forecast_country_exports(records).collect()}
     for country, g in yearly.groupby("country", dropna=False):
