@@ -122,3 +122,24 @@ def test_report_refresh_scans_once_and_shuffles_once(spark):
 def test_each_question_shuffles_once(spark, name):
     plan = getattr(jobs, name)(spark, tables_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1, plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_combined_reports_equal_the_single_questions(spark, scale):
+    from tests.compare import assert_same_bag
+    from tradelens.plans.reports import report_figures, reports_from_figures
+    from tradelens.sources.lines import parse_lines
+
+    parsed = parse_lines(tables.trade_lines(spark, tables_dir(scale))).cache()
+    combined = reports_from_figures(report_figures(parsed))
+    single = {
+        "Q1": aggregates.count_for_country(parsed),
+        "Q2": aggregates.count_by_year_flow(parsed),
+        "Q3": aggregates.avg_value_by_year(parsed),
+        "Q4": aggregates.avg_value_by_unit_year_category(parsed),
+        "Q5": aggregates.value_stats_by_unit_year(parsed),
+        "Q6": ranking.top_country_by_avg_value(parsed),
+        "Q7": ranking.top_commodity_by_count(parsed),
+    }
+    for label, df in single.items():
+        assert_same_bag(combined[label], df.toPandas(), rel=1e-9)
