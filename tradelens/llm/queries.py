@@ -6,6 +6,8 @@ from tradelens.llm.benchmark_leaks import find_leaks
 from tradelens.llm.licenses import find_licenses
 from tradelens.llm.mixing import mixed_sizes
 from tradelens.llm.repeated_text import remove_repeats
+from tradelens.llm.shingle_join import near_duplicates
+from tradelens.llm.vector_neighbors import linked_vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,3 +34,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of each document that stand elsewhere too, and a digest of the rest."""
     cut = remove_repeats(_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", "repeats.kept_sha256")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with at least 85 % of their four-word shingles in common, by group."""
+    return near_duplicates(_table(spark, tables_dir, "documents"), size=4, percent=85)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings with a cosine of at least 0.95 to others, by group."""
+    return linked_vectors(_table(spark, tables_dir, "embeddings"))
