@@ -1,12 +1,15 @@
 """The corpus jobs over a folder of tables, each ``job(spark, tables_dir)``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelens.llm.benchmark_leaks import find_leaks
 from tradelens.llm.licenses import find_licenses
 from tradelens.llm.mixing import mixed_sizes
+from tradelens.llm.quality import fit_quality, with_quality
 from tradelens.llm.repeated_text import remove_repeats
 from tradelens.llm.shingle_join import near_duplicates
+from tradelens.llm.toxicity import toxicity_scores
 from tradelens.llm.vector_neighbors import linked_vectors
 
 
@@ -44,3 +47,15 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embeddings with a cosine of at least 0.95 to others, by group."""
     return linked_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document, and whether a corpus should keep it."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = with_quality(docs, fit_quality(docs))
+    return scored.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of each document, learned from the labelled ones."""
+    return toxicity_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
