@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tradelens.llm.benchmark_leaks import find_leaks
 from tradelens.llm.licenses import find_licenses
 from tradelens.llm.mixing import mixed_sizes
+from tradelens.llm.page_text import extract_text
 from tradelens.llm.quality import fit_quality, with_quality
 from tradelens.llm.repeated_text import remove_repeats
 from tradelens.llm.shingle_join import near_duplicates
@@ -59,3 +60,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of each document, learned from the labelled ones."""
     return toxicity_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return extract_text(_table(spark, tables_dir, "pages"))
