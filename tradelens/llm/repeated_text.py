@@ -13,7 +13,8 @@ To pass on far fewer rows than there are suffixes, neighbouring windows travel t
   has that span, none of them is repeated; if something else has the whole stretch that
   they cover, all of them are.
 - Only what is neither is cut into smaller blocks of windows, which share longer spans,
-  and in the last pass into single windows.  Stretches that are alike send one delegate.
+  and in the last pass into single windows.  Stretches that are alike send one delegate,
+  and a window goes with the first of its anchors.
 """
 
 import hashlib
@@ -28,8 +29,9 @@ from pyspark.sql import functions as F
 from tradelens.llm.store import document_key, stored
 
 U64 = np.uint64
-UNITS = "doc_id long, zone int, at int, low int, core long, stretch long"
-ZONES = "doc_id long, zone int, size int, symbols binary, anchors array<int>"
+UNITS = "doc_id long, zone int, at int, low int, near int, far int, core long, stretch long"
+PLACE = ["doc_id", "zone", "at", "low", "near", "far"]
+ZONES = "doc_id long, zone int, size int, symbols binary, places array<struct<at: int, low: int, near: int, far: int>>"
 SYMBOL = np.random.default_rng(20).integers(0, 1 << 63, 256, dtype=U64) * U64(2) + U64(1)
 BASE = 0x9E3779B97F4A7C15
 
@@ -81,32 +83,50 @@ def find_anchors(hashes: SpanHashes, size: int, length: int, width: int) -> np.n
 
     A window holds ``width`` spans.  Of the minima of all windows around a span, the
     largest equals the span's own hash exactly if it is the smallest in one of them.
+    ``near`` and ``far`` tell how far before an anchor the windows begin whose first
+    smallest span it is.  Rows of the result are at, low (0), near and far.
     """
     spans = hashes.all_of(length - width + 1)
     smallest = _extremes(spans, width, np.minimum, (1 << 64) - 1)
     around = np.zeros(len(smallest) + 2 * (width - 1), U64)
     around[width - 1 : width - 1 + len(smallest)] = smallest
-    return np.flatnonzero(_extremes(around, width, np.maximum, 0) == spans)
-
-
-def blocks_of_windows(
+    at = np.flatnonzero(_extremes(around, width, np.maximum, 0) == spans)
+    value = spans[at]
+    first, last = np.maximum(at - width + 1, 0), np.minimum(at, size - length)
+    for k in range(1, len(at)):
+        close = at[k:] - at[:-k] < width
+        if not close.any():
+            break
+        before, after = close & (value[:-k] <= value[k:]), close & (value[k:] < value[:-k])
+        first[k:] = np.where(before, np.maximum(first[k:], at[:-k] + 1), first[k:])
+        last[:-k] = np.where(after, np.minimum(last[:-k], at[k:] - width), last[:-k])
+    return np.stack([at, np.zeros_like(at), at - last, at - first])[:, first <= last]
+
+
+def block_keys(
     hashes: SpanHashes, zone: int, size: int, length: int, at: np.ndarray, low: np.ndarray, width: int
-) -> pd.DataFrame:
-    """Keys of the blocks of windows that start ``low`` to ``low + width - 1`` before ``at``.
+) -> np.ndarray:
+    """Rows core and stretch for blocks of windows that start ``low`` to ``low + width - 1``
+    before ``at``.
 
     ``core`` is what all windows of a full block share, ``stretch`` what they cover within
     the document.  Places count from the start of the document; ``hashes`` begin at ``zone``.
     """
     first = np.maximum(at - low - width + 1, 0)
     last = np.minimum(at - low, size - length)
-    ok = first <= last
-    at, low, first, last = at[ok], low[ok], first[ok], last[ok]
     place = low.astype(U64) * U64(0xD6E8FEB86659FD93)
     core = hashes.of(at - low - zone, at - low - width + 1 + length - zone)
     edges = ((at - first).astype(U64) << U64(32)) + (at - last).astype(U64)
     stretch = _mixed(hashes.of(first - zone, last + length - zone) ^ _mixed(edges))
-    as_long = lambda x: x.view(np.int64)
-    return pd.DataFrame({"at": at, "low": low, "core": as_long(_mixed(core ^ place)), "stretch": as_long(stretch)})
+    return np.stack([_mixed(core ^ place), stretch]).view(np.int64)
+
+
+def _units(found: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    """One row per block of (doc_id, zone, places, keys)."""
+    count = [places.shape[1] for _, _, places, _ in found]
+    rows = np.hstack([np.vstack([places, keys]) for _, _, places, keys in found])
+    owner = np.repeat(np.array([f[:2] for f in found], np.int64), count, axis=0).T
+    return pd.DataFrame(dict(zip([*PLACE, "core", "stretch"], [*owner, *rows], strict=True)))
 
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,12 +159,13 @@ def _sorted_out(units: DataFrame) -> tuple[DataFrame, DataFrame]:
         .drop("n")
     )
     met = stored(units.join(shared, "core"), "shared_blocks")
+    # Any member can speak for those that are alike; all columns come from the same row.
     alike = met.groupBy("core", "stretch").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "zone", "at", "low")).alias("one"), F.first("mixed").alias("mixed")
+        F.count("*").alias("n"), F.first("mixed").alias("mixed"), *[F.first(c).alias(c) for c in PLACE]
     )
     alike = stored(alike, "like_blocks")
     repeated = met.join(alike.where("n > 1").select("core", "stretch"), ["core", "stretch"]).select("doc_id", "at", "low")
-    return repeated, alike.where("mixed").select("one.*")
+    return repeated, alike.where("mixed").select(*PLACE)
 
 
 def repeated_spans(docs: DataFrame, length: int = 400, unit: str = "bytes") -> DataFrame:
@@ -155,7 +176,6 @@ def repeated_spans(docs: DataFrame, length: int = 400, unit: str = "bytes") -> D
     Copies of a row repeat each other.
     """
     width = 1 << int(length * 2 / 3).bit_length() - 1
-    block = 1 << width.bit_length() // 2
     texts = docs.select(document_key().alias("doc_id"), "text")
 
     def anchor_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -165,37 +185,37 @@ def repeated_spans(docs: DataFrame, length: int = 400, unit: str = "bytes") -> D
                 symbols = symbols_of(text, unit)
                 if len(symbols) >= length:
                     hashes = _span_hashes(symbols)
-                    at = find_anchors(hashes, len(symbols), length, width)
-                    rows = blocks_of_windows(hashes, 0, len(symbols), length, at, np.zeros_like(at), width)
-                    found.append(rows.assign(doc_id=doc, zone=0))
+                    anchors = find_anchors(hashes, len(symbols), length, width)
+                    found.append((doc, 0, anchors, block_keys(hashes, 0, len(symbols), length, *anchors[:2], width)))
             if found:
-                yield pd.concat(found)[["doc_id", "zone", "at", "low", "core", "stretch"]]
+                yield _units(found)
 
     def cut_zones(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The stretches around anchors that need a closer look, joined where they overlap."""
         for batch in batches:
             found = []
-            for doc, text, anchors in zip(batch["doc_id"], batch["text"], batch["anchors"], strict=True):
-                symbols, at = symbols_of(text, unit), np.unique(anchors)
+            for doc, text, places in zip(batch["doc_id"], batch["text"], batch["places"], strict=True):
+                symbols, places = symbols_of(text, unit), sorted(places, key=lambda p: p["at"])
+                at = np.array([p["at"] for p in places])
                 starts, ends = np.maximum(at - width + 1, 0), np.minimum(at + length, len(symbols))
                 for part in np.split(np.arange(len(at)), np.flatnonzero(starts[1:] > ends[:-1]) + 1):
                     start, end = int(starts[part[0]]), int(ends[part[-1]])
-                    found.append((doc, start, len(symbols), symbols[start:end].tobytes(), at[part]))
-            yield pd.DataFrame(found, columns=["doc_id", "zone", "size", "symbols", "anchors"])
+                    found.append((doc, start, len(symbols), symbols[start:end].tobytes(), [places[i] for i in part]))
+            yield pd.DataFrame(found, columns=["doc_id", "zone", "size", "symbols", "places"])
 
-    def smaller_blocks(width: int):
+    def smaller_blocks(outer: int, width: int):
         def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 found = []
                 for row in batch.itertuples():
                     hashes = _span_hashes(np.frombuffer(row.symbols, np.uint8 if unit == "bytes" else U64))
-                    at, low = (np.asarray(x, np.int64) for x in (row.ats, row.lows))
-                    inner = np.arange(0, row.width, width)
-                    at, low = np.repeat(at, len(inner)), (low[:, None] + inner).ravel()
-                    rows = blocks_of_windows(hashes, row.zone, row.size, length, at, low, width)
-                    found.append(rows.assign(doc_id=row.doc_id, zone=row.zone))
+                    places = np.array([(p["at"], p["low"], p["near"], p["far"]) for p in row.places]).T
+                    inner = np.repeat(places, outer // width, axis=1)
+                    inner[1] += np.tile(np.arange(0, outer, width), places.shape[1])
+                    inner = inner[:, (inner[1] <= inner[3]) & (inner[1] + width > inner[2])]
+                    found.append((row.doc_id, row.zone, inner, block_keys(hashes, row.zone, row.size, length, *inner[:2], width)))
                 if found:
-                    yield pd.concat(found)[["doc_id", "zone", "at", "low", "core", "stretch"]]
+                    yield _units(found)
 
         return cut
 
@@ -205,15 +225,17 @@ def repeated_spans(docs: DataFrame, length: int = 400, unit: str = "bytes") -> D
     units = stored(texts.mapInPandas(anchor_blocks, UNITS), "anchor_blocks")
     repeated, open_blocks = _sorted_out(units)
     found = windows(repeated, width)
-    anchors = open_blocks.groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
+    place = F.struct("at", "low", "near", "far")
+    anchors = open_blocks.groupBy("doc_id").agg(F.collect_list(place).alias("places"))
     zones = stored(texts.join(anchors, "doc_id").mapInPandas(cut_zones, ZONES), "zones").dropDuplicates(["doc_id", "zone"])
-    wanted = zones.select("doc_id", "zone", "size", "symbols", F.col("anchors").alias("ats"), F.transform("anchors", lambda _: F.lit(0)).alias("lows"))
-    for outer, inner in ((width, block), (block, 1)):
-        units = stored(wanted.withColumn("width", F.lit(outer)).mapInPandas(smaller_blocks(inner), UNITS), "blocks")
+    wanted = zones
+    while width > 1:
+        outer, width = width, max(width // 8, 1)
+        units = stored(wanted.mapInPandas(smaller_blocks(outer, width), UNITS), "blocks")
         repeated, open_blocks = _sorted_out(units)
-        found = found.union(windows(repeated, inner))
-        places = open_blocks.groupBy("doc_id", "zone").agg(F.collect_list(F.struct("at", "low")).alias("places"))
-        wanted = zones.drop("anchors").join(places, ["doc_id", "zone"]).select("doc_id", "zone", "size", "symbols", F.col("places.at").alias("ats"), F.col("places.low").alias("lows"))
+        found = found.union(windows(repeated, width))
+        places = open_blocks.groupBy("doc_id", "zone").agg(F.collect_list(place).alias("places"))
+        wanted = zones.drop("places").join(places, ["doc_id", "zone"])
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
 
 
