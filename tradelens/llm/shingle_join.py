@@ -1,15 +1,15 @@
 """Joining documents whose sets of word shingles are alike.
 
-Two sets with a Jaccard similarity of at least ``percent`` share a token among their
-first ones, in any common order: a prefix of ``n - ceil(percent * n) + 1`` tokens is
-enough to find them.  Frequent tokens would make that costly, so a document whose prefix
-holds some reads on until it has as many rare ones; two documents then need a match beyond
-the frequent tokens they share before their sets are compared.  The estimate of what is
-frequent comes from counts over all documents and bears on the cost only, not on the links.
-
-Documents with equal sets are one node.  Nodes that share a prefix token meet in the group
-of the smallest such node, large groups in blocks, and a task returns only as many links
-as it takes to connect what it found alike.
+Two sets with a Jaccard similarity of at least ``percent`` share tokens among their first
+ones, in any common order: prefixes of ``n - ceil(percent * n) + m`` tokens have ``m`` in
+common.  The longer a text, the more chance matches its prefix would bring, so ``m`` and
+the prefix grow with the set, and two documents need as many matches as the smaller asks
+for before their sets are compared.  Frequent tokens come last in the order; counts over
+all documents tell which those are, which bears on the cost only, not on the links.
+
+Documents with equal sets are one node.  Matches are counted by pair where few nodes share
+a token.  The others meet in the group of the smallest such node, large groups in blocks,
+and a task returns only as many links as it takes to connect what it found alike.
 """
 
 from collections.abc import Iterator
@@ -25,6 +25,10 @@ from tradelens.llm.store import document_key, stored
 
 #: Frequent tokens that every task knows, 16 bytes each; more would only save work.
 KNOWN_FREQUENT = 1 << 17
+#: Set size for which one more match is asked.
+SIZE_PER_MATCH = 50
+#: Nodes that share a token and are still counted by pair.
+FEW = 8
 #: Shingles in a block of a group; two blocks meet in one task.
 BLOCK_SHINGLES = 400_000
 LOWER = np.arange(256, dtype=np.uint8)
@@ -51,7 +55,7 @@ def _node(shingles: np.ndarray) -> int | None:
 
 def prefix(shingles: np.ndarray, percent: int, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """The tokens under which a set is looked up: rare ones by hash, then frequent ones."""
-    need = len(shingles) - -(-percent * len(shingles) // 100) + 1
+    need = len(shingles) - -(-percent * len(shingles) // 100) + 1 + len(shingles) // SIZE_PER_MATCH
     if not len(frequent):
         return shingles[:need]
     at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
@@ -119,12 +123,26 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             sets = [s for s in (shingle_set(t, size) for t in batch["text"]) if len(s)]
             tokens = [prefix(s, percent, *known.value) for s in sets]
             if tokens:
-                nodes = np.repeat(np.array([_node(s) for s in sets], np.int64), [len(t) for t in tokens])
-                yield pd.DataFrame({"token": np.concatenate(tokens).view(np.int64), "node": nodes})
-
-    postings = stored(texts.mapInPandas(look_up, "token long, node long"), "prefixes")
-    met = postings.groupBy("token").agg(F.min("node").alias("host"), F.max("node").alias("last")).where("host <> last")
-    guests = stored(postings.join(met.select("token", "host"), "token").select("host", "node").distinct(), "groups")
+                about = np.array([(_node(s), len(s)) for s in sets], np.int64).repeat([len(t) for t in tokens], axis=0)
+                yield pd.DataFrame({"token": np.concatenate(tokens).view(np.int64), "node": about[:, 0], "n": about[:, 1]})
+
+    postings = stored(texts.mapInPandas(look_up, "token long, node long, n int"), "prefixes")
+    met = postings.groupBy("token").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one <> other")
+    matches = stored(postings.join(met.select("token"), "token").distinct(), "matches")
+    # A partner has at least ``percent`` of a node's size, so fewer matches than it asks for are too few.
+    asked = lambda n: F.floor(n / SIZE_PER_MATCH) + 1
+    enough = matches.groupBy("node").agg(F.count("*").alias("found"), F.first("n").alias("n"))
+    enough = enough.where(F.col("found") >= asked(F.ceil(F.col("n") * percent / 100))).select("node")
+    matches = stored(matches.join(enough, "node"), "matches")
+    groups = matches.groupBy("token").agg(F.count("*").alias("nodes"), F.min("node").alias("host")).where("nodes > 1")
+    matches = matches.join(groups, "token")
+    few = matches.where(F.col("nodes") <= FEW).groupBy("token").agg(F.sort_array(F.collect_list(F.struct("node", "n"))).alias("m"))
+    pairs = F.transform("m", lambda a: F.transform(F.filter("m", lambda b: b["node"] > a["node"]), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+    counted = few.select(F.explode(F.flatten(pairs)).alias("p")).groupBy("p.a", "p.b").count()
+    close = counted.where(F.col("count") >= asked(F.least("a.n", "b.n")))
+    close = close.where(F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
+    close = close.select(F.col("a.node").alias("host"), F.explode(F.array("a.node", "b.node")).alias("node"))
+    guests = matches.where(F.col("nodes") > FEW).select("host", "node").union(close).distinct()
 
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     sized = stored(guests.join(nodes, "node"), "sized_groups")
