@@ -23,7 +23,7 @@ def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else v
+        return "NaN" if math.isnan(v) else v
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime()
     if hasattr(v, "item"):

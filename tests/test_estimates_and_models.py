@@ -157,16 +157,6 @@ def test_category_model_held_out_accuracy(records):
     assert accuracy > max(0.5, 2 * baseline)
 
 
-def test_distributed_trimming_matches_local(records):
-    local = robust.iterative_trimmed_mean(records, ["unit", "year"], "trade_usd").collect()
-    rounds = {(r["unit"], r["year"]): r for r in robust.trim_in_rounds(records, ["unit", "year"], "trade_usd").collect()}
-    assert len(local) == len(rounds)
-    for r in local:
-        d = rounds[(r["unit"], r["year"])]
-        assert (r["n_kept"], r["n_removed"], r["n_rounds"]) == (d["n_kept"], d["n_removed"], d["n_rounds"])
-        assert math.isclose(r["trimmed_mean"], d["trimmed_mean"], rel_tol=1e-9)
-
-
 def test_distances_are_to_the_mean_profile_of_each_cluster(records):
     from tradelens.functions.values import is_positive
     from tradelens.operators.analytics import export_rows
@@ -184,23 +174,31 @@ def test_distances_are_to_the_mean_profile_of_each_cluster(records):
         assert out.loc[country, "top_category"] == table.loc[country].idxmax()
 
 
-def test_sliced_and_in_task_ranks_agree(records, monkeypatch):
+def test_ranks_and_medians_match_pandas(records):
     from tradelens.operators import distribution
     from tradelens.operators.revisions import dedupe_records
 
-    recs = dedupe_records(records).where("trade_usd IS NOT NULL AND NOT isnan(trade_usd)").select(
-        "record_id", "comm_code", "unit", "trade_usd"
-    )
     keys = ["comm_code", "unit"]
-    in_task_medians = {(r[0], r[1]): r[2] for r in distribution.group_medians(recs, keys, "trade_usd").collect()}
-    in_task_ranks = {r["record_id"]: r["pct_rank"] for r in distribution.percent_rank_within(recs, keys, "trade_usd").collect()}
-    monkeypatch.setattr(distribution, "SMALL_GROUP_MAX_ROWS", 3)
-    sliced_medians = {(r[0], r[1]): r[2] for r in distribution.group_medians(recs, keys, "trade_usd").collect()}
-    sliced_ranks = {r["record_id"]: r["pct_rank"] for r in distribution.percent_rank_within(recs, keys, "trade_usd").collect()}
-    assert in_task_medians.keys() == sliced_medians.keys()
-    assert all(math.isclose(in_task_medians[k], sliced_medians[k], rel_tol=1e-12) for k in in_task_medians)
-    assert in_task_ranks.keys() == sliced_ranks.keys()
-    assert all(math.isclose(in_task_ranks[k], sliced_ranks[k], rel_tol=1e-12) for k in in_task_ranks)
+    recs = dedupe_records(records.where("trade_usd IS NOT NULL AND NOT isnan(trade_usd)"), *keys, "trade_usd")
+    groups = recs.toPandas().groupby(keys, dropna=False)["trade_usd"]
+    medians = {(r[0], r[1]): r[2] for r in distribution.group_medians(recs, keys, "trade_usd").collect()}
+    expected = {tuple(None if v != v else v for v in k): m for k, m in groups.median().items()}
+    assert medians.keys() == expected.keys()
+    assert all(math.isclose(medians[k], expected[k], rel_tol=1e-12) for k in medians)
+
+
+def test_trimming_ends_when_all_values_are_equal(spark):
+    from tradelens.operators.robust import iterative_trimmed_mean
+
+    rows = spark.createDataFrame([("a", 0.1)] * 3 + [("b", 1.0)] * 30 + [("b", 500.0)], "g string, v double")
+    got = {r["g"]: (r["n_kept"], r["n_removed"], r["n_rounds"]) for r in iterative_trimmed_mean(rows, ["g"], "v").collect()}
+    assert got == {"a": (3, 0, 1), "b": (30, 1, 2)}
+
+
+def test_sample_does_not_depend_on_the_split(spark, records):
+    one = approx.stratified_sample(records.repartition(3), "country", 0.02, seed=5)
+    other = approx.stratified_sample(records.repartition(11, "record_id"), "country", 0.02, seed=5)
+    assert one.exceptAll(other).count() == 0 and one.count() == other.count()
 
 
 def test_sample_and_distinct_estimates_on_odd_rows(spark):

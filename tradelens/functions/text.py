@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tradelens.schema import HEADER_FIRST_FIELD, TRADE_FIELDS
 
 # A decimal number with optional sign, fraction and exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A whole number with optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def strip_cr(c: Column) -> Column:
@@ -58,16 +58,16 @@ def parse_double(c: Column) -> Column:
 def typed_fields(parts: Column, strict: bool = False) -> list[Column]:
     """The ten trade fields of a split line as typed, named columns.
 
-    Lenient (the default) turns anything unreadable into null.  Strict reads
-    with plain ANSI casts, so a query that touches a missing field or a bad
-    number fails instead, while queries that never read it still run.
+    Lenient (the default) turns anything unreadable into null.  Strict fails on a
+    missing field or a trade value that is no number, in queries that read it; a
+    value of NaN is null there too, and the other numbers are always read leniently.
     """
     out = []
     for i, (name, dtype) in enumerate(TRADE_FIELDS):
         raw = parts[i] if strict else field(parts, i)
         if dtype.typeName() in ("integer", "double"):
-            if strict:
-                out.append(F.trim(raw).cast(dtype).alias(name))
+            if strict and name == "trade_usd":
+                out.append(F.nanvl(F.trim(raw).cast(dtype), F.lit(None).cast(dtype)).alias(name))
             else:
                 out.append((parse_int(raw) if name == "year" else parse_double(raw)).alias(name))
         else:

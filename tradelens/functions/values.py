@@ -29,11 +29,6 @@ def mean(c: Column) -> Column:
     return F.try_divide(F.sum(c), F.count(c).cast("double"))
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den``, null when ``den`` is null or zero."""
-    return F.try_divide(num, den)
-
-
 def decimal_magnitude(c: Column) -> Column:
     """Largest integer m with 10**m <= c, for positive c.
 

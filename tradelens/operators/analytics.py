@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.values import decimal_magnitude, is_positive, is_value, usd
 from tradelens.operators.distribution import percent_rank_within
-from tradelens.operators.joins import null_safe_join, with_dimension
+from tradelens.operators.joins import null_safe_join
 from tradelens.operators.ranking import top_n_per_group
 from tradelens.operators.revisions import dedupe_records
 from tradelens.schema import FLOWS, TOTAL_CODE
@@ -178,7 +178,7 @@ def revealed_comparative_advantage(records: DataFrame) -> DataFrame:
 def region_export_totals(records: DataFrame, areas: DataFrame) -> DataFrame:
     """Export value per region and year, through the country list."""
     countries = areas.where(~F.col("is_aggregate")).select("country", "region")
-    matched = with_dimension(export_rows(records), countries, "country")
+    matched = export_rows(records).join(countries, "country")
     return matched.groupBy("region", "year").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("country").alias("n_countries"),
@@ -301,14 +301,12 @@ def unit_value_yoy_by_commodity(records: DataFrame) -> DataFrame:
 def value_percentile_within_commodity_year(records: DataFrame) -> DataFrame:
     """Each record's percent rank among the records of its code, flow and year.
 
-    The deduplicated records are checkpointed once, since the group sizes and
-    the ranking both read them.
+    The deduplicated records are checkpointed once, since the counts and the
+    ranking both read them.
     """
     keys = ["comm_code", "flow", "year"]
     recs = (
-        dedupe_records(records)
-        .where(is_value(F.col("trade_usd")))
-        .select("record_id", *keys, "trade_usd")
+        dedupe_records(records.where(is_value(F.col("trade_usd"))), *keys, "trade_usd")
         .checkpoint(eager=True)
     )
     ranked = percent_rank_within(recs, keys, "trade_usd")

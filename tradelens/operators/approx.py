@@ -5,7 +5,7 @@ Each estimate is one grouped aggregate whose per-group state has a fixed size
 (HyperLogLog++ registers, a quantile summary), merged map-side.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.values import is_value
@@ -66,14 +66,14 @@ def stratified_sample(df: DataFrame, key: str, fraction: float = 0.01, seed: int
     """Exactly max(1, round(fraction * n)) rows of every ``key`` group, drawn
     uniformly without replacement.
 
-    Every row gets a random draw; a group's sample is its rows with the smallest
-    draws.  The draws depend on the seed and the scan's file splits only, so
-    each read of the input (and any recomputation) sees the same ones.  To
+    Every row gets a draw from a hash of the seed and its content; a group's sample
+    is its rows with the smallest draws, copies of a row in turn.  The same seed gives
+    the same sample of the same rows, however the input is split.  To
     avoid ranking whole groups, only rows whose draw falls below a per-group
     threshold with a generous margin are ranked; a group whose margin fell
     short is ranked in full, so the count is always exact.
     """
-    drawn = df.withColumn("_draw", F.rand(seed))
+    drawn = df.withColumn("_draw", (F.xxhash64(F.lit(seed), *df.columns).bitwiseAND((1 << 53) - 1)) / float(1 << 53))
     sizes = drawn.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).withColumn(
         "_k", F.greatest(F.lit(1), F.round(F.lit(fraction) * F.col("_n"))).cast("long")
     )
@@ -88,7 +88,9 @@ def stratified_sample(df: DataFrame, key: str, fraction: float = 0.01, seed: int
         .drop("_short")
         .where(F.col("_draw") >= F.col("_cut"))
     )
-    ranked = cumulative_counts(pool.withColumn("_one", F.lit(1)), [key], "_draw", "_one")
+    copy = F.row_number().over(Window.partitionBy("_draw").orderBy(F.lit(0)))
+    ordered = pool.withColumn("_one", F.lit(1)).withColumn("_order", F.struct("_draw", copy.alias("copy")))
+    ranked = cumulative_counts(ordered, [key], "_order", "_one")
     chosen = ranked.where(F.col("n_below") < F.col("_k"))
     return chosen.select(*df.columns)
 

@@ -6,8 +6,7 @@ reduced to distinct (group, value) counts, then range-partitioned by
 (group, value): a big group is spread over many partitions, each holding a
 contiguous slice of its sorted values.  Cumulative counts are computed inside
 each slice and shifted by the totals of the slices before it, which form a small
-table (at most one row per partition and group).  Groups whose size is checked
-to be small are ranked directly inside one task, which is cheaper.
+table (at most one row per partition and group).
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,53 +65,10 @@ def _covers(rank: Column) -> Column:
     return (F.col("n_below") < rank) & (rank <= F.col("n_below") + F.col("n"))
 
 
-# Groups with at most this many rows are ranked inside one task (a window or an
-# exact percentile over the group); only larger ones take the range-sliced path.
-SMALL_GROUP_MAX_ROWS = 1_000_000
-
-
-def group_sizes(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows per group as ``_size``: one small checkpointed aggregate."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size")).checkpoint(eager=True)
-
-
-def split_by_group_size(
-    df: DataFrame, keys: list[str], sizes: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """Rows of groups with at most ``SMALL_GROUP_MAX_ROWS`` rows, and rows of the
-    bigger groups (None when there are none).
-
-    Both parts select their groups from the group sizes (``group_sizes``, or
-    ``sizes`` when the caller already has them) with a semi-join.
-    """
-    sizes = sizes if sizes is not None else group_sizes(df, keys)
-    small_keys = sizes.where(F.col("_size") <= SMALL_GROUP_MAX_ROWS).select(*keys)
-    big_keys = sizes.where(F.col("_size") > SMALL_GROUP_MAX_ROWS).select(*keys)
-    small = null_safe_join(df, small_keys, keys, "left_semi")
-    if big_keys.isEmpty():
-        return small, None
-    return small, null_safe_join(df, big_keys, keys, "left_semi")
-
-
-def group_medians(
-    df: DataFrame, keys: list[str], value: str, out: str = "median", sizes: DataFrame | None = None
-) -> DataFrame:
+def group_medians(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an
-    even count); rows with a null value are ignored.
-
-    Size-checked groups use Spark's exact ``median`` inside one task; bigger
-    groups are ranked through ``cumulative_counts``.  ``sizes`` may pass group
-    sizes already computed for the same non-null values.
-    """
-    values = df.where(F.col(value).isNotNull()).select(*keys, value)
-    small, big = split_by_group_size(values, keys, sizes)
-    medians = small.groupBy(*keys).agg(F.median(value).alias(out))
-    if big is None:
-        return medians
-    return medians.unionByName(_sliced_medians(big, keys, value, out))
-
-
-def _sliced_medians(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    even count); rows with a null value are ignored."""
+    df = df.where(F.col(value).isNotNull())
     counted = cumulative_counts(value_counts(df, keys, value), keys, value, "n")
     lo_rank = F.floor((F.col("n_group") + 1) / 2)
     hi_rank = F.floor(F.col("n_group") / 2) + 1
@@ -127,24 +83,7 @@ def _sliced_medians(df: DataFrame, keys: list[str], value: str, out: str) -> Dat
 
 def percent_rank_within(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """``df`` with ``n_group`` and ``pct_rank``: the share of the group's other
-    rows that have a smaller value; equal values share a rank.
-
-    Size-checked groups are ranked with a window over the group; bigger groups
-    through ``cumulative_counts``.
-    """
-    small, big = split_by_group_size(df, keys)
-    group = Window.partitionBy(*keys)
-    ranked = small.select(
-        "*",
-        F.count(F.lit(1)).over(group).alias("n_group"),
-        F.percent_rank().over(group.orderBy(value)).alias("pct_rank"),
-    )
-    if big is None:
-        return ranked
-    return ranked.unionByName(_sliced_percent_rank(big, keys, value))
-
-
-def _sliced_percent_rank(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    rows that have a smaller value; equal values share a rank."""
     counted = cumulative_counts(value_counts(df, keys, value), keys, value, "n").drop("n")
     ranked = null_safe_join(df, counted, [*keys, value])
     pct = F.when(F.col("n_group") > 1, F.col("n_below") / (F.col("n_group") - 1)).otherwise(F.lit(0.0))

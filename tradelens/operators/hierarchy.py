@@ -4,10 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.values import usd
-from tradelens.operators.joins import with_dimension
-
-# Longest parent chain accepted; a longer one means the parent links form a cycle.
-MAX_DEPTH = 16
 
 
 def code_ancestors(codes: DataFrame) -> DataFrame:
@@ -18,15 +14,13 @@ def code_ancestors(codes: DataFrame) -> DataFrame:
     frontier = parents.where(F.col("parent_code").isNotNull()).select(
         "comm_code", F.col("parent_code").alias("ancestor")
     )
-    step = 0
     while not frontier.isEmpty():
-        if step == MAX_DEPTH:
-            raise ValueError("parent_code chains are cyclic or deeper than MAX_DEPTH")
+        if not frontier.where("comm_code = ancestor").isEmpty():
+            raise ValueError("parent_code chains are cyclic")
         pairs = pairs.unionByName(frontier)
         frontier = frontier.join(
             parents.select(F.col("comm_code").alias("ancestor"), F.col("parent_code").alias("up")), "ancestor"
         ).where(F.col("up").isNotNull()).select("comm_code", F.col("up").alias("ancestor"))
-        step += 1
     return pairs
 
 
@@ -40,7 +34,7 @@ def commodity_hierarchy_export_rollup(records: DataFrame, codes: DataFrame, flow
         .agg(F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum(usd()), F.lit(0.0)).alias("export_usd"))
     )
     classified = codes.where(F.col("level").isin(2, 4, 6))
-    up = with_dimension(direct, code_ancestors(classified), "comm_code")
+    up = direct.join(code_ancestors(classified), "comm_code")
     rolled = up.groupBy(F.col("ancestor").alias("comm_code")).agg(
         F.sum("n_rows").alias("n_rows"), F.sum("export_usd").alias("export_usd")
     )

@@ -1,14 +1,10 @@
-"""Join helpers: null-safe keys and size-checked broadcasts of dimension tables."""
+"""Joins on keys that can be null."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where null matches null; the key columns appear once."""
     r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
@@ -16,12 +12,3 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def with_dimension(fact: DataFrame, ref: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join a large ``fact`` table with a dimension table (a code or country list).
-
-    The dimension side is broadcast only after counting its rows against
-    ``BROADCAST_MAX_ROWS``; a larger one goes through a regular shuffled join.
-    """
-    if ref.count() <= BROADCAST_MAX_ROWS:
-        ref = F.broadcast(ref)
-    return fact.join(ref, on, how)

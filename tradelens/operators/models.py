@@ -22,9 +22,8 @@ from tradelens.schema import NO_QUANTITY_UNIT, TOTAL_CODE
 
 
 def _model_rows(records: DataFrame) -> DataFrame:
-    return dedupe_records(records).where(
-        ~F.col("comm_code").eqNullSafe(F.lit(TOTAL_CODE)) & ~F.col("unit").eqNullSafe(F.lit(NO_QUANTITY_UNIT))
-    )
+    usable = ~F.col("comm_code").eqNullSafe(F.lit(TOTAL_CODE)) & ~F.col("unit").eqNullSafe(F.lit(NO_QUANTITY_UNIT))
+    return dedupe_records(records.where(usable), "comm_code", "unit", "quantity", "weight_kg")
 
 
 def quantity_per_kg_model(records: DataFrame, min_rows: int = 2) -> DataFrame:
@@ -151,7 +150,7 @@ def predict_categories(labels: list[str], model, rows: DataFrame) -> DataFrame:
 def predict_category_from_description(records: DataFrame) -> DataFrame:
     """Predicted category for records whose category is missing or empty, from a
     model trained on the records that have one."""
-    recs = dedupe_records(records).select("record_id", "comm_code", "commodity", "category").checkpoint(eager=True)
+    recs = dedupe_records(records, "comm_code", "commodity", "category").checkpoint(eager=True)
     labels, model = train_category_model(recs.where(has_category()))
     todo = recs.where(~has_category()).select("record_id", "comm_code", "commodity")
     return predict_categories(labels, model, todo).select(

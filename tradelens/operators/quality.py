@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.names import normal_form
 from tradelens.functions.values import no_nan
-from tradelens.operators.joins import with_dimension
 from tradelens.operators.revisions import dedupe_records
 from tradelens.schema import FLOWS, RECORD_SCHEMA, TOTAL_CODE
 
@@ -81,7 +80,7 @@ def total_row_reconciliation(records: DataFrame) -> DataFrame:
     is_total = F.col("comm_code").eqNullSafe(F.lit(TOTAL_CODE))
     v = no_nan(F.col("trade_usd"))
     agg = (
-        dedupe_records(records)
+        dedupe_records(records, "country", "year", "flow", "comm_code", "trade_usd")
         .groupBy("country", "year", "flow")
         .agg(
             F.count(F.when(is_total, 1)).alias("n_total"),
@@ -159,7 +158,7 @@ def late_loaded_rows(records: DataFrame) -> DataFrame:
 def unit_mismatch_summary(records: DataFrame, codes: DataFrame) -> DataFrame:
     """Rows whose unit differs from the usual unit of their code, counted per code and unit."""
     usual = codes.where(F.col("unit").isNotNull()).select("comm_code", F.col("unit").alias("expected_unit"))
-    matched = with_dimension(records.select("comm_code", "unit"), usual, "comm_code")
+    matched = records.select("comm_code", "unit").join(usual, "comm_code")
     return (
         matched.where(F.col("unit").isNull() | (F.col("unit") != F.col("expected_unit")))
         .groupBy("comm_code", "expected_unit", "unit")
@@ -172,7 +171,7 @@ def category_mismatch_summary(records: DataFrame, codes: DataFrame) -> DataFrame
     classification gives their code, counted per code and category; the
     classification's label is the repair."""
     labels = codes.select("comm_code", F.col("category").alias("expected_category"))
-    matched = with_dimension(records.select("comm_code", "category"), labels, "comm_code")
+    matched = records.select("comm_code", "category").join(labels, "comm_code")
     return (
         matched.where(~F.col("category").eqNullSafe(F.col("expected_category")))
         .groupBy("comm_code", "expected_category", "category")
@@ -204,8 +203,8 @@ def clean_trade_table(records: DataFrame, areas: DataFrame) -> DataFrame:
     flow = F.lit(None).cast("string")
     for f in reversed(FLOWS):
         flow = F.when(flow_key == F.lit(f.lower()), F.lit(f)).otherwise(flow)
-    detail = dedupe_records(records).where(~F.col("comm_code").eqNullSafe(F.lit(TOTAL_CODE)))
-    out = with_dimension(detail, names, "country").withColumn("flow", flow).where(F.col("flow").isNotNull())
+    detail = dedupe_records(records.where(~F.col("comm_code").eqNullSafe(F.lit(TOTAL_CODE)) & flow.isNotNull()))
+    out = detail.join(names, "country").withColumn("flow", flow).where(F.col("flow").isNotNull())
     cols = []
     for f in RECORD_SCHEMA.fields:
         if f.name == "country":

@@ -17,15 +17,15 @@ UPDATE, DELETE = "update", "delete"
 VALUE_COLUMNS = ("trade_usd", "weight_kg", "quantity")
 
 
-def dedupe_records(records: DataFrame) -> DataFrame:
-    """One row per ``record_id`` (rows sharing an id are copies of one load).
+def dedupe_records(records: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``record_id``, with ``columns`` (all by default).
 
-    The kept row is the largest of the copies, a deterministic choice made by a
-    map-side combinable aggregate keyed on the id alone.
+    Rows that share an id are copies of one load.  Callers filter first and name the
+    columns they use, so that only those are read and shuffled, once, by id.
     """
-    others = [c for c in records.columns if c != "record_id"]
-    kept = records.groupBy("record_id").agg(F.max(F.struct(*others)).alias("_row"))
-    return kept.select("record_id", *[F.col(f"_row.{c}").alias(c) for c in others]).select(*records.columns)
+    if columns:
+        records = records.select("record_id", *columns)
+    return records.repartition("record_id").distinct()
 
 
 def normalized_action() -> Column:
@@ -92,7 +92,7 @@ def record_value_history(records: DataFrame, revisions: DataFrame) -> DataFrame:
     version meets its successor through an equi-join on (record_id, version),
     so a record with very many corrections is still spread over many tasks.
     """
-    loaded = dedupe_records(records).select(
+    loaded = dedupe_records(records, *VALUE_COLUMNS, "loaded_at").select(
         "record_id",
         F.lit(0).alias("version"),
         *VALUE_COLUMNS,
@@ -138,7 +138,7 @@ def revision_impact_by_country_year(records: DataFrame, revisions: DataFrame) ->
         .when(F.col("_action") == F.lit(UPDATE), new)
         .otherwise(old)
     )
-    joined = dedupe_records(records).join(latest, "record_id", "left")
+    joined = dedupe_records(records, "country", "year", "flow", "trade_usd").join(latest, "record_id", "left")
     agg = joined.groupBy("country", "year", "flow").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count(F.when(F.col("_action") == F.lit(UPDATE), 1)).alias("n_updated"),

@@ -5,14 +5,11 @@ groups across tasks (see ``distribution``), so a hot commodity or unit never
 lands in a single task.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tradelens.functions.values import is_value
-from tradelens.operators.distribution import group_medians, group_sizes
+from tradelens.operators.distribution import group_medians
 from tradelens.operators.joins import null_safe_join
 from tradelens.operators.revisions import dedupe_records
 from tradelens.schema import TOTAL_CODE
@@ -22,122 +19,48 @@ from tradelens.storage import job_folder
 MAD_SCALE = 1.4826
 
 
-# Groups with at most this many values are trimmed inside one task (8 MB of doubles).
-LOCAL_TRIM_MAX_VALUES = 1_000_000
-
-
-def _trim_values(v: np.ndarray, k: float) -> tuple[float, int, int]:
-    """(trimmed mean, values kept, rounds) of one group's values."""
-    rounds = 0
-    while True:
-        rounds += 1
-        m, s = v.mean(), v.std()
-        keep = np.abs(v - m) <= k * s
-        if keep.all() or not keep.any():
-            return float(m), len(v), rounds
-        v = v[keep]
-
-
 def iterative_trimmed_mean(df: DataFrame, keys: list[str], value: str, k: float = 3.0) -> DataFrame:
     """Mean per group after repeatedly removing values more than ``k`` population
     standard deviations from the mean, until a round removes nothing.
 
-    Groups whose size is checked to be at most ``LOCAL_TRIM_MAX_VALUES`` are
-    trimmed in one pass, each inside one task with numpy; larger groups are
-    trimmed by distributed rounds (``trim_in_rounds``), so no task ever holds
-    an unbounded group.
-    """
-    values = df.where(is_value(F.col(value))).select(*keys, F.col(value).alias("v"))
-    sizes = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    sized = null_safe_join(values, sizes, keys)
-    small = sized.where(F.col("_size") <= LOCAL_TRIM_MAX_VALUES).drop("_size")
-    big = sized.where(F.col("_size") > LOCAL_TRIM_MAX_VALUES).drop("_size")
-    key_fields = [small.schema[c] for c in keys]
-    out_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("trimmed_mean", T.DoubleType()),
-            T.StructField("n_kept", T.LongType()),
-            T.StructField("n_removed", T.LongType()),
-            T.StructField("n_rounds", T.IntegerType()),
-        ]
-    )
-
-    def trim_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        v = pdf["v"].to_numpy(dtype="float64")
-        mean, kept, rounds = _trim_values(v, k)
-        row = {c: pd.Series([key[i]], dtype="object") for i, c in enumerate(keys)}
-        row.update(trimmed_mean=[mean], n_kept=[kept], n_removed=[len(v) - kept], n_rounds=[rounds])
-        return pd.DataFrame(row)
-
-    local = small.groupBy(*keys).applyInPandas(trim_group, out_schema)
-    if big.isEmpty():
-        return local
-    return local.unionByName(trim_in_rounds(big, keys, "v", k))
-
-
-def trim_in_rounds(df: DataFrame, keys: list[str], value: str, k: float = 3.0) -> DataFrame:
-    """Distributed form of ``iterative_trimmed_mean`` for groups of any size.
-
-    The values kept after each round lie in an interval per group, so each round
-    is a single aggregate (count, mean, deviation) over the values inside the
-    current bounds of the groups still trimming.  A round that keeps as many
-    values as the one before shows that the previous round removed nothing: the
-    group is finished and its figures are those of that aggregate.  Only the
-    small per-group state changes between rounds; it is written to the shared
-    folder each round and read back, which cuts the lineage and gives the next
-    round's planner the real (small) size.
+    The values kept after each round lie in an interval per group, so a round is one
+    combinable aggregate over the values inside the intervals of the groups still
+    trimming, whatever their size.  A group is finished when its smallest and largest
+    value are within the bounds or equal.  Only the small per-group state is written
+    between rounds; read back, it gives the next round's planner its real size.
     """
     spark = df.sparkSession
     folder = job_folder(spark, "trimmed_mean")
     values = df.where(is_value(F.col(value))).select(*keys, F.col(value).alias("v")).checkpoint(eager=True)
-    state = values.select(*keys).distinct().select(
-        *keys,
-        F.lit(float("-inf")).alias("lo"),
-        F.lit(float("inf")).alias("hi"),
-        F.lit(None).cast("long").alias("prev_n"),
-        F.lit(None).cast("long").alias("n_all"),
-        F.lit(0).alias("n_rounds"),
-        F.lit(False).alias("done"),
-        F.lit(None).cast("double").alias("trimmed_mean"),
-        F.lit(None).cast("long").alias("n_kept"),
-    )
-    rounds = 0
-    while True:
+    active, rounds = None, 0
+    while active is None or not active.isEmpty():
         rounds += 1
-        active = state.where(~F.col("done")).select(*keys, "lo", "hi")
-        stats = (
-            null_safe_join(values, active, keys)
-            .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-            .groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("m"), F.stddev_pop("v").alias("s"))
+        inside = values
+        if active is not None:
+            bounded = null_safe_join(values, active.select(*keys, "lo", "hi", "n_all"), keys)
+            inside = bounded.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+        n_all = F.count(F.lit(1)) if active is None else F.first("n_all")
+        stats = inside.groupBy(*keys).agg(
+            F.avg("v").alias("m"),
+            F.stddev_pop("v").alias("s"),
+            F.min("v").alias("low"),
+            F.max("v").alias("high"),
+            F.count(F.lit(1)).alias("n_kept"),
+            n_all.alias("n_all"),
         )
-        st = null_safe_join(state, stats, keys, "left")
-        finished = F.col("done") | F.coalesce(
-            (F.col("n") == F.col("prev_n")) | F.isnan("s") | F.isnan("m"), F.lit(False)
+        lo, hi = F.col("m") - k * F.col("s"), F.col("m") + k * F.col("s")
+        within = (F.col("low") >= lo) & (F.col("high") <= hi)
+        done = within | (F.col("low") == F.col("high")) | F.isnan("s") | F.isnan("m")
+        stats.select(*keys, "m", "n_kept", "n_all", lo.alias("lo"), hi.alias("hi"), done.alias("done")).write.parquet(
+            f"{folder}/n_rounds={rounds}"
         )
-        newly = ~F.col("done") & finished
-        step = st.select(
-            *keys,
-            F.when(finished, F.col("lo")).otherwise(F.greatest("lo", F.col("m") - k * F.col("s"))).alias("lo"),
-            F.when(finished, F.col("hi")).otherwise(F.least("hi", F.col("m") + k * F.col("s"))).alias("hi"),
-            F.when(F.col("done"), F.col("prev_n")).otherwise(F.col("n")).alias("prev_n"),
-            F.coalesce(F.col("n_all"), F.col("n")).alias("n_all"),
-            F.when(finished, F.col("n_rounds")).otherwise(F.col("n_rounds") + 1).alias("n_rounds"),
-            finished.alias("done"),
-            F.when(newly, F.col("m")).otherwise(F.col("trimmed_mean")).alias("trimmed_mean"),
-            F.when(newly, F.col("n")).otherwise(F.col("n_kept")).alias("n_kept"),
-        )
-        step.write.parquet(f"{folder}/round={rounds}")
-        state = spark.read.parquet(f"{folder}/round={rounds}")
-        if state.where(~F.col("done")).isEmpty():
-            break
-    return state.select(
+        active = spark.read.parquet(f"{folder}/n_rounds={rounds}").where(~F.col("done"))
+    return spark.read.parquet(folder).where("done").select(
         *keys,
-        "trimmed_mean",
+        F.col("m").alias("trimmed_mean"),
         "n_kept",
         (F.col("n_all") - F.col("n_kept")).alias("n_removed"),
-        F.greatest(F.col("n_rounds"), F.lit(1)).cast("int").alias("n_rounds"),
+        F.col("n_rounds").cast("int").alias("n_rounds"),
     )
 
 
@@ -146,21 +69,22 @@ def robust_value_anomalies(records: DataFrame, threshold: float = 5.0) -> DataFr
     of their commodity code and unit.
 
     The deduplicated (id, code, unit, value) records are checkpointed once, as
-    the sizes, both medians and the scoring all read them.
+    both medians and the scoring read them.
     """
     keys = ["comm_code", "unit"]
     recs = (
-        dedupe_records(records)
-        .where(~F.col("comm_code").eqNullSafe(F.lit(TOTAL_CODE)) & is_value(F.col("trade_usd")))
-        .select("record_id", *keys, "trade_usd")
+        dedupe_records(
+            records.where(~F.col("comm_code").eqNullSafe(F.lit(TOTAL_CODE)) & is_value(F.col("trade_usd"))),
+            *keys,
+            "trade_usd",
+        )
         .checkpoint(eager=True)
     )
-    sizes = group_sizes(recs, keys)
-    medians = group_medians(recs, keys, "trade_usd", "median_usd", sizes)
+    medians = group_medians(recs, keys, "trade_usd", "median_usd")
     deviations = null_safe_join(recs, medians, keys).withColumn(
         "dev", F.abs(F.col("trade_usd") - F.col("median_usd"))
     )
-    mads = group_medians(deviations, keys, "dev", "mad_usd", sizes)
+    mads = group_medians(deviations, keys, "dev", "mad_usd")
     scored = null_safe_join(deviations, mads, keys).where(F.col("mad_usd") > 0).withColumn(
         "score", F.col("dev") / (F.lit(MAD_SCALE) * F.col("mad_usd"))
     )

@@ -370,7 +370,7 @@ def latest_revision_per_record(spark: SparkSession, tables_dir: str) -> DataFram
 
 def _write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def apply_trade_revisions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -465,7 +465,7 @@ def write_year_partitioned_table(spark: SparkSession, tables_dir: str, out_dir:
     # than one file per input task.
     records = _records(spark, tables_dir).hint("rebalance", "year")
     records.write.mode("overwrite").partitionBy("year").parquet(out_dir)
-    stored = spark.read.parquet(out_dir)
+    stored = spark.read.schema(records.schema).parquet(out_dir)
     return stored.groupBy(F.col("year").cast("int").alias("year")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -9,7 +9,7 @@ new files, and a run that stopped half-way is redone without doubling rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.schema import PARSED_COLUMNS
+from tradelens.schema import LINE_SCHEMA, PARSED_COLUMNS
 from tradelens.sources.lines import validate_lines
 
 LINES, MANIFEST = "lines", "loaded_files"
@@ -32,6 +32,12 @@ def _judged(validated: DataFrame) -> DataFrame:
     )
 
 
+def _stored_lines(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The written lines; the schema is given, as a load of header lines only writes no file."""
+    schema = _judged(validate_lines(spark.createDataFrame([], LINE_SCHEMA))).schema
+    return spark.read.schema(schema.add("run_id", "string")).parquet(f"{target_dir}/{LINES}")
+
+
 def load_lines(lines: DataFrame, target_dir: str, mode: str = "overwrite") -> None:
     """Validate ``lines`` and write the typed table and the quarantine below ``target_dir``.
 
@@ -44,13 +50,13 @@ def load_lines(lines: DataFrame, target_dir: str, mode: str = "overwrite") -> No
 
 def read_loaded(spark: SparkSession, target_dir: str) -> DataFrame:
     """The typed trade table written by a load."""
-    rows = spark.read.parquet(f"{target_dir}/{LINES}")
+    rows = _stored_lines(spark, target_dir)
     return rows.where(F.col("status") == F.lit(LOADED)).select(*PARSED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, target_dir: str) -> DataFrame:
     """The quarantined lines of a load, with their reasons."""
-    rows = spark.read.parquet(f"{target_dir}/{LINES}")
+    rows = _stored_lines(spark, target_dir)
     return rows.where(F.col("status") == F.lit(QUARANTINED)).select(*QUARANTINE_COLUMNS)
 
 
@@ -86,7 +92,7 @@ def read_committed(spark: SparkSession, target_dir: str, status: str = LOADED) -
     committed = _committed_files(spark, target_dir)
     if committed is None:
         raise FileNotFoundError(f"no committed load in {target_dir}")
-    rows = spark.read.parquet(f"{target_dir}/{LINES}").where(F.col("status") == F.lit(status))
+    rows = _stored_lines(spark, target_dir).where(F.col("status") == F.lit(status))
     columns = PARSED_COLUMNS if status == LOADED else QUARANTINE_COLUMNS
     return rows.join(committed.select("file_name", "run_id"), ["file_name", "run_id"], "left_semi").select(
         *columns

@@ -61,13 +61,15 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def semicolon_line(row_cols: tuple[str, ...] = TRADE_COLUMNS) -> Column:
-    """The ten trade fields joined by ``;``; null (and NaN) as an empty field."""
+    """The ten trade fields joined by ``;``; null (and NaN) as an empty field.
+
+    A line of the format is one row, so line breaks inside a text become a space."""
     out = []
     for c in row_cols:
         col = F.col(c)
         if c in ("trade_usd", "weight_kg", "quantity"):
             col = no_nan(col)
-        out.append(F.coalesce(col.cast("string"), F.lit("")))
+        out.append(F.coalesce(F.regexp_replace(col.cast("string"), r"[\r\n]+", " "), F.lit("")))
     return F.concat_ws(";", *out)
 
 
@@ -84,6 +86,7 @@ def write_semicolon_files(rows: DataFrame, path: str) -> None:
         .option("header", "true")
         .option("sep", "\u0001")
         .option("quote", "\u0000")
+        .option("comment", "\u0002")
         .option("escapeQuotes", "false")
         .option("emptyValue", "")
         .option("nullValue", "")

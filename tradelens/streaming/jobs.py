@@ -157,9 +157,8 @@ def stream_arrivals_per_hour(
 
     def aggregate(lines: DataFrame) -> DataFrame:
         return (
-            lines.where(~is_header(F.col("line")))
-            .groupBy(F.window("arrived_at", "1 hour").start.alias("window_start"), "file_name")
-            .agg(F.count(F.lit(1)).alias("n_lines"))
+            lines.groupBy(F.window("arrived_at", "1 hour").start.alias("window_start"), "file_name")
+            .agg(F.count(F.when(~is_header(F.col("line")), 1)).alias("n_lines"))
         )
 
     def finish(per_file: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from tradelens.schema import LINE_SCHEMA
 
 # The file source skips files whose modification time is older than this, counted
 # back from the newest file it has seen; deliveries can land with old timestamps
-# (copies that keep them), so the window is set far wider than the 7-day default.
-MAX_FILE_AGE = "3650d"
+# (copies that keep them), so the window is longer than any two timestamps are apart.
+MAX_FILE_AGE = "1000000d"
 
 # Delivered files taken into one micro-batch; any value gives the same final
 # result, larger ones fewer batches when many files land at once.
