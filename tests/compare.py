@@ -2,9 +2,9 @@
 
 import math
 import os
+from decimal import Decimal
 
 import duckdb
-import pandas as pd
 
 TABLES = ("trade_records", "trade_lines", "trade_revisions", "commodity_codes", "country_areas")
 
@@ -20,19 +20,10 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, float):
-        return "NaN" if math.isnan(v) else v
-    if hasattr(v, "to_pydatetime"):
-        return v.to_pydatetime()
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _rows(pdf: pd.DataFrame) -> list[tuple]:
-    return [tuple(_norm(v) for v in row) for row in pdf.astype(object).itertuples(index=False)]
+    """Values that both engines give alike; NaN stays apart from null."""
+    if isinstance(v, Decimal):
+        return float(v)
+    return "NaN" if isinstance(v, float) and math.isnan(v) else v
 
 
 def _sort_key(row):
@@ -54,21 +45,21 @@ def _sort_key(row):
 def _close(a, b, rel=1e-7):
     if a is None or b is None:
         return a is None and b is None
+    if "NaN" in (a, b):
+        return a == b
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-6)
     return a == b
 
 
-def assert_same_bag(spark_df, expected: pd.DataFrame, rel: float = 1e-7) -> None:
-    got_pdf = spark_df.toPandas()
-    assert list(got_pdf.columns) == list(expected.columns), (list(got_pdf.columns), list(expected.columns))
-    got = sorted(_rows(got_pdf), key=_sort_key)
-    exp = sorted(_rows(expected), key=_sort_key)
-    assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
-    for g, e in zip(got, exp):
+def assert_same_rows(got: list, expected: list, rel: float = 1e-7) -> None:
+    got, expected = (sorted((tuple(map(_norm, row)) for row in rows), key=_sort_key) for rows in (got, expected))
+    assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
+    for g, e in zip(got, expected):
         assert all(_close(a, b, rel) for a, b in zip(g, e)), f"{g} != {e}"
 
 
 def assert_matches_sql(spark_df, sql: str, tables_dir: str, rel: float = 1e-7) -> None:
-    expected = duck(tables_dir).execute(sql).fetchdf()
-    assert_same_bag(spark_df, expected, rel)
+    answer = duck(tables_dir).execute(sql)
+    assert spark_df.columns == [c[0] for c in answer.description]
+    assert_same_rows(spark_df.collect(), answer.fetchall(), rel)

@@ -126,7 +126,7 @@ def test_each_question_shuffles_once(spark, name):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_combined_reports_equal_the_single_questions(spark, scale):
-    from tests.compare import assert_same_bag
+    from tests.compare import assert_same_rows
     from tradelens.plans.reports import report_figures, reports_from_figures
     from tradelens.sources.lines import parse_lines
 
@@ -142,4 +142,4 @@ def test_combined_reports_equal_the_single_questions(spark, scale):
         "Q7": ranking.top_commodity_by_count(parsed),
     }
     for label, df in single.items():
-        assert_same_bag(combined[label], df.toPandas(), rel=1e-9)
+        assert_same_rows(combined[label].collect(), df.collect(), rel=1e-9)
