@@ -57,14 +57,14 @@ def copies(rate: Column, key: Column, seed: int = 17) -> Column:
 
 
 def with_copies(docs: DataFrame, targets: DataFrame, key: Column, seed: int = 17) -> DataFrame:
-    """``docs`` with the columns of ``targets`` prefixed ``mix_``, and ``mix_copies``.
+    """``docs`` with the columns of ``targets`` prefixed ``__mix_``, and ``__mix_copies``.
 
     ``targets`` has a row per source.  Read from storage, its size in bytes is known, so
     Spark sends it to every task if small and splits the large sources if not.
     """
-    t = targets.select(*[F.col(c).alias(f"mix_{c}") for c in targets.columns])
-    joined = docs.join(t, docs["source"].eqNullSafe(t["mix_source"]), "left")
-    return joined.withColumn("mix_copies", copies(F.col("mix_rate"), key, seed))
+    t = targets.select(*[F.col(c).alias(f"__mix_{c}") for c in targets.columns])
+    joined = docs.join(t, docs["source"].eqNullSafe(t["__mix_source"]), "left")
+    return joined.withColumn("__mix_copies", copies(F.col("__mix_rate"), key, seed))
 
 
 def mix_sources(docs: DataFrame, seed: int = 17, **targets) -> DataFrame:
@@ -74,8 +74,8 @@ def mix_sources(docs: DataFrame, seed: int = 17, **targets) -> DataFrame:
     """
     sizes = docs.select("source", word_count(F.col("text")).alias("size"))
     rates = stored(source_targets(sizes, **targets), "source_targets")
-    taken = with_copies(docs, rates, document_key(), seed).where("mix_copies > 0")
-    repeated = taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
+    taken = with_copies(docs, rates, document_key(), seed).where("__mix_copies > 0")
+    repeated = taken.withColumn("__mix_copy", F.explode(F.sequence(F.lit(1), F.col("__mix_copies"))))
     return repeated.select(*[repeated[c] for c in docs.columns])
 
 
@@ -92,7 +92,7 @@ def mixed_sizes(docs: DataFrame, seed: int = 17, **targets) -> DataFrame:
     return with_copies(sizes, rates, F.col("key"), seed).select(
         "doc_id",
         "size",
-        F.col("mix_source_size").alias("source_size"),
-        F.col("mix_target").alias("target"),
-        (F.col("size") * F.col("mix_copies")).cast("long").alias("taken"),
+        F.col("__mix_source_size").alias("source_size"),
+        F.col("__mix_target").alias("target"),
+        (F.col("size") * F.col("__mix_copies")).cast("long").alias("taken"),
     )

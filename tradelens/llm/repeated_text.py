@@ -267,8 +267,8 @@ def without_repeats(text: pd.Series, windows: pd.Series, length: int, unit: str)
     return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, unit: str = "bytes") -> DataFrame:
-    """``docs`` (doc_id, text and any more columns) with a column ``repeats``: n_bytes,
+def remove_repeats(docs: DataFrame, length: int = 400, unit: str = "bytes", into: str = "repeats") -> DataFrame:
+    """``docs`` (doc_id, text and any more columns) with a new column ``into``: n_bytes,
     n_removed, n_spans, kept_sha256 (of the bytes that are left) and kept_text.
 
     Everything that a window of ``length`` bytes or words covers is removed if the window
@@ -276,11 +276,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, unit: str = "bytes") -> D
     units a cut can part a character; kept_text leaves out such remains.  A text without
     repeats is kept as it is, a null text as null with no bytes.
     """
-    spans = repeated_spans(docs, length, unit).select(F.col("doc_id").alias("repeats_id"), "windows")
-    joined = docs.join(spans, document_key() == spans["repeats_id"], "left")
+    spans = repeated_spans(docs, length, unit).select(F.col("doc_id").alias("__repeats_id"), "windows")
+    joined = docs.join(spans, document_key() == spans["__repeats_id"], "left")
 
     def cut(text: pd.Series, windows: pd.Series) -> pd.DataFrame:
         return without_repeats(text, windows, length, unit)
 
     fields = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
-    return joined.select(*[docs[c] for c in docs.columns], F.pandas_udf(cut, fields)(docs["text"], "windows").alias("repeats"))
+    return joined.select(*[docs[c] for c in docs.columns], F.pandas_udf(cut, fields)(docs["text"], spans["windows"]).alias(into))
