@@ -27,11 +27,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages of 50 words and more that stand elsewhere too; documents
     of which nothing is left go."""
-    cut = remove_repeats(docs, length=50, unit="words").where("repeats.n_removed = 0 or trim(repeats.kept_text) <> ''")
-    changed = F.col("repeats.n_removed") > 0
+    cut = remove_repeats(docs, length=50, unit="words", into="__cut").where("__cut.n_removed = 0 or trim(__cut.kept_text) <> ''")
+    changed = F.col("__cut.n_removed") > 0
     new = {
-        "text": F.col("repeats.kept_text"),
-        "n_chars": F.when(changed, F.length("repeats.kept_text")).otherwise(F.col("n_chars")).cast("long"),
+        "text": F.col("__cut.kept_text"),
+        "n_chars": F.when(changed, F.length("__cut.kept_text")).otherwise(F.col("n_chars")).cast("long"),
     }
     return cut.select(*[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
 
