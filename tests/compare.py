@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("trade_records", "trade_lines", "trade_revisions", "commodity_codes", "country_areas")
+TABLES = ("trade_records", "trade_lines", "trade_revisions", "commodity_codes", "country_areas", "inbox_lines", "partner_trades")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -13,6 +13,8 @@ from tradelens.schema import HEADER_FIRST_FIELD, TRADE_FIELDS
 
 # A decimal number with optional sign, fraction and exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# What a report can read as a trade value: a decimal number, NaN or an infinity.
+VALUE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z|^[+-]?(NaN|Infinity)\z"
 # A whole number with optional sign.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
@@ -75,6 +77,12 @@ def typed_fields(parts: Column, strict: bool = False) -> list[Column]:
     return out
 
 
+def unreadable_value(parts: Column) -> Column:
+    """True when the trade value is missing, empty or no number at all."""
+    i = [name for name, _ in TRADE_FIELDS].index("trade_usd")
+    return ~F.coalesce(F.trim(field(parts, i)).rlike(VALUE_PATTERN), F.lit(False))
+
+
 def bad_number_field(parts: Column) -> Column:
     """True when a non-empty number field does not parse."""
     checks = []

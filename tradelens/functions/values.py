@@ -24,6 +24,11 @@ def is_positive(c: Column) -> Column:
     return is_value(c) & (c > 0)
 
 
+def is_finite_positive(c: Column) -> Column:
+    """True when ``c`` is greater than zero and neither infinite nor NaN."""
+    return (c > 0) & (c < F.lit(float("inf")))
+
+
 def mean(c: Column) -> Column:
     """Unweighted mean of the non-null values of ``c``; null when there are none."""
     return F.try_divide(F.sum(c), F.count(c).cast("double"))

@@ -85,3 +85,14 @@ def count_by_flow_commodity(trades: DataFrame, year: int = 2016) -> DataFrame:
         .groupBy("flow", "commodity")
         .agg(F.count(F.lit(1)).alias("n_transactions"))
     )
+
+
+def published_statistics(records: DataFrame) -> DataFrame:
+    """Records, value and weight per year, country, flow and category; records without a
+    year are left out, and a sum without values is 0."""
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0)).alias(c)
+    return (
+        records.where(F.col("year").isNotNull())
+        .groupBy("year", "country", "flow", "category")
+        .agg(F.count(F.lit(1)).alias("n_records"), total("trade_usd"), total("weight_kg"))
+    )

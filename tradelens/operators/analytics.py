@@ -10,7 +10,7 @@ countries of a year), so no window partition grows with the raw data.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.functions.values import decimal_magnitude, is_positive, is_value, usd
+from tradelens.functions.values import decimal_magnitude, is_finite_positive, is_positive, is_value, usd
 from tradelens.operators.distribution import percent_rank_within
 from tradelens.operators.joins import null_safe_join
 from tradelens.operators.ranking import top_n_per_group
@@ -311,3 +311,38 @@ def value_percentile_within_commodity_year(records: DataFrame) -> DataFrame:
     )
     ranked = percent_rank_within(recs, keys, "trade_usd")
     return ranked.select("record_id", *keys, "trade_usd", "n_group", "pct_rank")
+
+
+def export_price_index(records: DataFrame) -> DataFrame:
+    """Price change of each country's exports from the year before, apart from quantities.
+
+    A good is a code in one unit; its price is value over quantity.  Goods exported in both
+    years count: ``laspeyres`` weighs them by the earlier quantities, ``paasche`` by the
+    later ones, and ``fisher`` is the geometric mean of both.
+    """
+    good = ["country", "comm_code", "unit"]
+    sold = (
+        records.where(
+            (F.col("flow") == F.lit("Export"))
+            & (F.col("comm_code") != F.lit(TOTAL_CODE))
+            & F.col("year").isNotNull()
+            & is_finite_positive(F.col("trade_usd"))
+            & is_finite_positive(F.col("quantity"))
+        )
+        .groupBy(*good, "year")
+        .agg(F.sum("quantity").alias("q"), F.sum("trade_usd").alias("usd"))
+        .withColumn("p", F.try_divide("usd", "q"))
+    )
+    # A window holds one good of one country: a row per year.
+    before = F.lag(F.struct("year", "p", "q")).over(Window.partitionBy(*good).orderBy("year"))
+    matched = sold.withColumn("before", before).where(F.col("before.year") == F.col("year") - 1)
+    p0, q0, p1, q1 = F.col("before.p"), F.col("before.q"), F.col("p"), F.col("q")
+    return (
+        matched.groupBy("country", "year")
+        .agg(
+            F.count(F.lit(1)).alias("n_goods"),
+            F.try_divide(F.sum(p1 * q0), F.sum(p0 * q0)).alias("laspeyres"),
+            F.try_divide(F.sum(p1 * q1), F.sum(p0 * q1)).alias("paasche"),
+        )
+        .withColumn("fisher", F.sqrt(F.col("laspeyres") * F.col("paasche")))
+    )

@@ -7,13 +7,13 @@ those are normalized and compared with the country list.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.names import normal_form
 from tradelens.functions.values import no_nan
 from tradelens.operators.revisions import dedupe_records
-from tradelens.schema import FLOWS, RECORD_SCHEMA, TOTAL_CODE
+from tradelens.schema import FLOWS, RECORD_COLUMNS, RECORD_SCHEMA, TOTAL_CODE
 
 
 def unknown_commodity_codes(records: DataFrame, codes: DataFrame) -> DataFrame:
@@ -179,41 +179,49 @@ def category_mismatch_summary(records: DataFrame, codes: DataFrame) -> DataFrame
     )
 
 
-def clean_trade_table(records: DataFrame, areas: DataFrame) -> DataFrame:
-    """Detail records with canonical countries and flows, without totals or aggregate areas.
+def canonical_countries(values: DataFrame, areas: DataFrame) -> DataFrame:
+    """The listed country of each distinct value of ``values.country``: country, canonical.
 
-    The distinct country values are mapped to listed names once (one small
-    checkpointed table, normalized by the only Python function in the job) and
-    joined back to the records.
+    Names match by their normal form; if several listed names share it, the smallest counts.
+    Values without a listed name, or with that of an aggregate area, are left out.  The
+    result is small, and checkpointed because normalizing runs in Python.
     """
-    listed = _listed_forms(areas)
-    forms = listed.where(~F.col("is_aggregate")).groupBy("form").agg(F.min("canonical").alias("canonical"))
-    aggregates = listed.where(F.col("is_aggregate")).select("form").distinct()
-    names = (
-        records.where(F.col("country").isNotNull())
+    listed = _listed_forms(areas).groupBy("form").agg(F.min(F.struct("canonical", "is_aggregate")).alias("area"))
+    return (
+        values.where(F.col("country").isNotNull())
         .select("country")
         .distinct()
         .withColumn("form", normal_form(F.col("country")))
-        .join(aggregates, "form", "left_anti")
-        .join(forms, "form")
-        .select("country", "canonical")
+        .join(listed.where(~F.col("area.is_aggregate")), "form")
+        .select("country", "area.canonical")
         .checkpoint(eager=True)
     )
-    flow_key = F.lower(F.trim(F.col("flow")))
-    flow = F.lit(None).cast("string")
-    for f in reversed(FLOWS):
-        flow = F.when(flow_key == F.lit(f.lower()), F.lit(f)).otherwise(flow)
-    detail = dedupe_records(records.where(~F.col("comm_code").eqNullSafe(F.lit(TOTAL_CODE)) & flow.isNotNull()))
-    out = detail.join(names, "country").withColumn("flow", flow).where(F.col("flow").isNotNull())
-    cols = []
-    for f in RECORD_SCHEMA.fields:
-        if f.name == "country":
-            cols.append(F.col("canonical").alias("country"))
-        elif f.dataType.typeName() == "double":
-            cols.append(no_nan(F.col(f.name)).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return out.select(*cols)
+
+
+def canonical_flow() -> Column:
+    """The flow in its standard spelling; null when it is none of the four."""
+    key = F.lower(F.trim(F.col("flow")))
+    return F.coalesce(*[F.when(key == F.lit(f.lower()), F.lit(f)) for f in FLOWS])
+
+
+def detail_rows(records: DataFrame) -> DataFrame:
+    """Records of a single commodity and a known flow, unchanged."""
+    return records.where(~F.col("comm_code").eqNullSafe(F.lit(TOTAL_CODE)) & canonical_flow().isNotNull())
+
+
+def with_canonical_names(details: DataFrame, names: DataFrame) -> DataFrame:
+    """``details`` of listed countries, with country and flow in their standard spelling and
+    NaN turned into null; ``names`` comes from ``canonical_countries``."""
+    replaced = {"country": F.col("canonical"), "flow": canonical_flow()}
+    doubles = {f.name: no_nan(F.col(f.name)) for f in details.schema.fields if f.dataType.typeName() == "double"}
+    new = replaced | doubles
+    return details.join(names, "country").select(*[new.get(c, F.col(c)).alias(c) for c in details.columns])
+
+
+def clean_trade_table(records: DataFrame, areas: DataFrame) -> DataFrame:
+    """Detail records with canonical countries and flows, without totals or aggregate areas."""
+    details = detail_rows(records)
+    return with_canonical_names(dedupe_records(details), canonical_countries(details, areas)).select(*RECORD_COLUMNS)
 
 
 def out_of_order_files(lines: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -55,8 +55,8 @@ def latest_revision_per_record(revisions: DataFrame) -> DataFrame:
     )
 
 
-def apply_revisions(records: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Records with their winning corrections applied: updates replace the three
+def apply_revisions(records: DataFrame, revisions: DataFrame, columns: tuple[str, ...] = RECORD_COLUMNS) -> DataFrame:
+    """``columns`` of the records with their winning corrections applied: updates replace the three
     values (nulls included), deletes remove the record, others stay as loaded.
 
     Corrections of unknown records drop out in the left join.  The result does
@@ -66,10 +66,11 @@ def apply_revisions(records: DataFrame, revisions: DataFrame) -> DataFrame:
     latest = latest_revision_per_record(revisions).select(
         "record_id", F.col("action").alias("_action"), *[F.col(c).alias(f"_new_{c}") for c in VALUE_COLUMNS]
     )
-    joined = dedupe_records(records).join(latest, "record_id", "left")
+    used = dedupe_records(records, *[c for c in columns if c != "record_id"])
+    joined = used.join(latest, "record_id", "left")
     kept = joined.where(F.col("_action").isNull() | (F.col("_action") != F.lit(DELETE)))
     cols = []
-    for c in RECORD_COLUMNS:
+    for c in columns:
         if c in VALUE_COLUMNS:
             cols.append(F.when(F.col("_action") == F.lit(UPDATE), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
         else:

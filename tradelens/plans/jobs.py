@@ -15,8 +15,11 @@ from tradelens.operators import (
     aggregates,
     analytics,
     approx,
+    code_repair,
+    complexity,
     filters,
     hierarchy,
+    mirror,
     models,
     quality,
     ranking,
@@ -553,3 +556,54 @@ def unit_value_yoy_by_commodity(spark: SparkSession, tables_dir: str) -> DataFra
 def revision_impact_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value changes the corrections in force make per country, year and flow."""
     return revisions.revision_impact_by_country_year(_records(spark, tables_dir), _revisions(spark, tables_dir))
+
+
+def country_fitness_and_complexity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries scored by the breadth and difficulty of their exports, codes by who exports them."""
+    return complexity.fitness_and_complexity(_records(spark, tables_dir))
+
+
+def export_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly change of each country's export prices, apart from quantities."""
+    return analytics.export_price_index(_records(spark, tables_dir))
+
+
+def mirror_trade_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports as the seller reports them against imports as the buyer does."""
+    return mirror.mirror_trade_comparison(
+        tables.partner_trades(spark, tables_dir), tables.country_areas(spark, tables_dir)
+    )
+
+
+def repair_commodity_codes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a valid commodity code and category for every record; return them."""
+    out_dir = out_dir or job_folder(spark, "repair_commodity_codes")
+    records = revisions.dedupe_records(_records(spark, tables_dir), "comm_code", "commodity")
+    repaired = code_repair.with_repaired_codes(records, tables.commodity_codes(spark, tables_dir))
+    columns = ["record_id", "comm_code", "repaired_code", F.col("repaired_category").alias("category"), "method"]
+    return _write_table(spark, repaired.select(*columns), out_dir)
+
+
+def publish_trade_statistics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store yearly figures per country, flow and category from corrected, cleaned and
+    repaired records, split by year; return them.  A rerun replaces the earlier figures.
+
+    Corrections change values only, so records are filtered before they are corrected.
+    """
+    out_dir = out_dir or job_folder(spark, "publish_trade_statistics")
+    details = quality.detail_rows(_records(spark, tables_dir)).where(F.col("year").isNotNull())
+    names = quality.canonical_countries(details, tables.country_areas(spark, tables_dir))
+    used = ("record_id", "year", "country", "flow", "comm_code", "commodity", "trade_usd", "weight_kg")
+    corrected = revisions.apply_revisions(details, _revisions(spark, tables_dir), used)
+    cleaned = quality.with_canonical_names(corrected, names)
+    repaired = code_repair.with_repaired_codes(cleaned, tables.commodity_codes(spark, tables_dir))
+    figures = aggregates.published_statistics(repaired.withColumnRenamed("repaired_category", "category"))
+    figures.write.mode("overwrite").partitionBy("year").parquet(out_dir)
+    return spark.read.schema(figures.schema).parquet(out_dir).select(*figures.columns)
+
+
+def strict_file_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load only files without a faulty line, listing the refused ones; return the loaded rows."""
+    out_dir = out_dir or job_folder(spark, "strict_file_load")
+    loads.load_whole_files(tables.inbox_lines(spark, tables_dir), out_dir)
+    return loads.read_whole_files(spark, out_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.schema import LINE_SCHEMA, PARSED_COLUMNS
-from tradelens.sources.lines import validate_lines
+from tradelens.sources.lines import parse_lines, refused_files, validate_lines
 
 LINES, MANIFEST = "lines", "loaded_files"
 LOADED, QUARANTINED = "loaded", "quarantined"
@@ -60,6 +60,30 @@ def read_quarantine(spark: SparkSession, target_dir: str) -> DataFrame:
     return rows.where(F.col("status") == F.lit(QUARANTINED)).select(*QUARANTINE_COLUMNS)
 
 
+TRADES, REFUSED = "trades", "refused_files"
+
+
+def load_whole_files(lines: DataFrame, target_dir: str) -> None:
+    """Load the files whose every line the reports can read, and list the others.
+
+    The list of refused files (``refused_files``: first bad line, reason, number of bad
+    lines) is written first and the typed rows of all other files (``trades``) follow
+    from it, so that a file loads whole or not at all.  Both replace an earlier load.
+    """
+    spark = lines.sparkSession
+    refused = refused_files(lines)
+    refused.write.mode("overwrite").parquet(f"{target_dir}/{REFUSED}")
+    names = spark.read.schema(refused.schema).parquet(f"{target_dir}/{REFUSED}").select("file_name")
+    accepted = parse_lines(lines).join(names, "file_name", "left_anti")
+    accepted.select(*PARSED_COLUMNS).write.mode("overwrite").parquet(f"{target_dir}/{TRADES}")
+
+
+def read_whole_files(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The typed rows that ``load_whole_files`` wrote."""
+    schema = parse_lines(spark.createDataFrame([], LINE_SCHEMA)).select(*PARSED_COLUMNS).schema
+    return spark.read.schema(schema).parquet(f"{target_dir}/{TRADES}")
+
+
 def _committed_files(spark: SparkSession, target_dir: str) -> DataFrame | None:
     return _read_or_none(spark, f"{target_dir}/{MANIFEST}")
 
@@ -112,7 +136,6 @@ def refresh_year_flow_counts(spark: SparkSession, lines: DataFrame, state_dir: s
     file is never counted twice.  Returns the number of files counted.
     """
     from tradelens.operators.aggregates import count_by_year_flow
-    from tradelens.sources.lines import parse_lines
 
     counted = _read_or_none(spark, f"{state_dir}/{COUNTED}")
     files = lines.select("file_name").distinct()

@@ -15,6 +15,7 @@ from tradelens.functions.text import (
     is_header,
     strip_cr,
     typed_fields,
+    unreadable_value,
 )
 from tradelens.schema import PARSED_COLUMNS
 
@@ -75,6 +76,23 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def refused_files(lines: DataFrame) -> DataFrame:
+    """Files with a line the reports can't read: file_name, first bad line_no, its reason,
+    and n_bad_lines.  Such a line has fewer than ten fields or a trade value that is no
+    number; other unreadable numbers are no reason."""
+    parts = fields(F.col("line"))
+    reason = (
+        F.when(F.trim(strip_cr(F.col("line"))) == F.lit(""), F.lit(BLANK))
+        .when(F.size(parts) < 10, F.lit(SHORT))
+        .when(unreadable_value(parts), F.lit(BAD_NUMBER))
+    )
+    bad = drop_header_lines(lines).select("file_name", "line_no", reason.alias("reason")).where("reason is not null")
+    first = F.min(F.struct("line_no", "reason")).alias("first")
+    return bad.groupBy("file_name").agg(first, F.count(F.lit(1)).alias("n_bad_lines")).select(
+        "file_name", "first.line_no", "first.reason", "n_bad_lines"
+    )
+
+
 def good_rows(validated: DataFrame) -> DataFrame:
     """The typed rows of lines that load."""
     return validated.where(F.col("reason").isNull()).select(*PARSED_COLUMNS)

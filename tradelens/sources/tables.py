@@ -35,3 +35,13 @@ def commodity_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The list of reporting countries and areas."""
     return read_table(spark, tables_dir, "country_areas")
+
+
+def inbox_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of many small delivered files, with the time the loader saw each file."""
+    return read_table(spark, tables_dir, "inbox_lines")
+
+
+def partner_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade between two countries, as each of them reports it."""
+    return read_table(spark, tables_dir, "partner_trades")

@@ -7,7 +7,7 @@ they go below ``spark.checkpoint.dir`` (or the folder set with
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,3 +26,15 @@ def shared_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new folder below the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/tradelens/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared root and read it back.
+
+    Later plans start from the files, so a lost executor recomputes nothing before
+    them, and Spark plans joins with the table's true size in bytes.
+    """
+    spark = df.sparkSession
+    folder = job_folder(spark, job)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
