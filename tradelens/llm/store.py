@@ -1,21 +1,11 @@
-"""Intermediate tables of the corpus jobs, kept in the session's shared folder."""
+"""Keys and intermediate tables of the corpus jobs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradelens.storage import job_folder
+from tradelens.storage import stored
 
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    Later plans start from the files, so a lost executor recomputes nothing before
-    them, and Spark plans joins with the table's true size in bytes.
-    """
-    spark = df.sparkSession
-    folder = job_folder(spark, job)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+__all__ = ["document_key", "stored"]
 
 
 def document_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
