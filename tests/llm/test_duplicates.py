@@ -51,8 +51,23 @@ def test_repeats_match_a_count_of_all_windows(spark, length, unit):
         assert [len((r["repeats"]["kept_text"] or "").split()) for r in rows] == expected
 
 
+def long_corpus() -> list:
+    """Long texts that hold some of a few common passages, and changed copies of them."""
+    rnd = random.Random(8)
+    some = lambda n: " ".join(str(rnd.randrange(10**6)) for _ in range(n))
+    shared = [some(80) for _ in range(4)]
+    texts = [" ".join([some(rnd.randint(20, 400)), *rnd.sample(shared, rnd.randint(1, 4)), some(30)]) for _ in range(40)]
+    for _ in range(60):
+        copy = rnd.choice(texts[:40]).split()
+        for _ in range(rnd.randint(1, len(copy) // 40)):
+            copy[rnd.randrange(len(copy))] = "changed"
+        texts.append(" ".join(copy))
+    return texts
+
+
+@pytest.mark.parametrize("corpus", [corpus, long_corpus])
 @pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
-def test_groups_match_a_comparison_of_all_pairs(spark, size, percent):
+def test_groups_match_a_comparison_of_all_pairs(spark, size, percent, corpus):
     texts = corpus()
     sets = []
     for t in texts:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import component_labels, spanning_links
@@ -134,15 +134,27 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     enough = matches.groupBy("node").agg(F.count("*").alias("found"), F.first("n").alias("n"))
     enough = enough.where(F.col("found") >= asked(F.ceil(F.col("n") * percent / 100))).select("node")
     matches = stored(matches.join(enough, "node"), "matches")
-    groups = matches.groupBy("token").agg(F.count("*").alias("nodes"), F.min("node").alias("host")).where("nodes > 1")
-    matches = matches.join(groups, "token")
-    few = matches.where(F.col("nodes") <= FEW).groupBy("token").agg(F.sort_array(F.collect_list(F.struct("node", "n"))).alias("m"))
+    groups = matches.groupBy("token").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    # All partners of a node share at least ``needed`` tokens with it. So it can stay away from the
+    # ``needed - 1`` most shared ones: of what two partners share, both still go to the least shared.
+    needed = asked(F.ceil(F.col("n") * percent / 100))
+    own_tokens = Window.partitionBy("node")
+    place = F.row_number().over(own_tokens.orderBy(F.desc("nodes"), "token"))
+    much_shared = F.count(F.when(F.col("nodes") > FEW, 1)).over(own_tokens)
+    matches = matches.join(groups, "token").select(
+        "token", "node", "n", "nodes", (place >= needed).alias("goes"), F.least(needed - 1, much_shared).alias("missed")
+    )
+    few = matches.where(F.col("nodes") <= FEW).groupBy("token")
+    few = few.agg(F.sort_array(F.collect_list(F.struct("node", "n", "missed"))).alias("m"))
     pairs = F.transform("m", lambda a: F.transform(F.filter("m", lambda b: b["node"] > a["node"]), lambda b: F.struct(a.alias("a"), b.alias("b"))))
     counted = few.select(F.explode(F.flatten(pairs)).alias("p")).groupBy("p.a", "p.b").count()
-    close = counted.where(F.col("count") >= asked(F.least("a.n", "b.n")))
+    # Partners that meet under no much shared token have all of those among the ones that one of them missed.
+    close = counted.where(F.col("count") >= asked(F.least("a.n", "b.n")) - F.greatest("a.missed", "b.missed"))
     close = close.where(F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
     close = close.select(F.col("a.node").alias("host"), F.explode(F.array("a.node", "b.node")).alias("node"))
-    guests = matches.where(F.col("nodes") > FEW).select("host", "node").union(close).distinct()
+    going = matches.where((F.col("nodes") > FEW) & F.col("goes")).select("token", "node")
+    hosts = going.groupBy("token").agg(F.min("node").alias("host"), F.max("node").alias("last")).where("host <> last")
+    guests = going.join(hosts, "token").select("host", "node").union(close).distinct()
 
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     sized = stored(guests.join(nodes, "node"), "sized_groups")
