@@ -104,6 +104,16 @@ def test_vector_links_match_all_cosines(spark):
     assert got[200]["component_id"] == 0
 
 
+def test_vectors_in_a_narrow_cone_link(spark):
+    rnd = np.random.default_rng(4)
+    points = rnd.normal(size=16) + rnd.normal(size=(80, 16)) * 0.2
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert (unit @ unit.T).min() > 0.8 and linked.any()
+    got = linked_vectors(spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>"))
+    assert [r["n_links"] for r in got.orderBy("vec_id").collect()] == linked.tolist()
+
+
 def test_empty_tables(spark):
     none = table(spark, []).limit(0)
     assert remove_repeats(none).count() == near_duplicates(none).count() == 0

@@ -35,7 +35,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, nearest: int = 8, s
     """vec_id, n_links, component_id and kept of ``vectors`` (vec_id, embedding).
 
     Vectors link if their cosine is at least ``cosine`` and they share ``shared`` of their
-    ``nearest`` reference points.  The index is fitted on a sample of two times the square
+    ``nearest`` reference points, or all of them if there are fewer.  The index is fitted on a sample of two times the square
     root of the number of vectors, so lists grow with that root too; every vector is
     indexed.  component_id is the smallest vec_id that links lead to, kept marks the
     vectors that have their own.  Equal vectors are compared once and count as linked.
@@ -55,6 +55,8 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, nearest: int = 8, s
     # Reference points that nearly coincide would crowd out all others around a large group.
     points = points[np.tril(points @ points.T, -1).max(axis=1, initial=-1) < cosine - 0.15]
     nearest = min(nearest, max(len(points), 1))
+    # Vectors in a narrow cone may leave a single point, which is then all that a pair can share.
+    shared = min(shared, nearest)
     known = vectors.sparkSession.sparkContext.broadcast(points)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
