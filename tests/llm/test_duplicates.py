@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tradelens.llm import shingle_join
 from tradelens.llm.repeated_text import remove_repeats
 from tradelens.llm.shingle_join import keep_one_of_each, near_duplicates
 from tradelens.llm.vector_neighbors import linked_vectors
@@ -83,6 +84,19 @@ def test_groups_match_a_comparison_of_all_pairs(spark, size, percent, corpus):
     assert [(r["n_shingles"], r["component_id"]) for r in rows] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_many_short_texts_meet_in_small_blocks(spark, monkeypatch):
+    compare = shingle_join.alike
+
+    def bounded(sets, percent):
+        assert len(sets) < 3000, "a task compares too many texts at once"
+        return compare(sets, percent)
+
+    monkeypatch.setattr(shingle_join, "alike", bounded)
+    line = "all of these lines say the same thing but for their last word {}"
+    groups = near_duplicates(table(spark, [line.format(i) for i in range(5000)])).select("component_id").distinct()
+    assert [r["component_id"] for r in groups.collect()] == [0]
+
+
 def test_one_of_each_group_stays_once(spark):
     docs = table(spark, ["a b c d e f", "a b c d e f", None, "", "g h"])
     assert sorted(r["doc_id"] for r in keep_one_of_each(docs.union(docs)).collect()) == [0, 2, 3, 4]

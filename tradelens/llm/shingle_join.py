@@ -29,8 +29,9 @@ KNOWN_FREQUENT = 1 << 17
 SIZE_PER_MATCH = 50
 #: Nodes that share a token and are still counted by pair.
 FEW = 8
-#: Shingles in a block of a group; two blocks meet in one task.
-BLOCK_SHINGLES = 400_000
+#: Shingles and nodes in a block of a group; two blocks meet in one task, which holds a
+#: matrix of all their nodes.
+BLOCK_SHINGLES, BLOCK_NODES = 400_000, 1000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -73,8 +74,9 @@ def alike(sets: list[np.ndarray], percent: int) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     both = np.zeros((len(sets), len(sets)), np.float64)
-    step = 4096
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, step):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    step = min(4096, max(columns, 1))
+    for low in range(0, columns, step):
         a, b = np.searchsorted(column, [low, low + step])
         holds = np.zeros((len(sets), step), np.float32)
         holds[row[a:b], column[a:b] - low] = 1
@@ -158,7 +160,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     sized = stored(guests.join(nodes, "node"), "sized_groups")
-    blocks = sized.groupBy("host").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    wanted = F.greatest(F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_NODES))
+    blocks = sized.groupBy("host").agg(wanted.cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     # A node of block i is in the tasks (i, j) for all j; a task holds two blocks at most.
