@@ -8,7 +8,7 @@ import pytest
 from tradelens.llm.benchmark_leaks import drop_leaked, find_leaks
 from tradelens.llm.licenses import find_licenses, is_free, to_postfix
 from tradelens.llm.mixing import mix_sources, mixed_sizes
-from tradelens.llm.page_text import extract_text
+from tradelens.llm.page_text import extract_text, page_blocks
 from tradelens.llm.quality import keep_good
 from tradelens.llm.token_counts import document_lengths
 from tradelens.llm.toxicity import Lexicon, toxicity_scores
@@ -52,6 +52,20 @@ def test_main_text_of_pages(spark):
     assert all("Home" not in r["text"] and r["text"].endswith("alone") for r in got[3:])
 
 
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        ("<body><div class='content-sidebar-wrap'><article>Text</article><div class='sidebar'>No</div></div>", ["Text"]),
+        ("<body><div class='with-sidebar'><p>Text</p></div>", ["Text"]),
+        ("<body><div id='search'><div>No</div><main><p>Text</p></main><div>No</div></div>", ["Text"]),
+        ("<article><p>A</p><section id='related-work'>B</section><h2 id='search'>C</h2><div class='share-buttons'>No</div></article>", ["A", "B", "C"]),
+        ("<div class='related'><div><article>No</article></div></div><article>Text</article><div class='related-posts'><article>No</article></div>", ["Text"]),
+    ],
+)
+def test_names_of_wrappers_and_sections_cost_no_text(page, blocks):
+    assert page_blocks(page) == ("<article" in page or "<main" in page, blocks)
+
+
 def test_quality_keeps_clean_texts(spark):
     rnd = random.Random(1)
     clean = [prose(rnd, rnd.randint(5, 80)) for _ in range(600)]
