@@ -52,6 +52,20 @@ def test_main_text_of_pages(spark):
     assert all("Home" not in r["text"] and r["text"].endswith("alone") for r in got[3:])
 
 
+def test_phrases_and_revisions_keep_their_text(spark):
+    rnd = random.Random(6)
+
+    def some(n):
+        return " ".join(str(rnd.randrange(10**6)) for _ in range(n))
+
+    article, quoted, phrase = some(80), some(9), some(8)
+    texts = [f"{article} revised {i}" for i in range(4)]
+    texts += [f"{some(30)} {phrase} {some(30)}" + (f" {quoted}" if i < 2 else "") for i in range(6)]
+    rows = [(i, "http://h.example/", f"<body><div>Home and news of the whole day</div><p>{t}</p></body>") for i, t in enumerate(texts)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r["text"] for r in got] == texts
+
+
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
