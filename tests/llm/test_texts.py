@@ -128,6 +128,23 @@ def test_leaks_with_other_numbers(spark):
     assert drop_leaked(docs, bench.limit(0)).count() == 6
 
 
+def test_leaks_of_short_and_dense_items(spark):
+    items = [
+        "Who wrote Hamlet",
+        "What is 12 plus 7 minus 3 plus 4 minus 9",
+        "Add 3 g and 4 kg and 5 mg then tell us how heavy it all is",
+        "the quick fox jumps over that lazy brown dog again",
+        "why do cats purr when they sleep",
+        "how many legs does a spider really have",
+    ]
+    part = " ".join(items[3].split()[1:9])
+    texts = [f"{'so ' * n}and, {t}. Then more words follow" for n in range(4) for t in [*items[:3], part, *items[4:]]]
+    texts += [f"{'so ' * n}and {items[2].replace('3', '8')} then more" for n in range(4)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = sorted((r["doc_id"], r["item_id"]) for r in find_leaks(documents(spark, texts), bench).collect())
+    assert got == [(i, i % 6) for i in range(24)] + [(i, 2) for i in range(24, 28)]
+
+
 def test_mix_reaches_its_targets(spark):
     rnd = random.Random(3)
     rows = [(i, prose(rnd, rnd.randint(1, 40)), s, 1, 0.5) for i, s in enumerate(rnd.choices(["a", "b", "c", None], [9, 1, 5, 5], k=4000))]
