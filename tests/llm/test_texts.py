@@ -104,6 +104,16 @@ def test_lexicon_allows_one_slip_and_discounts_quotes():
     assert np.allclose(found, [1, 1.4, 1, 1, 0.3, 0])
 
 
+def test_ordinary_words_are_no_misspelled_terms(spark):
+    rnd = random.Random(7)
+    # Made up for the test: insults, ordinary words one letter away from them, and misspelled insults.
+    ends = {0: " you loser", 1: " a lower crown", 2: " you clown", 3: ""}
+    texts = [prose(rnd, 30) + ends[i % 4] for i in range(400)] + ["the lower one", "a crown", "what a lsoer", "such a vlown"]
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(400)], "doc_id long, toxic int")
+    rows = toxicity_scores(documents(spark, texts), labels).orderBy("doc_id").collect()
+    assert [r["predicted"] for r in rows] == [1, 0] * 200 + [0, 0, 1, 1]
+
+
 @pytest.mark.parametrize("block", [16, 1 << 20])
 def test_document_lengths_across_blocks(spark, scratch_dir, block):
     rnd = np.random.default_rng(1)
