@@ -21,7 +21,7 @@ def table(spark, texts):
 def corpus() -> list:
     rnd = random.Random(5)
     words = ["".join(rnd.choice("abcdefgé") for _ in range(rnd.randint(1, 7))) for _ in range(300)]
-    some = lambda n: " ".join(rnd.choice(words) for _ in range(n))
+    some = lambda n: " ".join(rnd.choice(words) for _ in range(n))
     shared = [some(rnd.randint(10, 60)) for _ in range(8)]
     texts = [None, "", " ", "One two", "one  two", "a" * 300, "ab " * 80]
     texts += [" ".join(rnd.choice(shared) if rnd.random() < 0.4 else some(rnd.randint(1, 60)) for _ in range(rnd.randint(1, 6))) for _ in range(70)]
@@ -55,7 +55,7 @@ def test_repeats_match_a_count_of_all_windows(spark, length, unit):
 def long_corpus() -> list:
     """Long texts that hold some of a few common passages, and changed copies of them."""
     rnd = random.Random(8)
-    some = lambda n: " ".join(str(rnd.randrange(10**6)) for _ in range(n))
+    some = lambda n: " ".join(str(rnd.randrange(10**6)) for _ in range(n))
     shared = [some(80) for _ in range(4)]
     texts = [" ".join([some(rnd.randint(20, 400)), *rnd.sample(shared, rnd.randint(1, 4)), some(30)]) for _ in range(40)]
     for _ in range(60):

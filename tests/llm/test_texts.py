@@ -129,7 +129,7 @@ def test_document_lengths_across_blocks(spark, scratch_dir, block):
 
 def test_leaks_with_other_numbers(spark):
     item = "A farmer sells 12 apples and 7 pears at the market each day for 3 euros and walks home"
-    inside = lambda t: f"Words before it. {t}. Words behind it"
+    inside = lambda t: f"Words before it. {t}. Words behind it"
     texts = [inside(item), inside(item.replace("12", "40").replace("7", "9")), "A farmer sells nothing at all", None, "", inside(item)]
     docs = documents(spark, texts)
     bench = spark.createDataFrame([(1, item), (2, None), (3, "too short")], "item_id long, text string")

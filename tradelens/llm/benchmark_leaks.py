@@ -137,7 +137,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, step: int
     )
     skipped, begin = F.greatest(-F.col("shift"), F.lit(0)), F.greatest("shift", F.lit(0))
     length = F.least(F.size("item") - skipped, F.size("doc") - begin)
-    part = lambda name, start: F.slice(name, start + 1, length)
+    part = lambda name, start: F.slice(name, start + 1, length)
     pairs = F.arrays_zip(
         part("item", skipped).alias("item"),
         part("doc", begin).alias("doc"),

@@ -18,7 +18,7 @@ def component_labels(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         ends = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("l"))
         to = stored(ends.groupBy(F.col("l.a").alias("node")).agg(F.min("l.b").alias("least")).select("node", F.least("node", "least").alias("to")), "merges")
-        move = lambda df, name: (
+        move = lambda df, name: (
             df.join(to.select(F.col("node").alias(name), F.col("to").alias("__to")), name, "left")
             .withColumn(name, F.coalesce("__to", name))
             .drop("__to")

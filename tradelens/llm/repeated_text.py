@@ -219,7 +219,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, unit: str = "bytes") -> D
 
         return cut
 
-    windows = lambda found, width: found.select(
+    windows = lambda found, width: found.select(
         "doc_id", F.greatest(F.col("at") - F.col("low") - width + 1, F.lit(0)).alias("first"), (F.col("at") - F.col("low")).alias("last")
     )
     units = stored(texts.mapInPandas(anchor_blocks, UNITS), "anchor_blocks")

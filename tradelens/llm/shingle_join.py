@@ -132,7 +132,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     met = postings.groupBy("token").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one <> other")
     matches = stored(postings.join(met.select("token"), "token").distinct(), "matches")
     # A partner has at least ``percent`` of a node's size, so fewer matches than it asks for are too few.
-    asked = lambda n: F.floor(n / SIZE_PER_MATCH) + 1
+    asked = lambda n: F.floor(n / SIZE_PER_MATCH) + 1
     enough = matches.groupBy("node").agg(F.count("*").alias("found"), F.first("n").alias("n"))
     enough = enough.where(F.col("found") >= asked(F.ceil(F.col("n") * percent / 100))).select("node")
     matches = stored(matches.join(enough, "node"), "matches")

@@ -41,7 +41,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, nearest: int = 8, s
     vectors that have their own.  Equal vectors are compared once and count as linked.
     Null or zero vectors, and those with null or non-finite components, link with nothing.
     """
-    fine = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    fine = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.col("embedding").isNotNull() & F.forall("embedding", fine) & F.exists("embedding", lambda x: x != 0)
     own_id = F.coalesce(F.col("vec_id").cast("long"), F.xxhash64("embedding"))
     rows = vectors.select(own_id.alias("vec_id"), F.when(usable, F.col("embedding")).alias("embedding"))
