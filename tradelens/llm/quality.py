@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.repeated_text import SYMBOL, SpanHashes
 from tradelens.llm.scoring import apply_logistic, fit_logistic
-from tradelens.llm.store import document_key, stored
+from tradelens.llm.store import document_key, least_hashes, stored, text_slices
 
 #: What the rules measure, with the rates up to which they vote good and from which bad.
 RULES = {
@@ -118,18 +118,18 @@ def fit_quality(docs: DataFrame, sample: int = 8000) -> QualityModel:
     scorer those ``sample`` documents whose ids have the smallest hashes."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rates, shapes = zip(*map(describe_text, batch["text"]), strict=True) if len(batch) else ((), ())
+        for batch in text_slices(batches):
+            rates, shapes = zip(*map(describe_text, batch["text"]), strict=True)
             pattern = ["".join(map(str, votes(r))) for r in rates]
             features = [np.concatenate(f) for f in zip(rates, shapes, strict=True)]
             yield pd.DataFrame({"key": batch["key"], "pattern": pattern, "features": features})
 
     described = stored(
-        docs.select(F.xxhash64(document_key()).alias("key"), "text").mapInPandas(describe, "key long, pattern string, features array<float>"),
+        docs.select(document_key().alias("key"), "text").mapInPandas(describe, "key long, pattern string, features array<float>"),
         "text_descriptions",
     )
     counted = described.groupBy("pattern").count().toPandas()  # at most 3 ** len(RULES) rows
-    chosen = described.orderBy("key").limit(sample).toPandas()
+    chosen = least_hashes(described, sample, "key").toPandas()
     if not len(chosen):
         return QualityModel(np.zeros(len(RULES) + BUCKETS + 1))
     patterns = np.array([[int(v) for v in p] for p in counted["pattern"]])

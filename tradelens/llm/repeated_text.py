@@ -34,15 +34,27 @@ PLACE = ["doc_id", "zone", "at", "low", "near", "far"]
 ZONES = "doc_id long, zone int, size int, symbols binary, places array<struct<at: int, low: int, near: int, far: int>>"
 SYMBOL = np.random.default_rng(20).integers(0, 1 << 63, 256, dtype=U64) * U64(2) + U64(1)
 BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+#: Powers that a worker keeps; those for longer texts are made when needed.
+TABLE = 1 << 20
 
 
 @cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``2 ** bits`` powers of an odd base and of its inverse modulo 2**64."""
-    inverse = pow(BASE, -1, 1 << 64)
-    return tuple(
-        np.multiply.accumulate(np.concatenate([[U64(1)], np.full((1 << bits) - 1, x, U64)])) for x in (BASE, inverse)
-    )
+def _table(base: int) -> np.ndarray:
+    """The first TABLE powers of ``base`` modulo 2**64."""
+    return np.multiply.accumulate(np.concatenate([[U64(1)], np.full(TABLE - 1, base, U64)]))
+
+
+def _powers(base: int, exponents: np.ndarray | int) -> np.ndarray:
+    """``base`` to the power of each exponent, or of all below a number."""
+    table = _table(base)
+    most = exponents if isinstance(exponents, int) else int(exponents.max(initial=0)) + 1
+    if most <= TABLE:
+        return table[exponents] if isinstance(exponents, np.ndarray) else table[:most]
+    far = np.array([pow(base, i * TABLE, 1 << 64) for i in range(-(-most // TABLE))], U64)
+    if isinstance(exponents, np.ndarray):
+        return table[exponents % TABLE] * far[exponents // TABLE]
+    return np.multiply.outer(far, table).ravel()[:most]
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -55,16 +67,15 @@ class SpanHashes:
     """Hashes of any spans of a symbol array, equal for equal content."""
 
     def __init__(self, symbols: np.ndarray):
-        powers, self.inverse = _powers(max(10, int(len(symbols) + 1).bit_length()))
         self.sums = np.zeros(len(symbols) + 1, U64)
-        np.cumsum(symbols * powers[: len(symbols)], out=self.sums[1:])
+        np.cumsum(symbols * _powers(BASE, len(symbols)), out=self.sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return _mixed((self.sums[end] - self.sums[start]) * self.inverse[start])
+        return _mixed((self.sums[end] - self.sums[start]) * _powers(INVERSE, start))
 
     def all_of(self, size: int) -> np.ndarray:
         """Hashes of the spans of ``size`` symbols at every start."""
-        return _mixed((self.sums[size:] - self.sums[:-size]) * self.inverse[: len(self.sums) - size])
+        return _mixed((self.sums[size:] - self.sums[:-size]) * _powers(INVERSE, max(len(self.sums) - size, 0)))
 
 
 def _extremes(values: np.ndarray, width: int, pick: np.ufunc, pad: int) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.components import component_labels, spanning_links
 from tradelens.llm.repeated_text import SYMBOL, U64, SpanHashes, word_bounds
-from tradelens.llm.store import document_key, stored
+from tradelens.llm.store import document_key, stored, text_slices
 
 #: Frequent tokens that every task knows, 16 bytes each; more would only save work.
 KNOWN_FREQUENT = 1 << 17
@@ -95,7 +95,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     texts = docs.select(document_key().alias("doc_id"), "text")
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in text_slices(batches):
             sets = [shingle_set(t, size) for t in batch["text"]]
             tokens, count = np.unique(np.concatenate(sets or [np.empty(0, U64)]), return_counts=True)
             often = count > max(4, len(sets) // 500)
@@ -114,23 +114,31 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         "document_sets",
     )
     counts = described.select(F.explode("often").alias("t")).groupBy("t.token").agg(F.sum("t.count").alias("n"))
-    top = counts.orderBy(F.desc("n"), "token").limit(KNOWN_FREQUENT).toPandas().sort_values("token")
+    # Counts matter by power of two; the least power from which on there aren't too many is the cut.
+    powers = counts.groupBy(F.floor(F.log2("n")).alias("power")).count().orderBy(F.desc("power")).toPandas()
+    fits = powers["power"][powers["count"].cumsum() <= KNOWN_FREQUENT]
+    top = counts.where(F.col("n") >= 2.0 ** int(fits.min() if len(fits) else 63)).toPandas()
     frequent = top["token"].to_numpy(np.int64).view(U64)
     by_hash = np.argsort(frequent)
     frequent, rank = frequent[by_hash], np.log2(top["n"].to_numpy(np.float64)[by_hash] + 1).astype(np.int64)
     known = docs.sparkSession.sparkContext.broadcast((frequent, rank))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [s for s in (shingle_set(t, size) for t in batch["text"]) if len(s)]
-            tokens = [prefix(s, percent, *known.value) for s in sets]
+        done: set[int] = set()  # a task passes on each set once, however many copies it has
+        for batch in text_slices(batches):
+            sets = {_node(s): s for s in (shingle_set(t, size) for t in batch["text"]) if len(s)}
+            sets = {node: s for node, s in sets.items() if node not in done}
+            done |= sets.keys()
+            tokens = [prefix(s, percent, *known.value) for s in sets.values()]
             if tokens:
-                about = np.array([(_node(s), len(s)) for s in sets], np.int64).repeat([len(t) for t in tokens], axis=0)
+                about = np.array([(node, len(s)) for node, s in sets.items()], np.int64).repeat([len(t) for t in tokens], axis=0)
                 yield pd.DataFrame({"token": np.concatenate(tokens).view(np.int64), "node": about[:, 0], "n": about[:, 1]})
 
-    postings = stored(texts.mapInPandas(look_up, "token long, node long, n int"), "prefixes")
-    met = postings.groupBy("token").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one <> other")
-    matches = stored(postings.join(met.select("token"), "token").distinct(), "matches")
+    # Most tokens belong to one node. They go no further than the one exchange that brings equal ones together.
+    postings = texts.mapInPandas(look_up, "token long, node long, n int")
+    met = Window.partitionBy("token")
+    postings = postings.select("*", F.min("node").over(met).alias("one"), F.max("node").over(met).alias("other"))
+    matches = stored(postings.where("one <> other").select("token", "node", "n").distinct(), "matches")
     # A partner has at least ``percent`` of a node's size, so fewer matches than it asks for are too few.
     asked = lambda n: F.floor(n / SIZE_PER_MATCH) + 1
     enough = matches.groupBy("node").agg(F.count("*").alias("found"), F.first("n").alias("n"))
@@ -169,7 +177,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     seats = sized.join(blocks, "host").groupBy("doc_id", "node").agg(F.flatten(F.collect_list(tasks)).alias("tasks"))
 
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in text_slices(batches):
             yield batch[["node", "tasks"]].assign(shingles=[shingle_set(t, size).tobytes() for t in batch["text"]])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -180,7 +188,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     seat = "array<struct<host: long, low: int, high: int>>"
     links = (
-        texts.join(seats, "doc_id")
+        texts.join(seats.hint("merge"), "doc_id")  # seats grow with the documents, so no task holds them all
         .mapInPandas(load, f"node long, tasks {seat}, shingles binary")
         .select("node", "shingles", F.explode("tasks").alias("task"))
         .select("node", "shingles", "task.*")

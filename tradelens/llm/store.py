@@ -1,13 +1,41 @@
-"""Keys and intermediate tables of the corpus jobs."""
+"""Keys, samples and intermediate tables of the corpus jobs."""
 
-from pyspark.sql import Column
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.storage import stored
 
-__all__ = ["document_key", "stored"]
+__all__ = ["document_key", "least_hashes", "stored", "text_slices"]
+
+#: Characters of text that a task works on at a time; longer texts come alone.
+SLICE_CHARS = 1 << 21
 
 
 def document_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     """The id of a row, or a hash of its text where the id is null."""
     return F.coalesce(F.col(id_col).cast("long"), F.xxhash64(F.col(text_col)))
+
+
+def text_slices(batches: Iterator[pd.DataFrame], text_col: str = "text") -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in parts with about SLICE_CHARS characters each, so that what
+    a task derives from texts doesn't grow with the number of rows in a batch."""
+    for batch in batches:
+        upto = batch[text_col].str.len().fillna(0).astype("int64").cumsum()
+        for _, part in batch.groupby(upto // SLICE_CHARS, sort=False):
+            yield part.reset_index(drop=True)
+
+
+def least_hashes(rows: DataFrame, size: int, key: str) -> DataFrame:
+    """A repeatable sample: the ``size`` rows with the smallest hashes of ``key``.
+
+    A cut that follows from the number of rows leaves hardly more than that for sorting, so
+    what tasks pass on doesn't grow with their number.
+    """
+    share = (size + 8 * math.sqrt(size) + 16) / max(rows.count(), 1)
+    hashed = F.xxhash64(key)
+    few = rows if share >= 1 else rows.where(hashed < int((share - 0.5) * 2**64))
+    return few.orderBy(hashed, key).limit(size)

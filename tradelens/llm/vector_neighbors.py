@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from tradelens.llm.components import component_labels, spanning_links
-from tradelens.llm.store import stored
+from tradelens.llm.store import least_hashes, stored
 
 #: Vectors in a block of an inverted list; two blocks meet in one task.
 BLOCK_VECTORS = 1024
@@ -50,7 +50,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, nearest: int = 8, s
         "distinct_vectors",
     )
     n, dims = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(max(2 * nearest, math.isqrt(4 * n))).select("embedding").toPandas()
+    sample = least_hashes(nodes, max(2 * nearest, math.isqrt(4 * n)), "node").select("embedding").toPandas()
     points = _unit(sample["embedding"], dims or 1)
     # Reference points that nearly coincide would crowd out all others around a large group.
     points = points[np.tril(points @ points.T, -1).max(axis=1, initial=-1) < cosine - 0.15]
