@@ -39,9 +39,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bytes of each document that stand elsewhere too, and a digest of the rest."""
-    cut = remove_repeats(_table(spark, tables_dir, "documents"))
-    return cut.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", "repeats.kept_sha256")
+    """Bytes of each document that stand elsewhere too, with the rest and its digest."""
+    cut = remove_repeats(_table(spark, tables_dir, "documents"), into="__cut")
+    return cut.select("doc_id", *[f"__cut.{c}" for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text")])
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

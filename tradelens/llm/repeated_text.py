@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.store import document_key, stored
+from tradelens.llm.store import document_key, stored, text_slices
 
 U64 = np.uint64
 UNITS = "doc_id long, zone int, at int, low int, near int, far int, core long, stretch long"
@@ -63,6 +63,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(31))
 
 
+#: Shares of the documents with a common passage that are looked at apart.
+SHARES = 32
+
+
 class SpanHashes:
     """Hashes of any spans of a symbol array, equal for equal content."""
 
@@ -162,21 +166,29 @@ def _span_hashes(symbols: np.ndarray) -> SpanHashes:
 
 
 def _sorted_out(units: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One pass: the repeated blocks, and the delegates of those that need a closer look."""
-    shared = (
-        units.groupBy("core")
-        .agg(F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed"))
-        .where("n > 1")
-        .drop("n")
+    """One pass: the repeated blocks, and the delegates of those that need a closer look.
+
+    Blocks go by key and a share of their documents, and what is known of a key goes to all
+    shares that hold it.  So no task gets all blocks of a passage that very many texts have.
+    """
+    units = units.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).cast("int"))
+    held = units.groupBy("core", "share").agg(F.count("*").alias("n"), F.min("stretch").alias("least"), F.max("stretch").alias("most"))
+    shared = held.groupBy("core").agg(
+        F.sum("n").alias("n"), (F.min("least") != F.max("most")).alias("mixed"), F.collect_list("share").alias("shares")
     )
-    met = stored(units.join(shared, "core"), "shared_blocks")
+    shared = shared.where("n > 1").select("core", "mixed", F.explode("shares").alias("share"))
+    met = stored(units.join(shared, ["core", "share"]), "shared_blocks")
     # Any member can speak for those that are alike; all columns come from the same row.
-    alike = met.groupBy("core", "stretch").agg(
-        F.count("*").alias("n"), F.first("mixed").alias("mixed"), *[F.first(c).alias(c) for c in PLACE]
+    alike = met.groupBy("core", "stretch", "share").agg(
+        F.count("*").alias("n"), F.first("mixed").alias("mixed"), F.first(F.struct(*PLACE)).alias("place")
+    )
+    alike = alike.groupBy("core", "stretch").agg(
+        F.sum("n").alias("n"), F.first("mixed").alias("mixed"), F.first("place").alias("place"), F.collect_list("share").alias("shares")
     )
     alike = stored(alike, "like_blocks")
-    repeated = met.join(alike.where("n > 1").select("core", "stretch"), ["core", "stretch"]).select("doc_id", "at", "low")
-    return repeated, alike.where("mixed").select(*PLACE)
+    again = alike.where("n > 1").select("core", "stretch", F.explode("shares").alias("share"))
+    repeated = met.join(again, ["core", "stretch", "share"]).select("doc_id", "at", "low")
+    return repeated, alike.where("mixed").select("place.*")
 
 
 def repeated_spans(docs: DataFrame, length: int = 400, unit: str = "bytes") -> DataFrame:
@@ -190,7 +202,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, unit: str = "bytes") -> D
     texts = docs.select(document_key().alias("doc_id"), "text")
 
     def anchor_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in text_slices(batches):
             found = []
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
                 symbols = symbols_of(text, unit)
@@ -203,7 +215,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, unit: str = "bytes") -> D
 
     def cut_zones(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The stretches around anchors that need a closer look, joined where they overlap."""
-        for batch in batches:
+        for batch in text_slices(batches):
             found = []
             for doc, text, places in zip(batch["doc_id"], batch["text"], batch["places"], strict=True):
                 symbols, places = symbols_of(text, unit), sorted(places, key=lambda p: p["at"])
@@ -285,7 +297,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, unit: str = "bytes", into
     Everything that a window of ``length`` bytes or words covers is removed if the window
     also starts elsewhere, in the same or another document, wherever it stands.  In byte
     units a cut can part a character; kept_text leaves out such remains.  A text without
-    repeats is kept as it is, a null text as null with no bytes.
+    repeats is kept as it is, a null text as null with no bytes.  A column named ``into`` is replaced.
     """
     spans = repeated_spans(docs, length, unit).select(F.col("doc_id").alias("__repeats_id"), "windows")
     joined = docs.join(spans, document_key() == spans["__repeats_id"], "left")
@@ -294,4 +306,4 @@ def remove_repeats(docs: DataFrame, length: int = 400, unit: str = "bytes", into
         return without_repeats(text, windows, length, unit)
 
     fields = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
-    return joined.select(*[docs[c] for c in docs.columns], F.pandas_udf(cut, fields)(docs["text"], spans["windows"]).alias(into))
+    return joined.select(*[docs[c] for c in docs.columns if c != into], F.pandas_udf(cut, fields)(docs["text"], spans["windows"]).alias(into))
