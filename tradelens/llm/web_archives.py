@@ -25,6 +25,8 @@ from tradelens.llm.store import stored
 CHUNK = 1 << 16
 #: Compressed bytes after which a task starts the next archive.
 ARCHIVE_BYTES = 1 << 29
+#: Compression level; higher ones take twice the time for a few percent.
+LEVEL = 3
 #: Shares of a group of equal payloads, so that a large group is spread over tasks.
 SHARES = 64
 PAGE_ID = "<urn:x-page:{}>"
@@ -113,7 +115,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Da
                     if not out:
                         name, n_records = f"pages-{uuid.uuid4().hex}.warc.gz", 0
                         out = store.open_output_stream(f"{root}/{name}", compression=None)
-                    packed, digest, left = zlib.compressobj(wbits=31), hashlib.sha1(), 0 if row.data is None else row.n_bytes
+                    packed, digest, left = zlib.compressobj(LEVEL, wbits=31), hashlib.sha1(), 0 if row.data is None else row.n_bytes
                     out.write(packed.compress(record_head(row, written_at)))
                     n_records += 1
                 if row.data is not None:
