@@ -168,3 +168,32 @@ def test_mix_reaches_its_targets(spark):
     assert mixed.columns == docs.columns
     assert mixed.toPandas()["text"].str.split().str.len().sum() == got["taken"].sum()
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<article><p class='ad'>Buy<p>Real text<p>More</article>", ["Real text", "More"]),
+        ("<article><ul><li class=ad>x<li>y<ul><li>z</ul><li>w</ul>t</article>", ["y", "z", "w", "t"]),
+        ("<article><table><tr><td class=ad>x<td>y<tr><td>z</table></article>", ["y", "z"]),
+        ("<article>a<div class='reader-comments'>c</div><div class='google-ad'>g</div><i class=user-comments>u</i>b</article>", ["a", "b"]),
+        ("<div class='main-sidebar'><article>main</article>more</div>", ["main"]),
+        ("<div class='with-sidebar'><p>text</div>", ["text"]),
+        ("<div role=main>x</div><div>y</div>", ["x"]),
+        ("<article><aside>x<p>y</aside>z<div class=ad>a</article>b", ["z"]),
+    ],
+)
+def test_elements_end_without_end_tags(page, text):
+    assert page_blocks(page)[1] == text
+
+
+def test_one_word_items_drop_no_document(spark):
+    docs = documents(spark, ["Yes, it is so.", "The river ran under nine stone bridges before noon today."])
+    items = spark.createDataFrame([(1, "Yes"), (2, "The river ran under nine stone bridges before noon today.")], "item_id long, text string")
+    assert sorted((r["doc_id"], r["item_id"]) for r in find_leaks(docs, items).collect()) == [(0, 1), (1, 2)]
+    assert [r["doc_id"] for r in drop_leaked(docs, items).collect()] == [0]
+
+
+def test_a_lexicon_holds_any_number_of_letters():
+    terms = ["".join(chr(0x4E00 + 3 * i + k) for k in range(3)) for i in range(300)]
+    assert (Lexicon.of(terms).evidence(terms)[:, 0] > 0).all()

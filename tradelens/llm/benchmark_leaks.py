@@ -170,7 +170,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, step: int
     )
 
 
-def drop_leaked(docs: DataFrame, benchmark: DataFrame, **how) -> DataFrame:
-    """``docs`` without the documents in which ``find_leaks`` finds a benchmark item."""
-    leaked = stored(find_leaks(docs, benchmark, **how).select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked")
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, least_words: int = 5, **how) -> DataFrame:
+    """``docs`` without the documents in which ``find_leaks`` finds a benchmark item.
+
+    Items of fewer than ``least_words`` words, such as "Yes", stand in ordinary texts too.
+    ``find_leaks`` reports them, but no document goes because of them.
+    """
+    found = find_leaks(docs, benchmark, **how).where(F.col("item_words") >= least_words)
+    leaked = stored(found.select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked")
     return docs.join(leaked, document_key() == leaked["leaked_id"], "left_anti")
