@@ -241,9 +241,10 @@ def value_weight_correlation_by_category(records: DataFrame) -> DataFrame:
 
 
 def value_magnitude_histogram(records: DataFrame) -> DataFrame:
-    """Rows per year, flow and decimal order of magnitude of the value."""
+    """Rows per year, flow and decimal order of magnitude of the value; infinite values
+    have none and don't count."""
     return (
-        records.where(is_positive(F.col("trade_usd")))
+        records.where(is_finite_positive(F.col("trade_usd")))
         .groupBy("year", "flow", decimal_magnitude(F.col("trade_usd")).alias("magnitude"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )

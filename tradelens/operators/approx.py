@@ -5,13 +5,16 @@ Each estimate is one grouped aggregate whose per-group state has a fixed size
 (HyperLogLog++ registers, a quantile summary), merged map-side.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.values import is_value
 from tradelens.operators.distribution import cumulative_counts
 from tradelens.operators.joins import null_safe_join
 
+# Copies of one row that are listed at a time when a sample is drawn.
+COPIES = 10_000
+
 
 def approx_distinct_commodities_by_country(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct commodity codes per country (HyperLogLog++)."""
@@ -66,15 +69,24 @@ def stratified_sample(df: DataFrame, key: str, fraction: float = 0.01, seed: int
     """Exactly max(1, round(fraction * n)) rows of every ``key`` group, drawn
     uniformly without replacement.
 
-    Every row gets a draw from a hash of the seed and its content; a group's sample
-    is its rows with the smallest draws, copies of a row in turn.  The same seed gives
-    the same sample of the same rows, however the input is split.  To
-    avoid ranking whole groups, only rows whose draw falls below a per-group
-    threshold with a generous margin are ranked; a group whose margin fell
+    Rows are known by a hash of their content and the number of their copy, and each copy
+    gets a draw of its own from the seed and both; a group's sample is its copies with the
+    smallest draws.  The same seed gives the same sample of the same rows, however the
+    input is split.  To avoid ranking whole groups, only copies whose draw falls below a
+    per-group threshold with a generous margin are ranked; a group whose margin fell
     short is ranked in full, so the count is always exact.
     """
-    drawn = df.withColumn("_draw", (F.xxhash64(F.lit(seed), *df.columns).bitwiseAND((1 << 53) - 1)) / float(1 << 53))
-    sizes = drawn.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+    content = F.struct(F.xxhash64(*df.columns).alias("a"), F.xxhash64(F.lit(1), *df.columns).alias("b"))
+    rows = df.withColumn("_row", content)
+    counts = rows.groupBy(key, "_row").agg(F.count(F.lit(1)).alias("_copies"))
+    # Two steps, so that a row repeated very often doesn't need one long array.
+    many = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(COPIES)))
+    copies = counts.withColumn("_from", many).withColumn(
+        "_copy", F.explode(F.sequence("_from", F.least(F.col("_from") + COPIES, F.col("_copies")) - 1))
+    )
+    draw = F.xxhash64(F.lit(seed), "_row", "_copy").bitwiseAND((1 << 53) - 1) / float(1 << 53)
+    drawn = copies.select(key, "_row", "_copy", draw.alias("_draw"))
+    sizes = counts.groupBy(key).agg(F.sum("_copies").alias("_n")).withColumn(
         "_k", F.greatest(F.lit(1), F.round(F.lit(fraction) * F.col("_n"))).cast("long")
     )
     margin = F.col("_k") + 6 * F.sqrt(F.col("_k")) + 20
@@ -88,9 +100,8 @@ def stratified_sample(df: DataFrame, key: str, fraction: float = 0.01, seed: int
         .drop("_short")
         .where(F.col("_draw") >= F.col("_cut"))
     )
-    copy = F.row_number().over(Window.partitionBy("_draw").orderBy(F.lit(0)))
-    ordered = pool.withColumn("_one", F.lit(1)).withColumn("_order", F.struct("_draw", copy.alias("copy")))
+    ordered = pool.withColumn("_one", F.lit(1)).withColumn("_order", F.struct("_draw", "_row", "_copy"))
     ranked = cumulative_counts(ordered, [key], "_order", "_one")
-    chosen = ranked.where(F.col("n_below") < F.col("_k"))
-    return chosen.select(*df.columns)
-
+    chosen = ranked.where(F.col("n_below") < F.col("_k")).groupBy("_row").agg(F.count(F.lit(1)).cast("int").alias("_times"))
+    found = rows.join(chosen, "_row").distinct()
+    return found.withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(*df.columns)

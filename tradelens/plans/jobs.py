@@ -575,6 +575,16 @@ def mirror_trade_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reconciled_partner_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One agreed value for each trade that the seller, the buyer or both report."""
+    return mirror.reconciled_trade(mirror_trade_comparison(spark, tables_dir))
+
+
+def trade_blocs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's countries grouped around the trading hubs on which their exports depend."""
+    return mirror.trade_blocs(reconciled_partner_trade(spark, tables_dir))
+
+
 def repair_commodity_codes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a valid commodity code and category for every record; return them."""
     out_dir = out_dir or job_folder(spark, "repair_commodity_codes")

@@ -6,6 +6,8 @@ incremental load remembers which files it has committed, so every run loads only
 new files, and a run that stopped half-way is redone without doubling rows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def _judged(validated: DataFrame) -> DataFrame:
     )
 
 
-def _stored_lines(spark: SparkSession, target_dir: str) -> DataFrame:
+def stored_lines(spark: SparkSession, target_dir: str) -> DataFrame:
     """The written lines; the schema is given, as a load of header lines only writes no file."""
     schema = _judged(validate_lines(spark.createDataFrame([], LINE_SCHEMA))).schema
     return spark.read.schema(schema.add("run_id", "string")).parquet(f"{target_dir}/{LINES}")
@@ -50,13 +52,13 @@ def load_lines(lines: DataFrame, target_dir: str, mode: str = "overwrite") -> No
 
 def read_loaded(spark: SparkSession, target_dir: str) -> DataFrame:
     """The typed trade table written by a load."""
-    rows = _stored_lines(spark, target_dir)
+    rows = stored_lines(spark, target_dir)
     return rows.where(F.col("status") == F.lit(LOADED)).select(*PARSED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, target_dir: str) -> DataFrame:
     """The quarantined lines of a load, with their reasons."""
-    rows = _stored_lines(spark, target_dir)
+    rows = stored_lines(spark, target_dir)
     return rows.where(F.col("status") == F.lit(QUARANTINED)).select(*QUARANTINE_COLUMNS)
 
 
@@ -88,13 +90,22 @@ def _committed_files(spark: SparkSession, target_dir: str) -> DataFrame | None:
     return _read_or_none(spark, f"{target_dir}/{MANIFEST}")
 
 
-def load_new_files(spark: SparkSession, lines: DataFrame, target_dir: str, run_id: str) -> int:
+def committed_runs(spark: SparkSession, target_dir: str) -> set[str]:
+    """The runs whose rows count, one for each load that found new files."""
+    committed = _committed_files(spark, target_dir)
+    return set() if committed is None else {r["run_id"] for r in committed.select("run_id").distinct().collect()}
+
+
+def load_new_files(
+    spark: SparkSession, lines: DataFrame, target_dir: str, run_id: str, before_commit: Callable[[], None] | None = None
+) -> int:
     """Load every file of ``lines`` that no earlier run committed; return how many.
 
     Rows go to partitions named after the run, and a file counts as loaded only
     once the manifest row for it is written after its rows.  Rows of a run that
     stopped before its manifest entry are ignored by readers (their run never
-    committed), and the files are loaded again by the next run.
+    committed), and the files are loaded again by the next run.  ``before_commit`` is
+    called between the two; if it raises, the run has loaded nothing.
     """
     committed = _committed_files(spark, target_dir)
     files = lines.select("file_name").distinct()
@@ -107,6 +118,8 @@ def load_new_files(spark: SparkSession, lines: DataFrame, target_dir: str, run_i
     new_lines = lines.join(files, "file_name", "left_semi")
     judged = _judged(validate_lines(new_lines)).withColumn("run_id", F.lit(run_id))
     judged.write.mode("append").partitionBy("run_id", "status").parquet(f"{target_dir}/{LINES}")
+    if before_commit:
+        before_commit()
     files.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{target_dir}/{MANIFEST}")
     return n_files
 
@@ -116,7 +129,7 @@ def read_committed(spark: SparkSession, target_dir: str, status: str = LOADED) -
     committed = _committed_files(spark, target_dir)
     if committed is None:
         raise FileNotFoundError(f"no committed load in {target_dir}")
-    rows = _stored_lines(spark, target_dir).where(F.col("status") == F.lit(status))
+    rows = stored_lines(spark, target_dir).where(F.col("status") == F.lit(status))
     columns = PARSED_COLUMNS if status == LOADED else QUARANTINE_COLUMNS
     return rows.join(committed.select("file_name", "run_id"), ["file_name", "run_id"], "left_semi").select(
         *columns

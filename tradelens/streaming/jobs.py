@@ -13,10 +13,11 @@ earlier attempt: every batch counts exactly once.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.text import is_header, strip_cr
+from tradelens.operators.quality import canonical_countries
 from tradelens.operators.ranking import best_per_group
 from tradelens.schema import PARSED_COLUMNS
 from tradelens.sources.lines import parse_lines, validate_lines
@@ -259,3 +260,64 @@ def stream_windowed_exports_with_watermark(
     path = f"{state_dir}/hourly_exports"
     _run(windows.writeStream.outputMode("append").format("parquet").option("path", path), state_dir, "hourly_exports")
     return spark.read.parquet(path)
+
+
+def _merged_spells(seen: DataFrame, silence: str) -> DataFrame:
+    """Times of ``seen`` (country, first, last) joined to spells, which end where nothing
+    follows for as long as ``silence``."""
+    in_time = Window.partitionBy("country").orderBy("first", "last")
+    before = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("first") >= before + F.expr(f"interval {silence}"), F.lit(True))
+    spells = seen.withColumn("starts", starts).withColumn("spell", F.sum(F.col("starts").cast("int")).over(in_time))
+    return spells.groupBy("country", "spell").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("spell")
+
+
+def _gaps(spells: DataFrame, silence: str) -> DataFrame:
+    """country, last_seen_at and resumed_at of the gaps between spells, and of those that last
+    by the latest time of all, which the row without a country holds."""
+    latest = spells.where("country is null").agg(F.max("last").cast("string")).first()[0]
+    now = F.lit(latest).cast("timestamp_ntz")
+    following = F.lead("first").over(Window.partitionBy("country").orderBy("first"))
+    ended = spells.where("country is not null").select("country", F.col("last").alias("last_seen_at"), following.alias("resumed_at"))
+    lasts = F.col("resumed_at").isNotNull() | (now >= F.col("last_seen_at") + F.expr(f"interval {silence}"))
+    return ended.where(lasts)
+
+
+def stream_delivery_gaps(
+    spark: SparkSession,
+    landing_dir: str,
+    state_dir: str,
+    areas: DataFrame,
+    source: LineSource = line_stream,
+    silence: str = "24 hours",
+) -> DataFrame:
+    """Times in which no data of a listed country arrived for as long as ``silence``.
+
+    The state is one row per country and spell of arrivals without such a gap, so it grows
+    with the gaps, not with the files, and files may come in any order.  Each batch stores
+    the new state and, in ``state_dir/new_gaps``, the gaps that it was the first to find,
+    also while they last.  ``resumed_at`` is null for a gap that lasts by the latest arrival
+    of all files, those without data included.  ``areas`` is the country list.
+    """
+    path, found = f"{state_dir}/spells", f"{state_dir}/new_gaps"
+    schema = "country string, first timestamp_ntz, last timestamp_ntz"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # A batch that is repeated after a stop starts from the state before it, too.
+        earlier = batch.sparkSession.read.schema(schema + ", batch long").parquet(path) if batch_id else None
+        known = earlier.where(F.col("batch") == batch_id - 1).drop("batch") if batch_id else batch.sparkSession.createDataFrame([], schema)
+        rows = parse_lines(batch, keep=("arrived_at",)).select("country", "arrived_at").distinct().persist()
+        names = canonical_countries(rows, areas)
+        seen = rows.join(names, "country").select(F.col("canonical").alias("country"), "arrived_at").distinct()
+        seen = seen.select("country", F.col("arrived_at").alias("first"), F.col("arrived_at").alias("last"))
+        latest = batch.agg(F.max("arrived_at").alias("last")).where("last is not null")
+        clock = known.where("country is null").select("last").union(latest).agg(F.max("last").alias("last")).where("last is not null")
+        spells = _merged_spells(known.where("country is not null").union(seen), silence)
+        spells.union(clock.select(F.lit(None).cast("string"), "last", "last")).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        now = batch.sparkSession.read.schema(schema).parquet(f"{path}/batch={batch_id}")
+        new = _gaps(now, silence).join(_gaps(known, silence), ["country", "last_seen_at"], "left_anti")
+        new.write.mode("overwrite").parquet(f"{found}/batch={batch_id}")
+        rows.unpersist()
+
+    _run(source(spark, landing_dir).writeStream.foreachBatch(update), state_dir, "delivery_gaps")
+    return _gaps(_latest_snapshot(spark, path), silence)
