@@ -23,9 +23,8 @@ ROUNDS_PER_WRITE = 5
 ROUNDING = 1e-12
 
 
-def specialised_exports(records: DataFrame) -> DataFrame:
-    """(country, comm_code) pairs whose share of the country's exports reaches the code's
-    share of all exports."""
+def export_sums(records: DataFrame) -> DataFrame:
+    """Export value ``x`` of each country and code, from positive and finite values."""
     exported = (
         records.where(
             (F.col("flow") == F.lit("Export"))
@@ -36,7 +35,12 @@ def specialised_exports(records: DataFrame) -> DataFrame:
         .groupBy("country", "comm_code")
         .agg(F.sum("trade_usd").alias("x"))
     )
-    exported = stored(exported, "exports_by_country_and_code")
+    return stored(exported, "exports_by_country_and_code")
+
+
+def specialised_exports(exported: DataFrame) -> DataFrame:
+    """(country, comm_code) pairs of ``export_sums`` whose share of the country's exports
+    reaches the code's share of all exports."""
     of_country = exported.groupBy("country").agg(F.sum("x").alias("x_country"))
     of_code = exported.groupBy("comm_code").agg(F.sum("x").alias("x_code"))
     x_all = exported.agg(F.sum("x")).first()[0]
@@ -59,7 +63,7 @@ def fitness_and_complexity(records: DataFrame, rounds: int = 20) -> DataFrame:
     Scaling all scores of a kind only scales what follows from them, so they are divided
     by their mean when they are written and not in each round.
     """
-    links = specialised_exports(records)
+    links = specialised_exports(export_sums(records))
     edges = stored(
         links.select(F.lit(COUNTRY).alias("kind"), F.col("country").alias("name"), F.col("comm_code").alias("other")).union(
             links.select(F.lit(COMMODITY), "comm_code", "country")
@@ -85,3 +89,29 @@ def fitness_and_complexity(records: DataFrame, rounds: int = 20) -> DataFrame:
         if done % ROUNDS_PER_WRITE == 0 or done == rounds:
             scores = _scaled(stored(scores, "fitness_scores"))
     return nodes.join(scores, ["kind", "name"]).select("kind", "name", "n_links", "score")
+
+
+def export_opportunities(records: DataFrame) -> DataFrame:
+    """Codes that a country doesn't specialise in yet, by how close they are to what it does:
+    country, comm_code, export_usd and density.
+
+    Two codes are close if the same countries specialise in both: their number, divided by
+    that of the more common code.  density is the share of a code's closeness to all others
+    that falls on the country's own; pairs without any are left out.  Codes are compared
+    through the countries they share, at most the classification's number of pairs.
+    """
+    exported = export_sums(records)
+    links = stored(specialised_exports(exported), "specialised_exports")
+    common = links.groupBy("comm_code").agg(F.count(F.lit(1)).alias("n"))
+    other = links.select("country", F.col("comm_code").alias("other"))
+    shared = links.join(other, "country").where("comm_code <> other").groupBy("comm_code", "other").agg(F.count(F.lit(1)).alias("both"))
+    close = shared.join(common, "comm_code").join(common.select(F.col("comm_code").alias("other"), F.col("n").alias("n_other")), "other")
+    close = stored(close.select("comm_code", "other", (F.col("both") / F.greatest("n", "n_other")).alias("closeness")), "code_closeness")
+    whole = close.groupBy("comm_code").agg(F.sum("closeness").alias("whole"))
+    own = close.join(other, "other").groupBy("country", "comm_code").agg(F.sum("closeness").alias("own"))
+    return (
+        own.join(links, ["country", "comm_code"], "left_anti")
+        .join(whole, "comm_code")
+        .join(exported, ["country", "comm_code"], "left")
+        .select("country", "comm_code", F.coalesce("x", F.lit(0.0)).alias("export_usd"), (F.col("own") / F.col("whole")).alias("density"))
+    )

@@ -10,6 +10,7 @@ map-side combinable aggregate, so records with many corrections are cheap.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelens.functions.values import no_nan
 from tradelens.operators.distribution import cumulative_counts
 from tradelens.schema import RECORD_COLUMNS
 
@@ -84,6 +85,57 @@ def records_as_of(records: DataFrame, revisions: DataFrame, as_of: str) -> DataF
     return apply_revisions(records.where(F.col("loaded_at") <= t), revisions.where(F.col("revised_at") <= t))
 
 
+def _vintage(time: Column) -> Column:
+    """The first year at whose start ``time`` has passed or is reached."""
+    return F.year(time - F.expr("interval 1 microsecond")) + 1
+
+
+def statistics_vintages(cleaned: DataFrame, revisions: DataFrame, first: int, last: int) -> DataFrame:
+    """Figures per year, country and flow as they stood at the start of each year from
+    ``first`` to ``last``: vintage, year, country, flow, n_records, n_corrected, trade_usd.
+
+    ``cleaned`` holds each record once, as loaded.  A record keeps its value from one vintage
+    to the next unless a correction comes between, so its states, at most one per vintage,
+    are summed by the span of vintages in which they hold, and only those sums are spread
+    over the vintages.
+    """
+    at = F.greatest(_vintage(F.col("revised_at")), F.lit(first))
+    newest = F.max(F.struct("revised_at", "revision_id", "action", "trade_usd")).alias("r")
+    steps = valid_revisions(revisions).withColumn("since", at).where(F.col("since") <= last).groupBy("record_id", "since").agg(newest)
+    state = F.struct("since", F.col("r.action").alias("action"), no_nan(F.col("r.trade_usd")).alias("usd"))
+    steps = steps.groupBy("record_id").agg(F.sort_array(F.collect_list(state)).alias("steps"))
+    loaded = F.struct(F.lit(first).alias("since"), F.lit(None).cast("string").alias("action"), F.col("trade_usd").alias("usd"))
+    states = F.concat(F.array(loaded), F.coalesce("steps", F.array().cast("array<struct<since: int, action: string, usd: double>>")))
+    spans = (
+        cleaned.select("record_id", "year", "country", "flow", "trade_usd", _vintage(F.col("loaded_at")).alias("loaded"))
+        .where((F.col("loaded") <= last) & F.col("year").isNotNull())
+        .join(steps, "record_id", "left")
+        .select("year", "country", "flow", "loaded", states.alias("states"))
+        .select("year", "country", "flow", "loaded", "states", F.posexplode("states").alias("i", "state"))
+        .select(
+            "year",
+            "country",
+            "flow",
+            "state.action",
+            "state.usd",
+            F.greatest("state.since", "loaded").alias("since"),
+            F.coalesce(F.get("states", F.col("i") + 1)["since"] - 1, F.lit(last)).alias("until"),
+        )
+        .where((F.col("since") <= F.col("until")) & ~F.col("action").eqNullSafe(F.lit(DELETE)))
+        .groupBy("year", "country", "flow", "since", "until")
+        .agg(F.count(F.lit(1)).alias("n"), F.count("action").alias("updated"), F.sum("usd").alias("usd"))
+    )
+    return (
+        spans.withColumn("vintage", F.explode(F.sequence("since", "until")))
+        .groupBy("vintage", "year", "country", "flow")
+        .agg(
+            F.sum("n").alias("n_records"),
+            F.sum("updated").alias("n_corrected"),
+            F.coalesce(F.sum("usd"), F.lit(0.0)).alias("trade_usd"),
+        )
+    )
+
+
 def record_value_history(records: DataFrame, revisions: DataFrame) -> DataFrame:
     """Each record's value versions as validity intervals.
 

@@ -563,6 +563,26 @@ def country_fitness_and_complexity(spark: SparkSession, tables_dir: str) -> Data
     return complexity.fitness_and_complexity(_records(spark, tables_dir))
 
 
+def export_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes that each country could export next, close to what it already does well."""
+    details = quality.detail_rows(_records(spark, tables_dir))
+    names = quality.canonical_countries(details, tables.country_areas(spark, tables_dir))
+    used = revisions.dedupe_records(details, "country", "comm_code", "commodity", "flow", "trade_usd")
+    cleaned = quality.with_canonical_names(used, names)
+    repaired = code_repair.with_repaired_codes(cleaned, tables.commodity_codes(spark, tables_dir))
+    known = repaired.where(F.col("repaired_code").isNotNull())
+    return complexity.export_opportunities(known.select("country", "flow", "trade_usd", F.col("repaired_code").alias("comm_code")))
+
+
+def trade_statistics_vintages(spark: SparkSession, tables_dir: str, first: int = 2002, last: int = 2023) -> DataFrame:
+    """Trade figures as they stood at the start of each year from ``first`` to ``last``."""
+    details = quality.detail_rows(_records(spark, tables_dir)).where(F.col("year").isNotNull())
+    names = quality.canonical_countries(details, tables.country_areas(spark, tables_dir))
+    used = revisions.dedupe_records(details, "year", "country", "flow", "trade_usd", "loaded_at")
+    cleaned = quality.with_canonical_names(used, names)
+    return revisions.statistics_vintages(cleaned, _revisions(spark, tables_dir), first, last)
+
+
 def export_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly change of each country's export prices, apart from quantities."""
     return analytics.export_price_index(_records(spark, tables_dir))
