@@ -9,10 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradelens.llm.files import open_storage
+from tradelens.llm.store import stored
+
 
 def document_lengths(
     spark: SparkSession, folder: str, separator: int, width: int = 2, block_bytes: int = 32 << 20
@@ -32,16 +34,18 @@ def document_lengths(
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                store, path = fs.FileSystem.from_uri(row.path)
+                store, path = open_storage(row.path)
                 with store.open_input_file(path) as file:
                     data = file.read_at(min(block, row.tokens - row.first) * width, row.first * width)
                 ends = np.flatnonzero(np.frombuffer(data, f"<u{width}") == separator) + row.first
                 yield pd.DataFrame({"path": [row.path], "tokens": [row.tokens], "first": [row.first], "ends": [ends]})
 
-    found = blocks.repartition("path", "first").mapInPandas(search, "path string, tokens long, first long, ends array<long>")
-    in_file = Window.partitionBy("path").orderBy("first")
-    earlier = F.max(F.element_at("ends", F.when(F.size("ends") > 0, -1))).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    stitched = found.select("path", "tokens", "first", "ends", F.coalesce(earlier, F.lit(-1)).alias("before"))
+    found = stored(blocks.repartition("path", "first").mapInPandas(search, "path string, tokens long, first long, ends array<long>"), "separators")
+    # The scan takes one number per block, however many documents it holds.
+    in_file = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    last_end = F.element_at("ends", F.when(F.size("ends") > 0, -1)).alias("last_end")
+    scanned = found.select("path", "first", last_end).select("path", "first", F.coalesce(F.max("last_end").over(in_file), F.lit(-1)).alias("before"))
+    stitched = found.join(scanned, ["path", "first"])
     # The last block also closes the document that has no separator behind it.
     last = F.col("first") + block >= F.col("tokens")
     newest = F.coalesce(F.element_at("ends", F.when(F.size("ends") > 0, -1)), "before")
