@@ -215,3 +215,14 @@ def test_sample_and_distinct_estimates_on_odd_rows(spark):
     }
     assert est.keys() == exact.keys()
     assert all(abs(est[c] - exact[c]) <= 0.05 * exact[c] for c in exact)
+
+
+def test_clusters_of_few_countries(spark):
+    rows = [("A", "Export", "x", 1.0, "1"), ("A", "Export", "y", 3.0, "1"), ("B", "Export", "x", 2.0, "1")]
+    exports = spark.createDataFrame(rows, "country string, flow string, category string, trade_usd double, comm_code string")
+    got = {r["country"]: r for r in models.country_export_profile_clusters(exports).collect()}
+    assert (got["A"]["top_category"], got["A"]["top_share"], got["B"]["top_share"]) == ("y", 0.75, 1.0)
+    assert got["A"]["cluster"] != got["B"]["cluster"]
+    (one,) = models.country_export_profile_clusters(exports.where("country = 'A'")).collect()
+    assert one["distance"] == pytest.approx(0)
+    assert models.country_export_profile_clusters(exports.limit(0)).count() == 0

@@ -9,8 +9,8 @@ partitioned data without gathering it on one machine.
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,53 +53,35 @@ def impute_missing_quantity(records: DataFrame) -> DataFrame:
 def country_export_profile_clusters(records: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Countries grouped by the category mix of their exports (k-means on shares).
 
-    ``k`` is capped by the number of countries (at least two clusters are fitted
-    when there are two countries or more).
     Each country's feature vector holds the share of each category in its total
     export value; the result names the cluster, the country's top category and
-    its share, and the distance to the cluster centre.
+    its share, and the distance to the cluster centre.  There are at most ``k``
+    clusters, two at least, and no more than countries.
     """
     rows = export_rows(records).where(F.col("category").isNotNull() & is_positive(F.col("trade_usd")))
-    by_cat = rows.groupBy("country", "category").agg(F.sum(usd()).alias("v"))
-    # Categories are commodity chapters, a list of about a hundred labels that does
-    # not grow with the data; they name the feature columns.
-    categories = [r["category"] for r in by_cat.select("category").distinct().orderBy("category").collect()]
-    shares = (
-        by_cat.groupBy("country")
-        .pivot("category", categories)
-        .agg(F.first("v"))
-        .na.fill(0.0)
-    )
-    total = sum((F.col(f"`{c}`") for c in categories), F.lit(0.0))
-    feats = shares.select("country", *[(F.col(f"`{c}`") / total).alias(f"c{i}") for i, c in enumerate(categories)])
-    assembler = VectorAssembler(inputCols=[f"c{i}" for i in range(len(categories))], outputCol="features")
-    # k-means passes over its input once per iteration; the per-country feature
-    # table is small, so it is materialized once instead of re-aggregating the
-    # records on every pass.
-    vec = assembler.transform(feats).checkpoint(eager=True)
-    n_countries = vec.count()
-    if n_countries < 2:
-        k = 1
-        vec = vec.withColumn("cluster", F.lit(0))
-        centres_list = [row["features"].toArray() for row in vec.select("features").collect()]
-    else:
-        k = max(2, min(k, n_countries))
-        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
-        vec = model.transform(vec)
-        centres_list = model.clusterCenters()
-    centres = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres_list])
-    out = vec.withColumn("_f", vector_to_array(F.col("features")))
-    centre = F.element_at(centres, F.col("cluster") + 1)
-    squares = F.zip_with(F.col("_f"), centre, lambda a, b: (a - b) * (a - b))
-    dist = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, x: acc + x))
-    top = F.array_max(F.array(*[F.struct(F.col(f"c{i}").alias("s"), F.lit(c).alias("category")) for i, c in enumerate(categories)]))
-    return out.select(
-        "country",
-        F.col("cluster").cast("int").alias("cluster"),
-        top["category"].alias("top_category"),
-        top["s"].alias("top_share"),
-        dist.alias("distance"),
+    by_category = rows.groupBy("country", "category").agg(F.sum(usd()).alias("v"))
+    # Categories are commodity chapters, about a hundred labels that don't grow with the data.
+    categories = by_category.agg(F.sort_array(F.collect_set("category"))).first()[0]
+    profiles = by_category.groupBy("country").agg(
+        F.map_from_entries(F.collect_list(F.struct("category", "v"))).alias("of"),
+        F.sum("v").alias("total"),
+        F.max(F.struct("v", "category")).alias("top"),
     )
+    labels = F.lit(categories) if categories else F.array().cast("array<string>")
+    shares = F.transform(labels, lambda c: F.coalesce(F.try_element_at("of", c), F.lit(0.0)) / F.col("total"))
+    # k-means passes over its input once per iteration, so the small table is written once.
+    vectors = profiles.select(
+        "country", array_to_vector(shares).alias("features"), F.col("top.category").alias("top_category"), (F.col("top.v") / F.col("total")).alias("top_share")
+    ).checkpoint(eager=True)
+    n_countries = vectors.count()
+    if not n_countries:
+        return vectors.select("country", F.lit(0).alias("cluster"), "top_category", "top_share", F.lit(0.0).alias("distance"))
+    # k-means needs two rows. Counting every country twice moves no centre and provides them for one alone.
+    model = KMeans(k=max(2, min(k, n_countries)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors.union(vectors))
+    centres = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.clusterCenters()])
+    squares = F.zip_with(vector_to_array("features"), F.element_at(centres, F.col("cluster") + 1), lambda a, b: (a - b) * (a - b))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda sum_, x: sum_ + x))
+    return model.transform(vectors).select("country", F.col("cluster").cast("int").alias("cluster"), "top_category", "top_share", distance.alias("distance"))
 
 
 def category_classifier() -> Pipeline:
