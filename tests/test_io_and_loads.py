@@ -109,6 +109,18 @@ def test_incremental_load_resumes_without_loss_or_repeats(spark, scratch_dir):
     assert final.groupBy("file_name").count().where("count != 2").count() == 0
 
 
+def test_lines_loaded_before_are_not_read_again(spark, scratch_dir):
+    days = {f"2020-01-0{d}.csv": with_header([f"X;2016;1;X;Export;{d};1;u;1;c"] * d) for d in range(1, 6)}
+    line_table(spark, days).repartitionByRange(5, "file_name").write.partitionBy("file_name").parquet(f"{scratch_dir}/inbox")
+    inbox = spark.read.parquet(f"{scratch_dir}/inbox")
+    done = spark.createDataFrame([(f"2020-01-0{d}.csv",) for d in (1, 2, 3)], "file_name string")
+    n_files, _, lines = loads.new_files(inbox, done)
+    assert n_files == 2 and lines.count() == 11
+    scan = lines._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+    assert "2020-01-04.csv" in scan and "2020-01-05.csv" in scan
+    assert loads.new_files(inbox, inbox)[0] == 0
+
+
 def test_refresh_counts_each_file_once(spark, scratch_dir):
     lines = line_table(spark, {"a": with_header(["X;2016;1;X;Export;1;1;u;1;c"]), "b": with_header(["X;2016;1;X;Export;1;1;u;1;c", "X;2015;1;X;Import;1;1;u;1;c"])})
     loads.refresh_year_flow_counts(spark, lines.where("file_name = 'a'"), scratch_dir, jobs.run_id())

@@ -96,6 +96,22 @@ def committed_runs(spark: SparkSession, target_dir: str) -> set[str]:
     return set() if committed is None else {r["run_id"] for r in committed.select("run_id").distinct().collect()}
 
 
+def new_files(lines: DataFrame, done: DataFrame | None) -> tuple[int, DataFrame, DataFrame]:
+    """The files of ``lines`` that ``done`` doesn't name: how many, their names and their lines.
+
+    Finding them reads the names alone.  The lines are then read within the first and
+    last new name, so the scan skips folders and blocks that hold only files with
+    earlier or later names; where names follow time, that is everything loaded before.
+    """
+    files = lines.select("file_name").distinct().where(F.col("file_name").isNotNull())
+    if done is not None:
+        files = files.join(done.select("file_name"), "file_name", "left_anti")
+    files = files.checkpoint(eager=True)
+    n_files, first, last = files.agg(F.count(F.lit(1)), F.min("file_name"), F.max("file_name")).first()
+    in_range = lines.where(F.col("file_name").between(F.lit(first), F.lit(last)))
+    return n_files, files, in_range.join(files, "file_name", "left_semi")
+
+
 def load_new_files(
     spark: SparkSession, lines: DataFrame, target_dir: str, run_id: str, before_commit: Callable[[], None] | None = None
 ) -> int:
@@ -107,15 +123,9 @@ def load_new_files(
     committed), and the files are loaded again by the next run.  ``before_commit`` is
     called between the two; if it raises, the run has loaded nothing.
     """
-    committed = _committed_files(spark, target_dir)
-    files = lines.select("file_name").distinct()
-    if committed is not None:
-        files = files.join(committed.select("file_name"), "file_name", "left_anti")
-    files = files.checkpoint(eager=True)
-    n_files = files.count()
+    n_files, files, new_lines = new_files(lines, _committed_files(spark, target_dir))
     if n_files == 0:
         return 0
-    new_lines = lines.join(files, "file_name", "left_semi")
     judged = _judged(validate_lines(new_lines)).withColumn("run_id", F.lit(run_id))
     judged.write.mode("append").partitionBy("run_id", "status").parquet(f"{target_dir}/{LINES}")
     if before_commit:
@@ -151,14 +161,10 @@ def refresh_year_flow_counts(spark: SparkSession, lines: DataFrame, state_dir: s
     from tradelens.operators.aggregates import count_by_year_flow
 
     counted = _read_or_none(spark, f"{state_dir}/{COUNTED}")
-    files = lines.select("file_name").distinct()
-    if counted is not None:
-        files = files.join(counted.select("file_name"), "file_name", "left_anti")
-    files = files.checkpoint(eager=True)
-    n_files = files.count()
+    n_files, files, new_lines = new_files(lines, counted)
     if n_files == 0:
         return 0
-    fresh = count_by_year_flow(parse_lines(lines.join(files, "file_name", "left_semi")))
+    fresh = count_by_year_flow(parse_lines(new_lines))
     previous = read_year_flow_report(spark, state_dir) if counted is not None else None
     if previous is not None:
         merged = (
