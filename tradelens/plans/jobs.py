@@ -21,12 +21,13 @@ from tradelens.operators import (
     hierarchy,
     mirror,
     models,
+    price_levels,
     quality,
     ranking,
     revisions,
     robust,
 )
-from tradelens.plans import loads, reports
+from tradelens.plans import code_arrivals, loads, reports
 from tradelens.schema import TRADE_COLUMNS
 from tradelens.sources import lines as line_source
 from tradelens.sources import tables, writers
@@ -403,6 +404,18 @@ def orphan_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- data quality ------------------------------------------------------------------------
 
 
+def distinct_codes_by_arrival(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Estimated different codes per day of arrival and up to it; adds new files to stored sketches."""
+    state_dir = state_dir or job_folder(spark, "distinct_codes_by_arrival")
+    code_arrivals.add_code_sketches(spark, tables.inbox_lines(spark, tables_dir), state_dir, run_id())
+    return code_arrivals.distinct_codes_by_arrival(spark, state_dir)
+
+
+def unit_value_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years in which a code's value per unit moves to another level and stays there."""
+    return price_levels.unit_value_breaks(_records(spark, tables_dir))
+
+
 def unknown_commodity_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trade codes the classification does not know, with a repair hint."""
     return quality.unknown_commodity_codes(_records(spark, tables_dir), tables.commodity_codes(spark, tables_dir))

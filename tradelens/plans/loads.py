@@ -87,7 +87,7 @@ def read_whole_files(spark: SparkSession, target_dir: str) -> DataFrame:
 
 
 def _committed_files(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    return _read_or_none(spark, f"{target_dir}/{MANIFEST}")
+    return read_or_none(spark, f"{target_dir}/{MANIFEST}")
 
 
 def committed_runs(spark: SparkSession, target_dir: str) -> set[str]:
@@ -160,7 +160,7 @@ def refresh_year_flow_counts(spark: SparkSession, lines: DataFrame, state_dir: s
     """
     from tradelens.operators.aggregates import count_by_year_flow
 
-    counted = _read_or_none(spark, f"{state_dir}/{COUNTED}")
+    counted = read_or_none(spark, f"{state_dir}/{COUNTED}")
     n_files, files, new_lines = new_files(lines, counted)
     if n_files == 0:
         return 0
@@ -181,7 +181,7 @@ def refresh_year_flow_counts(spark: SparkSession, lines: DataFrame, state_dir: s
 
 def read_year_flow_report(spark: SparkSession, state_dir: str) -> DataFrame:
     """The newest committed version of the stored (year, flow) report."""
-    counted = _read_or_none(spark, f"{state_dir}/{COUNTED}")
+    counted = read_or_none(spark, f"{state_dir}/{COUNTED}")
     if counted is None:
         raise FileNotFoundError(f"no committed report in {state_dir}")
     latest = counted.agg(F.max("version").alias("version"))
@@ -192,7 +192,7 @@ def read_year_flow_report(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except Exception as err:
