@@ -1,4 +1,5 @@
-"""Price levels against all possible divisions, and stored sketches against exact counts.
+"""Price levels against all possible divisions, stored sketches against exact counts, and
+rules between columns by hand.
 All rows are made up for the tests."""
 
 import math
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.lines import line_table, with_header
+from tradelens.operators.dependencies import column_dependencies
 from tradelens.operators.price_levels import MEDIAN_STEP, unit_value_breaks
 from tradelens.plans.code_arrivals import SKETCHES, add_code_sketches, distinct_codes_by_arrival
 
@@ -100,3 +102,15 @@ def test_sketches_merge_across_runs(spark, scratch_dir):
     assert len(got) == 3
     for found, expected in zip(got, exact):
         assert found == pytest.approx(expected, rel=0.04)
+
+
+def test_rules_between_columns_by_hand(spark):
+    rows = [("1", "a", "k")] * 3 + [("2", "a", "k"), ("3", "b", "k"), ("3", None, "k"), (None, "b", "k"), (None, "b", "k")]
+    table = spark.createDataFrame(rows, "code string, name string, constant string")
+    got = {(r[0], r[1]): tuple(r)[2:] for r in column_dependencies(table, ("code", "name", "constant")).collect()}
+    assert len(got) == 6
+    # Code 3 has two names.  Guessing "a" misses 4 of 8 names, guessing by code misses 1.
+    assert got["code", "name"] == (8, 4, 1, 1, 0.75)
+    assert got["name", "code"] == (8, 3, 2, 2, 0.6)
+    assert got["code", "constant"] == (8, 4, 0, 0, None)
+    assert column_dependencies(table.limit(0), ("code", "name")).collect() == []

@@ -17,6 +17,7 @@ from tradelens.operators import (
     approx,
     code_repair,
     complexity,
+    dependencies,
     filters,
     hierarchy,
     mirror,
@@ -446,6 +447,11 @@ def duplicate_content_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_content_groups(_records(spark, tables_dir))
 
 
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each descriptive column decides each other one, and the rows that break the rule."""
+    return dependencies.column_dependencies(_records(spark, tables_dir))
+
+
 def column_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls, empty strings, NaN and distinct values per column."""
     return quality.column_quality_profile(_records(spark, tables_dir))
