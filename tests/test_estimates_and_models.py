@@ -226,3 +226,17 @@ def test_clusters_of_few_countries(spark):
     (one,) = models.country_export_profile_clusters(exports.where("country = 'A'")).collect()
     assert one["distance"] == pytest.approx(0)
     assert models.country_export_profile_clusters(exports.limit(0)).count() == 0
+
+
+def test_trimming_reads_the_values_a_few_times(spark, monkeypatch):
+    # Made up for the test: values spread over many magnitudes, so that about thirty rounds are needed.
+    rows = spark.range(20_000).select((F.col("id") % 2).alias("g"), F.exp(F.col("id") / 1000).alias("v"))
+    passes = []
+    monkeypatch.setattr(robust, "stored", lambda df, job, store=robust.stored: (passes.append(job), store(df, job))[1])
+    got = robust.iterative_trimmed_mean(rows, ["g"], "v").collect()
+    for r, v in ((r, np.exp(np.arange(r["g"], 20_000, 2) / 1000)) for r in got):
+        rounds, size = 1, len(v)
+        while not (keep := np.abs(v - v.mean()) <= 3 * v.std()).all():
+            v, rounds = v[keep], rounds + 1
+        assert (r["n_kept"], r["n_removed"], r["n_rounds"]) == (len(v), size - len(v), rounds)
+        assert passes.count("slices") < rounds / 2
