@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tradelens.llm.benchmark_leaks import drop_leaked, find_leaks
@@ -11,7 +12,7 @@ from tradelens.llm.mixing import mix_sources, mixed_sizes
 from tradelens.llm.page_text import extract_text, page_blocks
 from tradelens.llm.quality import keep_good
 from tradelens.llm.token_counts import document_lengths
-from tradelens.llm.toxicity import Lexicon, toxicity_scores
+from tradelens.llm.toxicity import Lexicon, fit_toxicity, toxicity_scores
 
 DOCS = "doc_id long, text string, source string, n int, score double"
 WORDS = ["river", "stone", "light", "under", "green", "window", "paper", "music", "garden", "winter", "letter", "road"]
@@ -98,6 +99,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r["predicted"] for r in toxicity_scores(documents(spark, texts), labels.limit(0)).collect()} == {0}
 
 
+def test_every_label_is_learned_from(spark):
+    # Made up for the test: a rare insult in 8 of 24,000 labelled texts, 4 of them with another one.
+    rare = set(range(0, 24_000, 3000))
+    texts = [f"words {i}" + " you blockhead" * (i % 100 == 1 or i % 6000 == 0) + " you knucklehead" * (i in rare) for i in range(24_000)]
+    docs = documents(spark, [*texts, "a knucklehead", "a blockhead", "a word"])
+    labels = spark.createDataFrame([(i, int("head" in t)) for i, t in enumerate(texts)], "doc_id long, toxic int")
+    model = fit_toxicity(docs, labels)
+    assert list(model.score(pd.Series(["a knucklehead", "a blockhead", "a word"])) >= 0.5) == [True, True, False]
+
+
 def test_lexicon_allows_one_slip_and_discounts_quotes():
     lexicon = Lexicon.of(["blockhead", "oaf", "knav*"])
     found = lexicon.evidence(["blockhead", "blokhead blockheads", "off oaf", "knavish", 'he said "you oaf" then', ""])[:, 0]
