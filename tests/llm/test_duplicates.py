@@ -1,12 +1,14 @@
 """Repeated passages, near duplicates and vector neighbours against brute force, on made-up texts."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from tradelens.llm import shingle_join
+from tradelens.llm.components import spanning_links
 from tradelens.llm.repeated_text import remove_repeats
 from tradelens.llm.shingle_join import keep_one_of_each, near_duplicates
 from tradelens.llm.vector_neighbors import linked_vectors
@@ -132,3 +134,13 @@ def test_empty_tables(spark):
     none = table(spark, []).limit(0)
     assert remove_repeats(none).count() == near_duplicates(none).count() == 0
     assert linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_a_block_of_many_texts_needs_little_memory():
+    sets = [np.arange(i // 2 * 3, i // 2 * 3 + 20, dtype=np.uint64) for i in range(2 * shingle_join.BLOCK_NODES)]
+    tracemalloc.start()
+    links = spanning_links(shingle_join.alike(sets, 80))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links == [(i + 1, i) for i in range(0, len(sets), 2)]
+    assert peak < 80e6
