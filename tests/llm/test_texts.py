@@ -102,7 +102,7 @@ def test_toxicity_on_held_out_texts(spark):
 def test_every_label_is_learned_from(spark):
     # Made up for the test: a rare insult in 8 of 24,000 labelled texts, 4 of them with another one.
     rare = set(range(0, 24_000, 3000))
-    texts = [f"words {i}" + " you blockhead" * (i % 100 == 1 or i % 6000 == 0) + " you knucklehead" * (i in rare) for i in range(24_000)]
+    texts = [f"words {i}" + " blockhead" * (i % 100 == 1 or i % 6000 == 0) + " knucklehead" * (i in rare) for i in range(24_000)]
     docs = documents(spark, [*texts, "a knucklehead", "a blockhead", "a word"])
     labels = spark.createDataFrame([(i, int("head" in t)) for i, t in enumerate(texts)], "doc_id long, toxic int")
     model = fit_toxicity(docs, labels)
