@@ -116,7 +116,9 @@ def test_lines_loaded_before_are_not_read_again(spark, scratch_dir):
     done = spark.createDataFrame([(f"2020-01-0{d}.csv",) for d in (1, 2, 3)], "file_name string")
     n_files, _, lines = loads.new_files(inbox, done)
     assert n_files == 2 and lines.count() == 11
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)  # plans cut longer filters short
     scan = lines._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "2020-01-04.csv" in scan and "2020-01-05.csv" in scan
     assert loads.new_files(inbox, inbox)[0] == 0
 
