@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tradelens.llm import page_text
 from tradelens.llm.benchmark_leaks import drop_leaked, find_leaks
 from tradelens.llm.licenses import find_licenses, is_free, to_postfix
 from tradelens.llm.mixing import mix_sources, mixed_sizes
@@ -53,6 +54,17 @@ def test_main_text_of_pages(spark):
     assert all("Home" not in r["text"] and r["text"].endswith("alone") for r in got[3:])
 
 
+@pytest.mark.parametrize("part_chars", [1 << 23, 4000])
+def test_boilerplate_within_articles(spark, monkeypatch, part_chars):
+    monkeypatch.setattr(page_text, "PART_CHARS", part_chars)
+    rnd = random.Random(8)
+    texts = [" ".join(str(rnd.randrange(10**6)) for _ in range(40)) for _ in range(40)]
+    page = "<body><article><p>{}</p><p>Read more of our stories every day of the week</p></article></body>"
+    rows = [(i, "http://h.example/", page.format(t)) for i, t in enumerate(texts)] + [(40, "http://other.example/", page.format("alone"))]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r["text"] for r in got] == [*texts, "alone\nRead more of our stories every day of the week"]
+
+
 def test_phrases_and_revisions_keep_their_text(spark):
     rnd = random.Random(6)
 
