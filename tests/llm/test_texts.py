@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tradelens.llm import page_text
 from tradelens.llm.benchmark_leaks import drop_leaked, find_leaks
@@ -12,6 +13,7 @@ from tradelens.llm.licenses import find_licenses, is_free, to_postfix
 from tradelens.llm.mixing import mix_sources, mixed_sizes
 from tradelens.llm.page_text import extract_text, page_blocks
 from tradelens.llm.quality import keep_good
+from tradelens.llm.store import likely_among
 from tradelens.llm.token_counts import document_lengths
 from tradelens.llm.toxicity import Lexicon, fit_toxicity, toxicity_scores
 
@@ -111,6 +113,13 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r["predicted"] for r in toxicity_scores(documents(spark, texts), labels.limit(0)).collect()} == {0}
 
 
+def test_few_rows_without_a_match_reach_a_join(spark):
+    keys = spark.range(0, 60_000, 3).select(F.col("id").cast("int").alias("key"))
+    kept = {r["id"] for r in likely_among(spark.range(60_000), "id", keys).collect()}
+    assert set(range(0, 60_000, 3)) <= kept and len(kept) < 26_000
+    assert likely_among(spark.range(9), "id", keys.limit(0)).count() == 0
+
+
 def test_every_label_is_learned_from(spark):
     # Made up for the test: a rare insult in 8 of 24,000 labelled texts, 4 of them with another one.
     rare = set(range(0, 24_000, 3000))
