@@ -86,6 +86,15 @@ def test_groups_match_a_comparison_of_all_pairs(spark, size, percent, corpus):
     assert [(r["n_shingles"], r["component_id"]) for r in rows] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_a_set_holds_each_run_of_words_once_in_order():
+    text = "to be or Not to be or not to be"
+    hashes = shingle_join.shingle_set(text, 2)
+    assert len(hashes) == 4 and (hashes[1:] > hashes[:-1]).all()  # to be, be or, or not, not to
+    assert (hashes == shingle_join.shingle_set("be or not to be or", 2)).all()
+    assert len(shingle_join.shingle_set("be", 2)) == 1
+    assert not len(shingle_join.shingle_set(" ", 2)) and not len(shingle_join.shingle_set(None, 2))
+
+
 def test_many_short_texts_meet_in_small_blocks(spark, monkeypatch):
     compare = shingle_join.alike
 

op7_shingle_join: find distinct shingles by sorting

Symptom: most CPU time of op7_shingle_join goes into the Python workers, which build each text's set of shingles twice.
Evidence: a profile shows that almost half of shingle_set is np.unique, which fills a hash table before it sorts; the key of a set takes another tenth.
Fix: sort the hashes and drop equal neighbours, and take the sum of a set's hashes as its key.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1010 -> 603 s, shuffle 2.10 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.06 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6861 -> 3840 s, shuffle 36.32 -> 36.24 GB, spill 0.00 -> 0.00 GB, read 21.20 -> 21.20 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 506 -> 483 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -44,14 +44,14 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     if not len(starts):
         return np.empty(0, U64)
     words = SpanHashes(SpanHashes(SYMBOL[data]).of(starts, ends))
-    return np.unique(words.all_of(min(size, len(starts))))
+    # np.unique would put all hashes into a hash table before it sorts them.
+    hashes = np.sort(words.all_of(min(size, len(starts))))
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
 
 def _node(shingles: np.ndarray) -> int | None:
-    """A number that stands for the whole set."""
-    if not len(shingles):
-        return None
-    return int(SpanHashes(shingles).of(np.array([0]), np.array([len(shingles)])).view(np.int64)[0])
+    """A number that stands for the whole set: the sum of its hashes modulo 2**64."""
+    return int(shingles.sum().view(np.int64)) if len(shingles) else None
 
 
 def prefix(shingles: np.ndarray, percent: int, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
