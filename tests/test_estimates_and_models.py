@@ -187,6 +187,26 @@ def test_ranks_and_medians_match_pandas(records):
     assert all(math.isclose(medians[k], expected[k], rel_tol=1e-12) for k in medians)
 
 
+def test_ranks_and_medians_of_a_group_in_many_parts(spark):
+    from tradelens.operators import distribution
+
+    values = [float(i * 7 % 50) for i in range(401)] + [float("inf"), -1.0, 0.0]
+    rows = [(1, None, v) for v in values] + [(1, "a", 3.0)] + [(None, "b", v) for v in (2.0, 2.0, 5.0)] + [(2, "c", 9.0)] * 300
+    df = spark.createDataFrame(rows, "k int, g string, v double")
+    groups = {}
+    for k, g, v in rows:
+        groups.setdefault((k, g), []).append(v)
+    expected = [(k, g, v, len(x := groups[k, g]), sum(o < v for o in x) / max(len(x) - 1, 1)) for k, g, v in rows]
+    ranked = distribution.percent_rank_within(df, ["k", "g"], "v")
+    got = [(r["k"], r["g"], r["v"], r["n_group"], r["pct_rank"]) for r in ranked.collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    assert not any("v#" in line for line in ranked._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line)
+    medians = {(r["k"], r["g"]): r["median"] for r in distribution.group_medians(df, ["k", "g"], "v").collect()}
+    assert medians == {key: float(np.median(x)) for key, x in groups.items()}
+    none = df.limit(0)
+    assert distribution.percent_rank_within(none, ["k", "g"], "v").isEmpty() and distribution.group_medians(none, ["k", "g"], "v").isEmpty()
+
+
 def test_trimming_ends_when_all_values_are_equal(spark):
     from tradelens.operators.robust import iterative_trimmed_mean
 

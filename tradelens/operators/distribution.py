value_percentile_within_commodity_year: rank rows directly

Symptom: value_percentile_within_commodity_year writes four times its input to shuffles.
Evidence: after the copies are removed, values are counted, dealt out by range, summed up and joined to their offsets, and then all records are joined back by value; each of these steps moves nearly all rows, as most values are distinct.
Fix: deal out the records themselves by group and value and rank them in each part; only groups that a border cuts need row counts of other parts, which are at most two rows per part and are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 755 -> 523 s, shuffle 2.87 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3144 -> 1704 s, shuffle 16.21 -> 9.22 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 773 -> 671 MB; with hot keys, at 1 GB of input CPU 822 -> 476 s, shuffle 2.75 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -7,6 +7,9 @@ reduced to distinct (group, value) counts, then range-partitioned by
 contiguous slice of its sorted values.  Cumulative counts are computed inside
 each slice and shifted by the totals of the slices before it, which form a small
 table (at most one row per partition and group).
+
+Ranks of single rows need no counts of values: the rows themselves are dealt out in
+the same way, and the counts above are those of a group's rows in each part.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,6 +63,35 @@ def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
 
 
+def ranked_rows(df: DataFrame, keys: list[str], value: str, rank: Column, *ties: Column) -> DataFrame:
+    """``df`` with ``n_group``, the number of rows of the group, and ``rank``: a ranking
+    function over the group's rows by ``value``.
+
+    Rows move once into parts of the sorted values and once more to be ranked there; only
+    row counts are added up across parts.  ``ties`` may deal equal values out over parts,
+    where the ranking function tells them apart anyway.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parted = (
+        df.repartitionByRange(partitions, *keys, value, *ties)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    counted = cumulative_counts(value_counts(parted, keys, "_part"), keys, "_part", "n")
+    # A border between parts cuts one group at most, so these are two rows per part at most.
+    cut = counted.where(F.col("n_group") > F.col("n")).select("_part", *keys, "n_below", "n_group")
+    group = Window.partitionBy("_part", *keys).orderBy(value)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = parted.withColumns({"_rank": rank.over(group), "_n": F.count(F.lit(1)).over(whole)})
+    joined = null_safe_join(local, F.broadcast(cut), ["_part", *keys], "left")
+    return joined.withColumns(
+        {
+            "n_group": F.coalesce("n_group", "_n"),
+            "rank": F.coalesce("n_below", F.lit(0)) + F.col("_rank"),
+        }
+    ).drop("_part", "_rank", "_n", "n_below")
+
+
 def _covers(rank: Column) -> Column:
     """True for the distinct value whose rows hold the given 1-based rank."""
     return (F.col("n_below") < rank) & (rank <= F.col("n_below") + F.col("n"))
@@ -84,7 +116,6 @@ def group_medians(df: DataFrame, keys: list[str], value: str, out: str = "median
 def percent_rank_within(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """``df`` with ``n_group`` and ``pct_rank``: the share of the group's other
     rows that have a smaller value; equal values share a rank."""
-    counted = cumulative_counts(value_counts(df, keys, value), keys, value, "n").drop("n")
-    ranked = null_safe_join(df, counted, [*keys, value])
-    pct = F.when(F.col("n_group") > 1, F.col("n_below") / (F.col("n_group") - 1)).otherwise(F.lit(0.0))
-    return ranked.withColumn("pct_rank", pct).drop("n_below")
+    ranked = ranked_rows(df, keys, value, F.rank())
+    pct = F.when(F.col("n_group") > 1, (F.col("rank") - 1) / (F.col("n_group") - 1)).otherwise(F.lit(0.0))
+    return ranked.withColumn("pct_rank", pct).drop("rank")
