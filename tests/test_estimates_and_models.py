@@ -207,6 +207,12 @@ def test_ranks_and_medians_of_a_group_in_many_parts(spark):
     assert distribution.percent_rank_within(none, ["k", "g"], "v").isEmpty() and distribution.group_medians(none, ["k", "g"], "v").isEmpty()
 
 
+def test_anomalies_find_each_median_once(records):
+    from tradelens.operators.robust import robust_value_anomalies
+
+    assert "Window" not in robust_value_anomalies(records)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_trimming_ends_when_all_values_are_equal(spark):
     from tradelens.operators.robust import iterative_trimmed_mean
 

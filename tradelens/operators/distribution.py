robust_value_anomalies: find medians from ranked rows, once

Symptom: robust_value_anomalies writes five times its input to shuffles.
Evidence: both medians count all values before they are dealt out by range, and the first median is worked out again for the final scores; medians without a known size are joined by shuffling all records twice.
Fix: rank the rows of each group directly to find its middle, and store the medians, so that each is found once and Spark plans the joins by their true size; only a small table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 950 -> 736 s, shuffle 3.07 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3628 -> 3232 s, shuffle 17.34 -> 9.39 GB, spill 0.63 -> 1.07 GB, read 1.68 -> 1.68 GB, longest task 31 -> 41 s, peak JVM execution memory of a task 936 -> 973 MB; with hot keys, at 1 GB of input CPU 954 -> 753 s, shuffle 3.14 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -92,25 +92,15 @@ def ranked_rows(df: DataFrame, keys: list[str], value: str, rank: Column, *ties:
     ).drop("_part", "_rank", "_n", "n_below")
 
 
-def _covers(rank: Column) -> Column:
-    """True for the distinct value whose rows hold the given 1-based rank."""
-    return (F.col("n_below") < rank) & (rank <= F.col("n_below") + F.col("n"))
-
-
 def group_medians(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an
     even count); rows with a null value are ignored."""
-    df = df.where(F.col(value).isNotNull())
-    counted = cumulative_counts(value_counts(df, keys, value), keys, value, "n")
-    lo_rank = F.floor((F.col("n_group") + 1) / 2)
-    hi_rank = F.floor(F.col("n_group") / 2) + 1
-    lo_value = F.min(F.when(_covers(lo_rank), F.col(value)))
-    hi_value = F.max(F.when(_covers(hi_rank), F.col(value)))
-    return (
-        counted.where(_covers(lo_rank) | _covers(hi_rank))
-        .groupBy(*keys)
-        .agg(((lo_value + hi_value) / 2).alias(out))
+    df = df.where(F.col(value).isNotNull()).select(*keys, value)
+    tie = (F.monotonically_increasing_id() % 128).cast("byte")
+    middle = ranked_rows(df, keys, value, F.row_number(), tie).where(
+        (F.col("rank") == F.floor((F.col("n_group") + 1) / 2)) | (F.col("rank") == F.floor(F.col("n_group") / 2) + 1)
     )
+    return middle.groupBy(*keys).agg(((F.min(value) + F.max(value)) / 2).alias(out))
 
 
 def percent_rank_within(df: DataFrame, keys: list[str], value: str) -> DataFrame:

@@ -89,7 +89,8 @@ def robust_value_anomalies(records: DataFrame, threshold: float = 5.0) -> DataFr
     of their commodity code and unit.
 
     The deduplicated (id, code, unit, value) records are checkpointed once, as
-    both medians and the scoring read them.
+    both medians and the scoring read them.  The medians are stored, so that they are
+    found once and joined by their true size.
     """
     keys = ["comm_code", "unit"]
     recs = (
@@ -100,11 +101,11 @@ def robust_value_anomalies(records: DataFrame, threshold: float = 5.0) -> DataFr
         )
         .checkpoint(eager=True)
     )
-    medians = group_medians(recs, keys, "trade_usd", "median_usd")
+    medians = stored(group_medians(recs, keys, "trade_usd", "median_usd"), "medians")
     deviations = null_safe_join(recs, medians, keys).withColumn(
         "dev", F.abs(F.col("trade_usd") - F.col("median_usd"))
     )
-    mads = group_medians(deviations, keys, "dev", "mad_usd")
+    mads = stored(group_medians(deviations, keys, "dev", "mad_usd"), "deviation_medians")
     scored = null_safe_join(deviations, mads, keys).where(F.col("mad_usd") > 0).withColumn(
         "score", F.col("dev") / (F.lit(MAD_SCALE) * F.col("mad_usd"))
     )
