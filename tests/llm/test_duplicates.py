@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from tradelens.llm import shingle_join
 from tradelens.llm.components import spanning_links
@@ -108,6 +109,14 @@ def test_many_short_texts_meet_in_small_blocks(spark, monkeypatch):
     assert [r["component_id"] for r in groups.collect()] == [0]
 
 
+def test_pairs_are_compared_without_data_frames(spark, monkeypatch):
+    monkeypatch.setattr(GroupedData, "applyInPandas", None)
+    line = " ".join(str(i) for i in range(60))
+    docs = table(spark, [line, f"{line} more", None, "", "g h"])
+    got = near_duplicates(docs.union(docs)).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, got)) == [(i, g) for i, g in enumerate([0, 0, 2, 3, 4]) for _ in range(2)]
+
+
 def test_one_of_each_group_stays_once(spark):
     docs = table(spark, ["a b c d e f", "a b c d e f", None, "", "g h"])
     assert sorted(r["doc_id"] for r in keep_one_of_each(docs.union(docs)).collect()) == [0, 2, 3, 4]

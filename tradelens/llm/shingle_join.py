op7_shingle_join: compare groups as Arrow tables

Symptom: comparing the documents of op7_shingle_join takes the longest stage on 0.1 GB, though it gets few of them.
Evidence: three quarters of the groups are pairs, and a profile of the comparison shows that most of its time goes into making, sorting and returning a data frame for each.
Fix: hand each group over as an Arrow table; what is compared, and how, stays the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1010 -> 603 s, shuffle 2.10 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.06 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6861 -> 3840 s, shuffle 36.32 -> 36.24 GB, spill 0.00 -> 0.00 GB, read 21.20 -> 21.20 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 506 -> 483 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -184,11 +185,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         for batch in text_slices(batches):
             yield batch[["node", "tasks"]].assign(shingles=[shingle_set(t, size).tobytes() for t in batch["text"]])
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("node").sort_values("node")
-        linked = alike([np.frombuffer(s, U64) for s in group["shingles"]], percent)
-        node = group["node"].to_numpy()
-        return pd.DataFrame([(node[a], node[b]) for a, b in spanning_links(linked)], columns=["a", "b"])
+    def compare(group: pa.Table) -> pa.Table:
+        node, first = np.unique(group["node"].to_numpy(), return_index=True)
+        shingles = group["shingles"]
+        linked = alike([np.frombuffer(shingles[i].as_buffer(), U64) for i in first.tolist()], percent)
+        a, b = np.array(spanning_links(linked), np.int64).reshape(-1, 2).T
+        return pa.table({"a": node[a], "b": node[b]})
 
     seat = "array<struct<host: long, low: int, high: int>>"
     links = (
@@ -197,7 +199,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .select("node", "shingles", F.explode("tasks").alias("task"))
         .select("node", "shingles", "task.*")
         .groupBy("host", "low", "high")
-        .applyInPandas(compare, "a long, b long")
+        .applyInArrow(compare, "a long, b long")  # most groups are pairs, for which data frames cost more than the comparison
     )
     labels = component_labels(links)
     placed = described.join(labels, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
